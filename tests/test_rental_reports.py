@@ -1,0 +1,30 @@
+"""Rental reports against their reference SQL on the odd-row tables and sf0.01."""
+
+import os
+
+import pytest
+
+from conftest import assert_same, data_root, duck_rows
+from tidewater.plans import reference_sql, rental
+
+JOBS = {
+    "films_per_category": rental.films_per_category_job,
+    "top_category_by_revenue": rental.top_category_by_revenue_job,
+    "top_actors_by_rentals": rental.top_actors_by_rentals_job,
+    "films_not_in_inventory": rental.films_not_in_inventory_job,
+    "top_actors_in_category": rental.top_actors_in_category_job,
+    "film_revenue_ranking": rental.film_revenue_ranking_job,
+    "store_monthly_revenue_rollup": rental.store_monthly_revenue_rollup_job,
+    "rental_duration_amount_corr": rental.rental_duration_amount_corr_job,
+    "store_day_rental_grid": rental.store_day_rental_grid_job,
+    "first_rental_per_customer": rental.first_rental_per_customer_job,
+    "actor_full_names": rental.actor_full_names_job,
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, name, folder):
+    root = os.path.join(data_root(), folder)
+    cols, rows = duck_rows(reference_sql.load(name), root)
+    assert_same(JOBS[name](spark, root), cols, rows)
