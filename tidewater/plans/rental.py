@@ -235,3 +235,77 @@ def first_rental_per_customer_job(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_full_names_job(spark: SparkSession, root: str) -> DataFrame:
     return actor_full_names(*_t(spark, root, "actor"))
+
+
+# ---------------------------------------------------------------- checks
+
+def check_rental_overlaps(rental: DataFrame) -> DataFrame:
+    """Rentals of one copy whose range is inverted or overlaps the next one.
+    An open rental runs until 2100-01-01."""
+    from tidewater.operators.quality import check_exclusive_ranges
+
+    open_end = F.lit("2100-01-01 00:00:00").cast("timestamp_ntz")
+    return check_exclusive_ranges(
+        rental, lower=F.col("rental_date"), upper=F.coalesce(F.col("return_date"), open_end),
+        by=["inventory_id"], tiebreak=["rental_id"], keep=["inventory_id", "rental_id"])
+
+
+def check_payment_orphans(payment: DataFrame, rental: DataFrame) -> DataFrame:
+    """Payments naming a rental that does not exist."""
+    from tidewater.operators.quality import check_relationships
+
+    return check_relationships(payment, "rental_id", rental, "rental_id",
+                               keep=["payment_id", "rental_id"])
+
+
+def check_rental_payment_cardinality(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Rental ids whose number of rentals and of payments differ."""
+    from tidewater.operators.quality import check_cardinality_equality
+
+    return check_cardinality_equality(rental, "rental_id", payment, "rental_id",
+                                      ("rental", "payment"), "rental_id")
+
+
+def check_payment_amount_expression(payment: DataFrame) -> DataFrame:
+    """Payments whose amount is negative."""
+    from tidewater.operators.quality import check_expression
+
+    return check_expression(payment, F.col("amount") >= 0, keep=["payment_id", "amount"])
+
+
+def check_film_length_at_least_one(film: DataFrame) -> DataFrame:
+    """Release years in which no film has a recorded length."""
+    from tidewater.operators.quality import check_at_least_one
+
+    return check_at_least_one(film, "length", ["release_year"])
+
+
+def check_store_not_constant(inventory: DataFrame) -> DataFrame:
+    """Films whose every copy sits in the same store."""
+    from tidewater.operators.quality import check_not_constant
+
+    return check_not_constant(inventory, "store_id", ["film_id"])
+
+
+def check_rental_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_rental_overlaps(*_t(spark, root, "rental"))
+
+
+def check_payment_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_payment_orphans(*_t(spark, root, "payment", "rental"))
+
+
+def check_rental_payment_cardinality_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_rental_payment_cardinality(*_t(spark, root, "rental", "payment"))
+
+
+def check_payment_amount_expression_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_payment_amount_expression(*_t(spark, root, "payment"))
+
+
+def check_film_length_at_least_one_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_film_length_at_least_one(*_t(spark, root, "film"))
+
+
+def check_store_not_constant_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_store_not_constant(*_t(spark, root, "inventory"))
