@@ -113,9 +113,11 @@ def level(value: str | Column, low: float = 10, high: float = 50) -> Column:
 
 
 def year_of(text: str | Column) -> Column:
-    """Year of a date written as ``YYYY-MM-DD`` with an optional time of day."""
-    d = F.try_to_date(F.substring(col_(text), 1, 10), F.lit("yyyy-MM-dd"))
-    return F.year(d)
+    """Year of a date written as ``YYYY-MM-DD``, optionally followed by
+    ``THH:MM:SS``; NULL when it is not a real date."""
+    from tidewater.functions.parsing import parse_date
+
+    return F.year(parse_date(col_(text), ["iso", "iso_t"]))
 
 
 def duration_days(start: str | Column, end: str | Column) -> Column:

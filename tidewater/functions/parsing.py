@@ -19,6 +19,7 @@ DATE_SHAPES = {
     "slash_ymd": (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),
     "slash_ymd_padded": (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", 1, 2, 3),
     "us": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", 3, 1, 2),
+    "iso_t": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}$", 1, 2, 3),
 }
 
 WHOLE_NUMBER = r"^[0-9]+$"
