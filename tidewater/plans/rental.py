@@ -237,6 +237,29 @@ def actor_full_names_job(spark: SparkSession, root: str) -> DataFrame:
     return actor_full_names(*_t(spark, root, "actor"))
 
 
+def rental_late_flag_encode(rental: DataFrame, days: int = 7) -> DataFrame:
+    """Late-return flag (NULL while out) and its 0/1 encoding, NULL as 0."""
+    from tidewater.operators.features import encode_bool
+
+    late = F.col("return_date") > F.timestamp_add("DAY", F.lit(days), F.col("rental_date"))
+    flagged = rental.select("rental_id", late.alias("returned_late"))
+    return encode_bool(flagged, ["returned_late"])
+
+
+def rental_stratified_sample(rental: DataFrame, fractions=None, seed: int = 3) -> DataFrame:
+    """Rentals sampled at a rate per staff member; other staff are dropped."""
+    from tidewater.operators.sampling import sample_stratified
+
+    return sample_stratified(rental, "staff_id", fractions or {1: 0.5, 2: 0.1}, seed)
+
+
+def payment_random_split(payment: DataFrame, weights=(0.8, 0.2), seed: int = 11) -> DataFrame:
+    """Each payment in part 0 or 1 with about the given weights."""
+    from tidewater.operators.sampling import random_split
+
+    return random_split(payment.select("payment_id"), "payment_id", list(weights), seed)
+
+
 # ---------------------------------------------------------------- checks
 
 def check_rental_overlaps(rental: DataFrame) -> DataFrame:
@@ -309,3 +332,15 @@ def check_film_length_at_least_one_job(spark: SparkSession, root: str) -> DataFr
 
 def check_store_not_constant_job(spark: SparkSession, root: str) -> DataFrame:
     return check_store_not_constant(*_t(spark, root, "inventory"))
+
+
+def rental_late_flag_encode_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_late_flag_encode(*_t(spark, root, "rental"))
+
+
+def rental_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_stratified_sample(*_t(spark, root, "rental"))
+
+
+def payment_random_split_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_random_split(*_t(spark, root, "payment"))

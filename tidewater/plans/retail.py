@@ -323,6 +323,27 @@ def unchanged_customer_rows(dumps: DataFrame) -> DataFrame:
     return first.intersect(last)
 
 
+def state_impute_mode(customers: DataFrame) -> DataFrame:
+    """Missing states filled with the most frequent state (ties to the smallest)."""
+    from tidewater.operators.features import impute_mode
+
+    return impute_mode(customers, "state")
+
+
+def state_impute_random(customers: DataFrame, seed: int = 0) -> DataFrame:
+    """Missing states filled with observed states in proportion to their
+    frequency, chosen by a seeded hash of the client id."""
+    from tidewater.operators.features import impute_random
+
+    return impute_random(customers, "state", "client_id", seed=seed).select(*SILVER_CUSTOMER_COLUMNS)
+
+
+def sales_sample_fraction(bronze: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    from tidewater.operators.sampling import sample_fraction
+
+    return sample_fraction(bronze.select(*BRONZE_SALES_COLUMNS), fraction, seed)
+
+
 # ---------------------------------------------------------------- checks
 
 def check_product_accepted_values(silver: DataFrame) -> DataFrame:
@@ -555,3 +576,15 @@ def check_page_sequence_job(spark, root):
 
 def sales_quality_gate_job(spark, root):
     return sales_quality_gate(_bronze(spark, root), _dumps(spark, root))
+
+
+def state_impute_mode_job(spark, root):
+    return state_impute_mode(silver_customers(_dumps(spark, root)))
+
+
+def state_impute_random_job(spark, root):
+    return state_impute_random(silver_customers(_dumps(spark, root)))
+
+
+def sales_sample_fraction_job(spark, root):
+    return sales_sample_fraction(_bronze(spark, root))
