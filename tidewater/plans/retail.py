@@ -588,3 +588,33 @@ def state_impute_random_job(spark, root):
 
 def sales_sample_fraction_job(spark, root):
     return sales_sample_fraction(_bronze(spark, root))
+
+
+# ---------------------------------------------------------------- the paged sales feed
+
+def feed_records(pages: DataFrame) -> DataFrame:
+    """Records of the feed's pages that convert to typed sales records."""
+    from tidewater.sources.paged_feed import convertible_records
+
+    return convertible_records(pages)
+
+
+def unified_sales_union(silver: DataFrame, feed: DataFrame) -> DataFrame:
+    """Silver sales and typed feed records in one table, by column name."""
+    from tidewater.operators.relational import union_relations
+
+    return union_relations({"silver_sales": silver, "feed_sales": feed})
+
+
+def sales_api_ingest_job(spark, root):
+    from tidewater.sources.paged_feed import landed_records
+
+    return landed_records(read_table(spark, root, "sales_pages"))
+
+
+def sales_json_to_avro_job(spark, root):
+    return feed_records(read_table(spark, root, "sales_pages"))
+
+
+def unified_sales_union_job(spark, root):
+    return unified_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages")))
