@@ -24,6 +24,9 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: S
     Runs with ``mapInPandas``: rows travel in Arrow batches, partitioning is
     kept and no shuffle is added.
     """
+    from tidewater.session import ship_package
+
+    ship_package(df.sparkSession)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
 

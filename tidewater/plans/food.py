@@ -145,3 +145,16 @@ def food_category_top_nutrient_foods_job(spark, root):
 
 def nutrient_value_levels_top2_job(spark, root):
     return nutrient_value_levels_top2(_facts(spark, root))
+
+
+FOOD_DOCUMENT_SCHEMA = ("foods array<struct<fdcId: bigint, description: string, dataType: string, "
+                        "foodCategory: string, publishedDate: string, foodNutrients: array<struct<"
+                        "nutrientName: string, value: double, unitName: string>>>>")
+
+
+def scan_food_documents(spark: SparkSession, glob: str) -> DataFrame:
+    """Food records from whole-file JSON documents ``{"foods": [...]}`` read
+    with the declared nested schema."""
+    from tidewater.sources.files import scan_json_nested
+
+    return scan_json_nested(spark, glob, FOOD_DOCUMENT_SCHEMA, records_field="foods")

@@ -30,3 +30,9 @@ def load(name: str) -> str:
     deps = [d.strip() for d in first[len("-- with:"):].split(",") if d.strip()]
     ctes = ",\n".join(f"{d} AS (\n{_read('_' + d).strip().rstrip(';')}\n)" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{text}\n)"
+
+
+def with_inputs(sql: str, inputs: list[str]) -> str:
+    """``sql`` preceded by the derived inputs ``inputs`` (fragment names)."""
+    ctes = ",\n".join(f"{d} AS (\n{_read('_' + d).strip().rstrip(';')}\n)" for d in inputs)
+    return f"WITH {ctes}\nSELECT * FROM (\n{sql.strip()}\n)"

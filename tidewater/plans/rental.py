@@ -237,6 +237,29 @@ def actor_full_names_job(spark: SparkSession, root: str) -> DataFrame:
     return actor_full_names(*_t(spark, root, "actor"))
 
 
+def rental_payment_balance(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                           payment: DataFrame) -> DataFrame:
+    """Per rental: the film's rate, the amount paid, their NULL-safe
+    difference and the paid-to-rate ratio.
+
+    The copy's rate is resolved on the dimension side first (inventory with
+    film), so the fact table meets a single (inventory_id, rate) table; a copy
+    rented very often is a skewed key there, which adaptive execution splits.
+    """
+    from tidewater.functions.columns import safe_divide, safe_subtract
+
+    copy_rate = inventory.select("inventory_id", "film_id").join(
+        film.select("film_id", F.col("rental_rate").alias("rate")), "film_id", "left").drop("film_id")
+    paid = payment.groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    joined = (rental.select("rental_id", "inventory_id")
+              .join(copy_rate, "inventory_id", "left").join(paid, "rental_id", "left"))
+    return joined.select(
+        "rental_id", F.col("rate").cast("decimal(4,2)"), F.col("paid").cast(MONEY),
+        safe_subtract(["paid", "rate"]).cast(MONEY).alias("balance"),
+        F.when(F.col("rate") != 0, safe_divide(F.col("paid").cast("double"), F.col("rate").cast("double")))
+        .alias("paid_ratio"))
+
+
 def rental_late_flag_encode(rental: DataFrame, days: int = 7) -> DataFrame:
     """Late-return flag (NULL while out) and its 0/1 encoding, NULL as 0."""
     from tidewater.operators.features import encode_bool
@@ -344,3 +367,46 @@ def rental_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_random_split_job(spark: SparkSession, root: str) -> DataFrame:
     return payment_random_split(*_t(spark, root, "payment"))
+
+
+# ---------------------------------------------------------------- rental files and databases
+
+RENTAL_SCHEMA = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+                 "return_date timestamp_ntz, staff_id int, last_update timestamp_ntz")
+
+
+def scan_rental_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rental CSV read with the rental schema bound by position; unparsable
+    cells become NULL."""
+    from tidewater.sources.files import scan_csv_schema
+
+    return scan_csv_schema(spark, path, RENTAL_SCHEMA, timestamp_format="yyyy-MM-dd HH:mm:ss")
+
+
+def load_rental_tab_file(spark: SparkSession, path: str, max_errors: int = 100,
+                         target: str | None = None):
+    """Tab-delimited rental export (timestamps MM/dd/yyyy HH:mm:ss) loaded
+    within an error budget; the good rows are appended to ``target`` when
+    given. Returns the load result (rows and rejected-line count)."""
+    from pyspark.sql.types import StructType
+
+    from tidewater.sources.bulk_load import append_rows, load_delimited_budget
+
+    result = load_delimited_budget(spark, path, StructType.fromDDL(RENTAL_SCHEMA), sep="\t",
+                                   max_errors=max_errors, timestamp_format="MM/dd/yyyy HH:mm:ss")
+    if target:
+        append_rows(result.rows, target)
+    return result
+
+
+def read_rental_database(spark: SparkSession, url: str, table: str = "rental", lower: int = 1,
+                         upper: int = 1000, partitions: int = 8) -> DataFrame:
+    """The rental table read over JDBC in ranges of rental_id."""
+    from tidewater.sources.jdbc import scan_jdbc_partitioned
+
+    df = scan_jdbc_partitioned(spark, url, table, "rental_id", lower, upper, partitions)
+    return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+
+
+def rental_payment_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_payment_balance(*_t(spark, root, "rental", "inventory", "film", "payment"))

@@ -618,3 +618,41 @@ def sales_json_to_avro_job(spark, root):
 
 def unified_sales_union_job(spark, root):
     return unified_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages")))
+
+
+# ---------------------------------------------------------------- files and folders
+
+CUSTOMER_DUMP_FILE_SCHEMA = ("Id string, dump_date date, FirstName string, LastName string, Email string, "
+                             "RegistrationDate string, State string")
+
+
+def load_customer_dump_file(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """A pipe-delimited customer dump (header line, short lines padded with
+    NULL) as typed bronze customer rows, appended to ``target`` when given.
+    A line with too many fields rejects the load before anything is written."""
+    from pyspark.sql.types import StructType
+
+    from tidewater.sources.bulk_load import append_rows, load_delimited_fill
+
+    rows = load_delimited_fill(spark, path, StructType.fromDDL(CUSTOMER_DUMP_FILE_SCHEMA), sep="|")
+    rows = rows.select(*BRONZE_CUSTOMER_COLUMNS)
+    if target:
+        append_rows(rows, target)
+    return rows
+
+
+def register_silver_sales_lake(spark: SparkSession, path: str, name: str = "silver_sales_lake") -> DataFrame:
+    """The silver sales folder as a table, partitions discovered and newer
+    columns merged."""
+    from tidewater.sources.catalog import register_lake_table
+
+    df = register_lake_table(spark, path, name)
+    return df.select("client_id", "product_name", "price", "channel", "purchase_date")
+
+
+def daily_shard_union(spark: SparkSession, pattern: str = "bronze_sales_2022%") -> DataFrame:
+    """Every daily bronze shard table matching ``pattern`` as one table."""
+    from tidewater.operators.relational import union_by_pattern
+
+    return union_by_pattern(spark, pattern).select("source_relation", "CustomerId", "PurchaseDate",
+                                                   "Product", "Price")

@@ -53,3 +53,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context), as
+    ``--py-files`` would: the package is zipped into the shared checkpoint
+    folder when there is one and added with ``addPyFile``."""
+    import os
+    import tempfile
+    import uuid
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    folder = checkpoint_dir(spark)
+    local = folder and "://" not in folder
+    target_dir = folder if local else tempfile.gettempdir()
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"tidewater-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
