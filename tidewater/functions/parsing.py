@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date shapes understood by parse_date: name -> (pattern, year group, month group, day group).
+# Date shapes understood by parse_date: name -> (shape, Spark datetime pattern).
 DATE_SHAPES = {
-    "iso": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3),
-    "iso_time": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", 1, 2, 3),
-    "slash_ymd": (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),
-    "slash_ymd_padded": (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", 1, 2, 3),
-    "us": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", 3, 1, 2),
-    "iso_t": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}$", 1, 2, 3),
+    "iso": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    "iso_time": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", "yyyy-MM-dd HH:mm:ss"),
+    "slash_ymd": (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
+    "slash_ymd_padded": (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
+    "us": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+    "iso_t": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
 }
 
 WHOLE_NUMBER = r"^[0-9]+$"
@@ -27,24 +27,22 @@ WHOLE_NUMBER = r"^[0-9]+$"
 AMOUNT = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$"
 
 
-def _first_nonempty(parts: Sequence[Column]) -> Column:
-    return F.coalesce(*[F.nullif(p, F.lit("")) for p in parts])
-
-
 def parse_date(text: Column, shapes: Sequence[str]) -> Column:
-    """Date from ``text`` in any of ``shapes``; NULL unless it is a real calendar date."""
-    ys, ms, ds = [], [], []
+    """Date from ``text`` in the first of ``shapes`` it matches; NULL unless it
+    is a real calendar date (Spark's datetime parser resolves strictly).
+
+    Each format is one shape test and one parse, which keeps the expression
+    small: filters on it stay inside whole-stage code generation.
+    """
+    out = None
     for name in shapes:
-        pattern, yg, mg, dg = DATE_SHAPES[name]
-        ys.append(F.regexp_extract(text, pattern, yg))
-        ms.append(F.regexp_extract(text, pattern, mg))
-        ds.append(F.regexp_extract(text, pattern, dg))
-    y = _first_nonempty(ys).cast("int")
-    m = _first_nonempty(ms).cast("int")
-    d = _first_nonempty(ds).cast("int")
-    month_ok = y.isNotNull() & m.between(1, 12)
-    last = F.when(month_ok, F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
-    return F.when(month_ok & (d >= 1) & (d <= last), F.make_date(y, m, d))
+        shape, pattern = DATE_SHAPES[name]
+        if "H" in pattern:
+            value = F.to_date(F.try_to_timestamp(text, F.lit(pattern)))
+        else:
+            value = F.try_to_date(text, pattern)
+        out = F.when(text.rlike(shape), value) if out is None else out.when(text.rlike(shape), value)
+    return out
 
 
 def parse_whole_number(text: Column) -> Column:

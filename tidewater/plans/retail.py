@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import surrogate_key
-from tidewater.functions.parsing import (parse_amount, parse_date, parse_whole_number,
-                                         strip_amount, trimmed_or_null)
+from tidewater.functions.parsing import (AMOUNT, parse_date, parse_whole_number, strip_amount,
+                                         trimmed_or_null)
 from tidewater.operators import quality as q
 from tidewater.session import read_table
 from tidewater.sources.sinks import sink_parquet, upsert_parquet, replace_rows
@@ -88,38 +88,49 @@ def _missing(c: Column) -> Column:
 def parse_sales(bronze: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """``raw`` (the bronze columns as a struct), the typed silver columns and
     ``reason`` (NULL when the row is clean). ``spellings`` defaults to those of
-    ``bronze`` itself."""
+    ``bronze`` itself. The typed columns are computed once and the reason
+    refers to them, which keeps the generated code compact."""
     spellings = product_spellings(bronze) if spellings is None else spellings
     keyed = bronze.withColumn("__k", F.lower(F.trim("Product")))
     joined = keyed.join(spellings, "__k", "left")
-    cid, pdate, prod, price = (F.col(c) for c in ["CustomerId", "PurchaseDate", "Product", "Price"])
-    client_id = parse_whole_number(F.trim(cid))
-    purchase_date = parse_date(F.trim(pdate), SALES_DATE_SHAPES)
-    product_name = F.when(~_missing(prod), F.col("product_name"))
-    amount = parse_amount(price)
-    reason = (F.when(_missing(cid), "CustomerId missing")
-              .when(client_id.isNull(), "CustomerId unreadable")
-              .when(_missing(pdate), "PurchaseDate missing")
-              .when(purchase_date.isNull(), "PurchaseDate unreadable")
-              .when(_missing(prod), "Product missing")
-              .when(_missing(price) | (strip_amount(price) == F.lit("")), "Price missing")
-              .when(amount.isNull(), "Price unreadable"))
-    return joined.select(F.struct(*BRONZE_SALES_COLUMNS).alias("raw"),
-                         client_id.alias("client_id"), purchase_date.alias("purchase_date"),
-                         product_name.alias("product_name"), amount.alias("price"),
-                         reason.alias("reason"))
+    typed = joined.select(
+        F.struct(*BRONZE_SALES_COLUMNS).alias("raw"),
+        parse_whole_number(F.trim("CustomerId")).alias("client_id"),
+        parse_date(F.trim("PurchaseDate"), SALES_DATE_SHAPES).alias("purchase_date"),
+        F.when(~_missing(F.col("Product")), F.col("product_name")).alias("product_name"),
+        strip_amount(F.col("Price")).alias("__price_text"))
+    price_text = F.col("__price_text")
+    typed = typed.withColumn("price", F.when(price_text.rlike(AMOUNT), F.replace(price_text, F.lit(","), F.lit(""))
+                                             .try_cast("decimal(18,2)")))
+    raw = {c: F.col(f"raw.{c}") for c in BRONZE_SALES_COLUMNS}
+    reason = (F.when(_missing(raw["CustomerId"]), "CustomerId missing")
+              .when(F.col("client_id").isNull(), "CustomerId unreadable")
+              .when(_missing(raw["PurchaseDate"]), "PurchaseDate missing")
+              .when(F.col("purchase_date").isNull(), "PurchaseDate unreadable")
+              .when(_missing(raw["Product"]), "Product missing")
+              .when(price_text.isNull() | (price_text == F.lit("")), "Price missing")
+              .when(F.col("price").isNull(), "Price unreadable"))
+    return typed.select("raw", *SILVER_SALES_COLUMNS, reason.alias("reason"))
+
+
+def _readable() -> Column:
+    """True exactly when ``reason`` is NULL. Filtering on it instead of on
+    ``reason`` keeps the pushed-down filter a short conjunction (Catalyst
+    inlines the parsers into any filter it pushes below the projection)."""
+    ok = F.lit(True)
+    for c in SILVER_SALES_COLUMNS:
+        ok = ok & F.col(c).isNotNull()
+    return ok
 
 
 def silver_sales(bronze: DataFrame) -> DataFrame:
     """Clean, typed sales; one row per readable bronze row (repeats kept)."""
-    parsed = parse_sales(bronze)
-    return parsed.where(F.col("reason").isNull()).select(*SILVER_SALES_COLUMNS)
+    return parse_sales(bronze).where(_readable()).select(*SILVER_SALES_COLUMNS)
 
 
 def quarantined_sales(bronze: DataFrame) -> DataFrame:
     """Bronze rows that could not be read, with their text and the reason."""
-    parsed = parse_sales(bronze)
-    return parsed.where(F.col("reason").isNotNull()).select("raw.*", "reason")
+    return parse_sales(bronze).where(~_readable()).select("raw.*", "reason")
 
 
 def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str) -> None:
@@ -127,9 +138,9 @@ def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str
     partitioned by file_date. Partition overwrites make reruns idempotent and a
     restarted run neither loses nor duplicates rows."""
     parsed = parse_sales(bronze)
-    sink_parquet(parsed.where(F.col("reason").isNull()).select(*SILVER_SALES_COLUMNS),
+    sink_parquet(parsed.where(_readable()).select(*SILVER_SALES_COLUMNS),
                  silver_path, partition_by=["purchase_date"])
-    sink_parquet(parsed.where(F.col("reason").isNotNull()).select("raw.*", "reason"),
+    sink_parquet(parsed.where(~_readable()).select("raw.*", "reason"),
                  quarantine_path, partition_by=["file_date"])
 
 

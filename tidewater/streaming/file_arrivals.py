@@ -70,9 +70,9 @@ def silver_sales_stream(stream: DataFrame, lake: str, checkpoint: str) -> None:
         best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("spelling"))).alias("b")
         spellings = so_far.groupBy("__k").agg(best).select("__k", F.col("b.spelling").alias("product_name"))
         parsed = parse_sales(batch, spellings).withColumn("batch_id", F.lit(batch_id))
-        good = parsed.where(F.col("reason").isNull()) \
-            .select("client_id", "purchase_date", "product_name", "price", "batch_id")
-        bad = parsed.where(F.col("reason").isNotNull()).select("raw.*", "reason", "batch_id")
+        readable = F.col("reason").isNull()
+        good = parsed.where(readable).select("client_id", "purchase_date", "product_name", "price", "batch_id")
+        bad = parsed.where(~readable).select("raw.*", "reason", "batch_id")
         for df, path, parts in ((good, silver_dir, ("purchase_date", "batch_id")),
                                 (bad, quarantine_dir, ("batch_id",))):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
