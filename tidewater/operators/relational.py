@@ -131,3 +131,32 @@ def column_values(df: DataFrame, col: str, max_records: int | None = None,
     out = (src.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), F.asc_nulls_last("value")))
     return out.limit(max_records) if max_records else out
+
+
+def unpivot(df: DataFrame, exclude: Sequence[str], remove: Sequence[str] = (), cast_to: str = "string",
+            field_name: str = "field_name", value_name: str = "value") -> DataFrame:
+    """Wide to long: ``exclude`` columns stay as identifiers, ``remove``
+    columns are dropped, every other column becomes a (field_name, value) row
+    with the value cast to ``cast_to``; NULL values are kept. One Expand, one
+    pass over the data."""
+    keep = [c for c in df.columns if c not in set(exclude) | set(remove)]
+    typed = df.select(*exclude, *[F.col(c).cast(cast_to).alias(c) for c in keep])
+    return typed.unpivot(list(exclude), keep, field_name, value_name)
+
+
+def blank_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Empty strings become NULL in the given (default: every string) column;
+    nothing is trimmed."""
+    targets = cols or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in targets})
+
+
+def describe_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """count, mean, stddev, min and max per column (as text, like ``describe``)."""
+    return df.describe(*(cols or []))
+
+
+def summarize_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """``describe`` plus approximate quartiles."""
+    src = df.select(*cols) if cols else df
+    return src.summary("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
