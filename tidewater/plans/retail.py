@@ -405,10 +405,8 @@ def check_page_sequence(pages: DataFrame) -> DataFrame:
                               keep=["page_id", "feed", "sale_date", "page"])
 
 
-def retail_checks(bronze: DataFrame, dumps: DataFrame) -> dict[str, DataFrame]:
+def retail_checks(silver: DataFrame, customers: DataFrame, dumps: DataFrame) -> dict[str, DataFrame]:
     """The checks that must pass before the gold table is written."""
-    silver = silver_sales(bronze)
-    customers = silver_customers(dumps)
     return {
         "check_product_accepted_values": check_product_accepted_values(silver),
         "check_sales_recency": check_sales_recency(silver),
@@ -419,8 +417,9 @@ def retail_checks(bronze: DataFrame, dumps: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def sales_quality_gate(bronze: DataFrame, dumps: DataFrame) -> DataFrame:
-    return q.quality_gate(retail_checks(bronze, dumps))
+def sales_quality_gate(silver: DataFrame, customers: DataFrame, dumps: DataFrame) -> DataFrame:
+    """One row per retail check with its failure count and status."""
+    return q.quality_gate(retail_checks(silver, customers, dumps))
 
 
 # ---------------------------------------------------------------- the pipeline
@@ -439,7 +438,8 @@ def run_retail_pipeline(spark: SparkSession, tables: str, lake: str) -> DataFram
     write_silver_sales(bronze, f"{lake}/silver/sales", f"{lake}/quarantine/sales")
     silver_customers(dumps).write.mode("overwrite").parquet(f"{lake}/silver/customers")
     silver_user_profiles(profiles_in).write.mode("overwrite").parquet(f"{lake}/silver/user_profiles")
-    gate = sales_quality_gate(bronze, dumps)
+    gate = sales_quality_gate(spark.read.parquet(f"{lake}/silver/sales"),
+                              spark.read.parquet(f"{lake}/silver/customers"), dumps)
     gate.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{lake}/quality_gate")
     q.enforce_gate(gate)
     gold = enrich_user_profiles(spark.read.parquet(f"{lake}/silver/customers"),
@@ -586,7 +586,12 @@ def check_page_sequence_job(spark, root):
 
 
 def sales_quality_gate_job(spark, root):
-    return sales_quality_gate(_bronze(spark, root), _dumps(spark, root))
+    from tidewater.session import cut_lineage
+
+    dumps = _dumps(spark, root)
+    silver = cut_lineage(silver_sales(_bronze(spark, root)))
+    customers = cut_lineage(silver_customers(dumps))
+    return sales_quality_gate(silver, customers, dumps)
 
 
 def state_impute_mode_job(spark, root):
