@@ -84,7 +84,7 @@ def document_line_explode(docs: DataFrame, fn=line_rows) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _lines(spark, root):
-    return document_lines(read_table(spark, root, "documents"))
+    return document_lines(read_table(spark, root, "documents", spread_out=True))
 
 
 def log_line_stats_job(spark, root):
@@ -100,12 +100,12 @@ def token_counts_job(spark, root):
 
 
 def word_counts_job(spark, root):
-    return word_counts(read_table(spark, root, "documents"))
+    return word_counts(read_table(spark, root, "documents", spread_out=True))
 
 
 def page_url_parts_job(spark, root):
-    return page_url_parts(read_table(spark, root, "pages"))
+    return page_url_parts(read_table(spark, root, "pages", spread_out=True))
 
 
 def document_line_explode_job(spark, root):
-    return document_line_explode(read_table(spark, root, "documents"))
+    return document_line_explode(read_table(spark, root, "documents", spread_out=True))

@@ -123,25 +123,32 @@ def _readable() -> Column:
     return ok
 
 
+def _keep(parsed: DataFrame, cond: Column, cols: Sequence[Column]) -> DataFrame:
+    """Rows of ``parsed`` where ``cond`` holds, as ``cols``. A generator that
+    emits zero or one row filters on the parsed values without a pushed-down
+    filter evaluating the parsers a second time."""
+    row = F.struct(*cols)
+    return parsed.select(F.inline(F.when(cond, F.array(row)).otherwise(F.array().cast(
+        f"array<{parsed.select(row.alias('r')).schema['r'].dataType.simpleString()}>"))))
+
+
 def silver_sales(bronze: DataFrame) -> DataFrame:
     """Clean, typed sales; one row per readable bronze row (repeats kept)."""
-    return parse_sales(bronze).where(_readable()).select(*SILVER_SALES_COLUMNS)
+    return _keep(parse_sales(bronze), _readable(), [F.col(c) for c in SILVER_SALES_COLUMNS])
 
 
 def quarantined_sales(bronze: DataFrame) -> DataFrame:
     """Bronze rows that could not be read, with their text and the reason."""
-    return parse_sales(bronze).where(~_readable()).select("raw.*", "reason")
+    return _keep(parse_sales(bronze), ~_readable(),
+                 [F.col(f"raw.{c}").alias(c) for c in BRONZE_SALES_COLUMNS] + [F.col("reason")])
 
 
 def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str) -> None:
     """Write silver sales partitioned by purchase_date and the quarantine
     partitioned by file_date. Partition overwrites make reruns idempotent and a
     restarted run neither loses nor duplicates rows."""
-    parsed = parse_sales(bronze)
-    sink_parquet(parsed.where(_readable()).select(*SILVER_SALES_COLUMNS),
-                 silver_path, partition_by=["purchase_date"])
-    sink_parquet(parsed.where(~_readable()).select("raw.*", "reason"),
-                 quarantine_path, partition_by=["file_date"])
+    sink_parquet(silver_sales(bronze), silver_path, partition_by=["purchase_date"])
+    sink_parquet(quarantined_sales(bronze), quarantine_path, partition_by=["file_date"])
 
 
 # ---------------------------------------------------------------- silver customers and profiles
@@ -451,7 +458,8 @@ def run_retail_pipeline(spark: SparkSession, tables: str, lake: str) -> DataFram
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _bronze(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bronze_sales")
+    # parsing every line is the heavy part of the retail jobs
+    return read_table(spark, root, "bronze_sales", spread_out=True)
 
 
 def _dumps(spark: SparkSession, root: str) -> DataFrame:
@@ -582,7 +590,7 @@ def check_gold_matches_silver_job(spark, root):
 
 
 def check_page_sequence_job(spark, root):
-    return check_page_sequence(read_table(spark, root, "sales_pages"))
+    return check_page_sequence(read_table(spark, root, "sales_pages", spread_out=True))
 
 
 def sales_quality_gate_job(spark, root):
@@ -625,15 +633,15 @@ def unified_sales_union(silver: DataFrame, feed: DataFrame) -> DataFrame:
 def sales_api_ingest_job(spark, root):
     from tidewater.sources.paged_feed import landed_records
 
-    return landed_records(read_table(spark, root, "sales_pages"))
+    return landed_records(read_table(spark, root, "sales_pages", spread_out=True))
 
 
 def sales_json_to_avro_job(spark, root):
-    return feed_records(read_table(spark, root, "sales_pages"))
+    return feed_records(read_table(spark, root, "sales_pages", spread_out=True))
 
 
 def unified_sales_union_job(spark, root):
-    return unified_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages")))
+    return unified_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages", spread_out=True)))
 
 
 # ---------------------------------------------------------------- files and folders

@@ -26,9 +26,23 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
     return builder.getOrCreate()
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``;
+    with ``spread_out`` it is spread over the cluster when its files split
+    into too few tasks (for jobs whose per-row work is heavy)."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its source yields fewer, e.g. one large file
+    holding a single row group. Inputs that already split well are returned
+    unchanged, so large tables pay no extra shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
