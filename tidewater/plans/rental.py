@@ -98,7 +98,8 @@ def top_actors_in_category(film_actor: DataFrame, actor: DataFrame, film: DataFr
 
 def film_revenue_ranking(film: DataFrame, inventory: DataFrame, rental: DataFrame,
                          payment: DataFrame) -> DataFrame:
-    """Rentals and revenue per film, ranked by revenue inside its category."""
+    """Rentals and revenue per film, ranked by revenue inside its category
+    (distributed rank, so a large category is not sorted in one task)."""
     per_copy = rentals_per_copy(rental, payments_per_rental(payment))
     per_film = (per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
                 .groupBy("film_id").agg(F.sum("rentals").alias("rentals"),
@@ -108,8 +109,10 @@ def film_revenue_ranking(film: DataFrame, inventory: DataFrame, rental: DataFram
         "film_id", "title", "category",
         F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
         F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
-    w = Window.partitionBy("category").orderBy(F.desc("revenue"))
-    return joined.withColumn("category_rank", F.rank().over(w).cast("int"))
+    from tidewater.operators.ranking import with_group_rank
+
+    ranked = with_group_rank(joined, ["category"], "revenue", "film_id", "category_rank")
+    return ranked.select("film_id", "title", "category", "rentals", "revenue", "category_rank")
 
 
 def store_monthly_revenue_rollup(payment: DataFrame, rental: DataFrame,

@@ -93,10 +93,12 @@ def land_sales_pages(pages: DataFrame, raw_dir: str) -> list:
            .select("body", *UNIT))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_date", "feed").text(raw_dir))
-    failed = [tuple(r) for r in failed_units(pages).collect()]
-    if failed:
-        raise FeedUnitsFailed(f"{len(failed)} feed units had malformed pages: {failed[:20]}")
-    return failed
+    failed = failed_units(pages)
+    n_failed = failed.count()
+    if n_failed:
+        sample = [tuple(r) for r in failed.orderBy(*UNIT).limit(20).collect()]
+        raise FeedUnitsFailed(f"{n_failed} feed units had malformed pages, e.g. {sample}")
+    return []
 
 
 def _json_type(e: Column, field: str) -> Column:
