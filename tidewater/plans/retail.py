@@ -680,3 +680,8 @@ def daily_shard_union(spark: SparkSession, pattern: str = "bronze_sales_2022%")
 
     return union_by_pattern(spark, pattern).select("source_relation", "CustomerId", "PurchaseDate",
                                                    "Product", "Price")
+
+
+def sales_quarantine_job(spark, root):
+    """Bronze sales lines that silver rejects, with the first reason found."""
+    return quarantined_sales(_bronze(spark, root))
