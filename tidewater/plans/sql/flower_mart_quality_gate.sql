@@ -10,8 +10,8 @@ WITH c AS (
          (sepal_width IS NOT NULL AND (sepal_width <= 0 OR sepal_width > 30)) OR
          (petal_length IS NOT NULL AND (petal_length <= 0 OR petal_length > 30)) OR
          (petal_width IS NOT NULL AND (petal_width <= 0 OR petal_width > 30)))
-  UNION ALL SELECT 'measure_not_null_share', (SELECT
-         CAST(count(sepal_length) AS DOUBLE) / count(*) < 0.95 OR FALSE FROM flower_samples)::INTEGER
+  UNION ALL SELECT 'measure_not_null_share',
+         (SELECT (CAST(count(sepal_length) AS DOUBLE) / count(*) < 0.95)::INTEGER FROM flower_samples)
        + (SELECT (CAST(count(sepal_width) AS DOUBLE) / count(*) < 0.95)::INTEGER FROM flower_samples)
        + (SELECT (CAST(count(petal_length) AS DOUBLE) / count(*) < 0.95)::INTEGER FROM flower_samples)
        + (SELECT (CAST(count(petal_width) AS DOUBLE) / count(*) < 0.95)::INTEGER FROM flower_samples)
