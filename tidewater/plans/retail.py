@@ -127,28 +127,38 @@ def _keep(parsed: DataFrame, cond: Column, cols: Sequence[Column]) -> DataFrame:
     """Rows of ``parsed`` where ``cond`` holds, as ``cols``. A generator that
     emits zero or one row filters on the parsed values without a pushed-down
     filter evaluating the parsers a second time."""
-    row = F.struct(*cols)
-    return parsed.select(F.inline(F.when(cond, F.array(row)).otherwise(F.array().cast(
-        f"array<{parsed.select(row.alias('r')).schema['r'].dataType.simpleString()}>"))))
+    return parsed.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: cond)))
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    return _keep(parsed, _readable(), [F.col(c) for c in SILVER_SALES_COLUMNS])
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    return _keep(parsed, ~_readable(),
+                 [F.col(f"raw.{c}").alias(c) for c in BRONZE_SALES_COLUMNS] + [F.col("reason")])
 
 
 def silver_sales(bronze: DataFrame) -> DataFrame:
     """Clean, typed sales; one row per readable bronze row (repeats kept)."""
-    return _keep(parse_sales(bronze), _readable(), [F.col(c) for c in SILVER_SALES_COLUMNS])
+    return accepted_rows(parse_sales(bronze))
 
 
 def quarantined_sales(bronze: DataFrame) -> DataFrame:
     """Bronze rows that could not be read, with their text and the reason."""
-    return _keep(parse_sales(bronze), ~_readable(),
-                 [F.col(f"raw.{c}").alias(c) for c in BRONZE_SALES_COLUMNS] + [F.col("reason")])
+    return rejected_rows(parse_sales(bronze))
 
 
 def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str) -> None:
     """Write silver sales partitioned by purchase_date and the quarantine
-    partitioned by file_date. Partition overwrites make reruns idempotent and a
-    restarted run neither loses nor duplicates rows."""
-    sink_parquet(silver_sales(bronze), silver_path, partition_by=["purchase_date"])
-    sink_parquet(quarantined_sales(bronze), quarantine_path, partition_by=["file_date"])
+    partitioned by file_date. Bronze is parsed once (stored reliably) and both
+    outputs are written from it; partition overwrites make reruns idempotent
+    and a restarted run neither loses nor duplicates rows."""
+    from tidewater.session import cut_lineage
+
+    parsed = cut_lineage(parse_sales(bronze))
+    sink_parquet(accepted_rows(parsed), silver_path, partition_by=["purchase_date"])
+    sink_parquet(rejected_rows(parsed), quarantine_path, partition_by=["file_date"])
 
 
 # ---------------------------------------------------------------- silver customers and profiles

@@ -53,7 +53,7 @@ def silver_sales_stream(stream: DataFrame, lake: str, checkpoint: str) -> None:
     ``batch_id=b`` and overwrite them, so a batch replayed after a failure
     replaces its own output instead of duplicating it.
     """
-    from tidewater.plans.retail import parse_sales
+    from tidewater.plans.retail import accepted_rows, parse_sales, rejected_rows
 
     spellings_dir = f"{lake}/state/product_spellings"
     silver_dir, quarantine_dir = f"{lake}/silver/sales", f"{lake}/quarantine/sales"
@@ -69,10 +69,9 @@ def silver_sales_stream(stream: DataFrame, lake: str, checkpoint: str) -> None:
                   .groupBy("__k", "spelling").agg(F.sum("n").alias("n")))
         best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("spelling"))).alias("b")
         spellings = so_far.groupBy("__k").agg(best).select("__k", F.col("b.spelling").alias("product_name"))
-        parsed = parse_sales(batch, spellings).withColumn("batch_id", F.lit(batch_id))
-        readable = F.col("reason").isNull()
-        good = parsed.where(readable).select("client_id", "purchase_date", "product_name", "price", "batch_id")
-        bad = parsed.where(~readable).select("raw.*", "reason", "batch_id")
+        parsed = parse_sales(batch, spellings)
+        good = accepted_rows(parsed).withColumn("batch_id", F.lit(batch_id))
+        bad = rejected_rows(parsed).withColumn("batch_id", F.lit(batch_id))
         for df, path, parts in ((good, silver_dir, ("purchase_date", "batch_id")),
                                 (bad, quarantine_dir, ("batch_id",))):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
