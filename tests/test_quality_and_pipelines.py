@@ -120,6 +120,7 @@ def test_feed_unit_with_malformed_page_lands_nothing(spark, scratch):
 
 
 def test_bulk_loads_reject_before_writing(spark, scratch):
+    # made-up dump lines for the test, including a short line and, later, one with an extra field
     folder = os.path.join(scratch, "pipe")
     os.makedirs(folder)
     with open(os.path.join(folder, "dump.txt"), "w") as fh:
@@ -134,6 +135,7 @@ def test_bulk_loads_reject_before_writing(spark, scratch):
         retail.load_customer_dump_file(spark, folder, target=target)
     assert not os.path.exists(target)
 
+    # made-up tab file for the test: one good line, one with a corrupted timestamp, one with an empty one
     tab = os.path.join(scratch, "tab")
     os.makedirs(tab)
     schema = StructType.fromDDL("id bigint, at timestamp_ntz")

@@ -15,6 +15,7 @@ from tidewater.sources.sinks import sink_csv_reports
 
 
 def test_declared_csv_keeps_the_rest_of_a_bad_line(spark, scratch):
+    # made-up rental lines for the test; the second holds an unparsable date on purpose
     path = os.path.join(scratch, "r.csv")
     with open(path, "w") as fh:
         fh.write("col1,col2,col3,col4,col5,col6,col7\n")

@@ -130,7 +130,7 @@ def typed_records(pages: DataFrame) -> DataFrame:
         problem.alias("problem"))
 
 
-def page_verdicts(records: DataFrame) -> DataFrame:
+def page_outcomes(records: DataFrame) -> DataFrame:
     """Per page: ``converts`` and the first problem found."""
     return records.groupBy(*UNIT, "page").agg(
         (F.count(F.col("problem")) == 0).alias("converts"),
@@ -140,13 +140,13 @@ def page_verdicts(records: DataFrame) -> DataFrame:
 def convertible_records(pages: DataFrame) -> DataFrame:
     """Records of pages whose every record is well typed."""
     records = typed_records(pages)
-    verdicts = page_verdicts(records).where(F.col("converts")).select(*UNIT, "page")
-    return (records.join(verdicts, [*UNIT, "page"], "left_semi")
+    outcomes = page_outcomes(records).where(F.col("converts")).select(*UNIT, "page")
+    return (records.join(outcomes, [*UNIT, "page"], "left_semi")
             .select(*UNIT, "page", "record_no", "client", "purchase_date", "product", "price"))
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
-    return page_verdicts(typed_records(pages)).where(~F.col("converts")).drop("converts")
+    return page_outcomes(typed_records(pages)).where(~F.col("converts")).drop("converts")
 
 
 def write_sales_avro(records: DataFrame, stg_dir: str) -> None:
