@@ -146,3 +146,18 @@ def test_bulk_loads_reject_before_writing(spark, scratch):
     assert sorted(r["id"] for r in res.rows.collect()) == [1, 3]
     with pytest.raises(bulk_load.LoadRejected):
         bulk_load.load_delimited_budget(spark, tab, schema, max_errors=0, timestamp_format="MM/dd/yyyy HH:mm:ss")
+
+
+def test_food_statistics_writes_five_reports(spark, scratch):
+    from tidewater.plans import food
+
+    root = os.path.join(data_root(), "sf0.001")
+    foods = spark.read.parquet(os.path.join(root, "food_records.parquet"))
+    out = os.path.join(scratch, "reports")
+    facts = food.run_food_statistics(foods, out)
+    food.run_food_statistics(foods, out)
+    names = sorted(os.listdir(out))
+    assert names == sorted(["nutrient_average", "nutrient_median", "nutrient_food_count",
+                            "nutrient_category_total", "food_items_per_year"])
+    years = spark.read.option("header", True).csv(os.path.join(out, "food_items_per_year"))
+    assert years.agg(F.sum(F.col("foodItemCount").cast("long"))).first()[0] == facts.count()
