@@ -65,3 +65,18 @@ def test_state_impute_random_fills_by_frequency(spark):
     assert kept.where(F.col("state") != F.col("s0")).count() == 0
     again = retail.state_impute_random_job(spark, root())
     assert out.exceptAll(again).count() == 0
+
+
+def test_flower_split_share_and_leak_free_rows(spark):
+    from tidewater.plans import flowers
+
+    mart = flowers.flower_feature_mart(spark.read.parquet(os.path.join(root(), "flower_samples.parquet")))
+    split = flowers.flower_train_test_split(mart)
+    n = split.count()
+    assert n == mart.where(F.col("species").isNotNull()).count()
+    test_share = split.where(F.col("split") == "test").count() / n
+    assert abs(test_share - 0.3) <= 3 * math.sqrt(0.21 / n)
+    rows = flowers.training_rows(mart)
+    assert "species" not in rows.columns and not any(c.startswith("is_species__") for c in rows.columns)
+    again = flowers.flower_train_test_split(mart)
+    assert split.exceptAll(again).count() == 0
