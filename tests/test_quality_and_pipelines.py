@@ -161,3 +161,41 @@ def test_food_statistics_writes_five_reports(spark, scratch):
                             "nutrient_category_total", "food_items_per_year"])
     years = spark.read.option("header", True).csv(os.path.join(out, "food_items_per_year"))
     assert years.agg(F.sum(F.col("foodItemCount").cast("long"))).first()[0] == facts.count()
+
+
+def test_bronze_reruns_replace_only_their_day(spark, scratch):
+    from tidewater.plans import retail as r
+
+    # made-up bronze lines for the test
+    day1 = spark.createDataFrame([("1", "2022-08-01", "TV", "10", date(2022, 8, 1))], "CustomerId string, PurchaseDate string, Product string, Price string, file_date date")
+    day2 = spark.createDataFrame([("2", "2022-08-02", "TV", "20", date(2022, 8, 2))], day1.schema)
+    path = os.path.join(scratch, "bronze")
+    r.write_bronze_sales(day1.union(day2), path)
+    r.write_bronze_sales(spark.createDataFrame([("3", "2022-08-02", "TV", "30", date(2022, 8, 2))], day1.schema), path)
+    got = sorted(r["CustomerId"] for r in spark.read.parquet(path).collect())
+    assert got == ["1", "3"]
+
+    dumps = spark.createDataFrame([("1", "A", None, None, None, None, date(2022, 8, 1)),
+                                   ("1", "A", None, None, None, None, date(2022, 8, 2))],
+                                  "Id string, FirstName string, LastName string, Email string, "
+                                  "RegistrationDate string, State string, dump_date date")
+    cpath = os.path.join(scratch, "customers")
+    r.write_bronze_customers(dumps, cpath)
+    r.write_bronze_customers(dumps.where(F.col("dump_date") == date(2022, 8, 2)).withColumn("FirstName", F.lit("B")), cpath)
+    rows = sorted((str(x["dump_date"]), x["FirstName"]) for x in spark.read.parquet(cpath).collect())
+    assert rows == [("2022-08-01", "A"), ("2022-08-02", "B")]
+
+
+def test_convert_feed_to_avro_reports_rejects(spark, scratch):
+    t = datetime(2022, 8, 1, 10, 0)
+    # made-up feed pages for the test: page 2 holds a price written as text
+    rows = [(1, "a", date(2022, 8, 1), 1, t, '[{"client":"x","purchase_date":"2022-08-01","product":"TV","price":5}]'),
+            (2, "a", date(2022, 8, 1), 2, t, '[{"client":"y","purchase_date":"2022-08-01","product":"TV","price":"5"}]'),
+            (3, "a", date(2022, 8, 1), 3, t, "[]")]
+    pages = spark.createDataFrame(rows, "page_id bigint, feed string, sale_date date, page int, "
+                                        "fetched_at timestamp_ntz, body string")
+    out = os.path.join(scratch, "avro")
+    rejected = paged_feed.convert_feed_to_avro(pages, out).collect()
+    assert [(r["page"], r["reason"]) for r in rejected] == [(2, "price missing or not a 32-bit integer")]
+    back = spark.read.format(paged_feed.AVRO_FORMAT).load(out)
+    assert [(r["client"], r["price"], r["page"]) for r in back.collect()] == [("x", 5, 1)]

@@ -162,3 +162,16 @@ def write_sales_avro(records: DataFrame, stg_dir: str) -> None:
     (out.write.format(AVRO_FORMAT).option("avroSchema", SALES_RECORD_AVRO_SCHEMA)
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_date", "feed", "page").save(stg_dir))
+
+
+def convert_feed_to_avro(pages: DataFrame, stg_dir: str) -> DataFrame:
+    """Write every convertible page as Avro under ``stg_dir`` and return the
+    rejected pages with their reasons (feed, sale_date, page, reason)."""
+    from tidewater.session import cut_lineage
+
+    records = cut_lineage(typed_records(pages))
+    good = page_outcomes(records).where(F.col("converts")).select(*UNIT, "page")
+    write_sales_avro(records.join(good, [*UNIT, "page"], "left_semi")
+                     .select(*UNIT, "page", "record_no", "client", "purchase_date", "product", "price"),
+                     stg_dir)
+    return page_outcomes(records).where(~F.col("converts")).drop("converts")
