@@ -105,48 +105,50 @@ def _json_type(e: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(e, f"$.{field}", "variant"))
 
 
-def typed_records(pages: DataFrame) -> DataFrame:
-    """Landed records with ``ok`` and ``problem``: a record is ok when client,
-    purchase_date and product are JSON strings and price a JSON integer that
-    fits 32 bits."""
-    landed = landed_pages(pages)
-    e = F.col("e")
-    exploded = landed.select(*UNIT, "page", F.posexplode(_elements(F.col("body"))).alias("pos", "e"))
-    price = F.try_variant_get(e, "$.price", "bigint")
+def _problem(e: Column) -> Column:
+    """Why one record cannot become a SalesRecord, or NULL when it can: client,
+    purchase_date and product must be JSON strings and price a JSON integer
+    that fits 32 bits."""
     problem = F.lit(None).cast("string")
     for f in ("client", "purchase_date", "product"):
         problem = F.when(problem.isNull() & (F.coalesce(_json_type(e, f), F.lit("")) != "STRING"),
                          F.lit(f"{f} missing, null or not a string")).otherwise(problem)
+    price = F.try_variant_get(e, "$.price", "bigint")
     price_ok = (F.coalesce(_json_type(e, "price"), F.lit("")) == "BIGINT") & \
         price.between(-(1 << 31), (1 << 31) - 1)
-    problem = F.when(problem.isNull() & ~price_ok, F.lit("price missing or not a 32-bit integer")) \
-        .otherwise(problem)
-    return exploded.select(
-        *UNIT, "page", (F.col("pos") + 1).cast("int").alias("record_no"),
-        F.try_variant_get(e, "$.client", "string").alias("client"),
-        F.try_variant_get(e, "$.purchase_date", "string").alias("purchase_date"),
-        F.try_variant_get(e, "$.product", "string").alias("product"),
-        F.when(price_ok, price.cast("int")).alias("price"),
-        problem.alias("problem"))
+    return F.when(problem.isNull() & ~F.coalesce(price_ok, F.lit(False)),
+                  F.lit("price missing or not a 32-bit integer")).otherwise(problem)
 
 
-def page_outcomes(records: DataFrame) -> DataFrame:
-    """Per page: ``converts`` and the first problem found."""
-    return records.groupBy(*UNIT, "page").agg(
-        (F.count(F.col("problem")) == 0).alias("converts"),
-        F.min("problem").alias("reason"))
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Per landed page: ``converts`` and the first record problem (``reason``).
+    A page's records sit in one array, so this needs no aggregation."""
+    landed = landed_pages(pages)
+    elems = _elements(F.col("body"))
+    problems = F.filter(F.transform(elems, _problem), lambda x: x.isNotNull())
+    return landed.select(*UNIT, "page", "body", (F.size(problems) == 0).alias("converts"),
+                         F.try_element_at(problems, F.lit(1)).alias("reason"))
 
 
 def convertible_records(pages: DataFrame) -> DataFrame:
     """Records of pages whose every record is well typed."""
-    records = typed_records(pages)
-    outcomes = page_outcomes(records).where(F.col("converts")).select(*UNIT, "page")
-    return (records.join(outcomes, [*UNIT, "page"], "left_semi")
-            .select(*UNIT, "page", "record_no", "client", "purchase_date", "product", "price"))
+    return convertible_records_of(page_outcomes(pages))
+
+
+def convertible_records_of(outcomes: DataFrame) -> DataFrame:
+    good = outcomes.where(F.col("converts"))
+    exploded = good.select(*UNIT, "page", F.posexplode(_elements(F.col("body"))).alias("pos", "e"))
+    e = F.col("e")
+    return exploded.select(
+        *UNIT, "page", (F.col("pos") + 1).cast("int").alias("record_no"),
+        F.try_variant_get(e, "$.client", "string").alias("client"),
+        F.try_variant_get(e, "$.purchase_date", "string").alias("purchase_date"),
+        F.try_variant_get(e, "$.product", "string").alias("product"),
+        F.try_variant_get(e, "$.price", "int").alias("price"))
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
-    return page_outcomes(typed_records(pages)).where(~F.col("converts")).drop("converts")
+    return page_outcomes(pages).where(~F.col("converts")).select(*UNIT, "page", "reason")
 
 
 def write_sales_avro(records: DataFrame, stg_dir: str) -> None:
@@ -169,9 +171,6 @@ def convert_feed_to_avro(pages: DataFrame, stg_dir: str) -> DataFrame:
     rejected pages with their reasons (feed, sale_date, page, reason)."""
     from tidewater.session import cut_lineage
 
-    records = cut_lineage(typed_records(pages))
-    good = page_outcomes(records).where(F.col("converts")).select(*UNIT, "page")
-    write_sales_avro(records.join(good, [*UNIT, "page"], "left_semi")
-                     .select(*UNIT, "page", "record_no", "client", "purchase_date", "product", "price"),
-                     stg_dir)
-    return page_outcomes(records).where(~F.col("converts")).drop("converts")
+    outcomes = cut_lineage(page_outcomes(pages))
+    write_sales_avro(convertible_records_of(outcomes), stg_dir)
+    return outcomes.where(~F.col("converts")).select(*UNIT, "page", "reason")
