@@ -213,6 +213,15 @@ def enrich_user_profiles(customers: DataFrame, profiles: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- reports
 
+def customer_state_moves(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Customers whose profile names a different state than their own current
+    (non-NULL) state: (client_id, email, state, profile_state)."""
+    p = profiles.select(F.col("email").alias("__email"), F.col("state").alias("profile_state"))
+    joined = customers.where(F.col("state").isNotNull()).join(p, F.col("email") == F.col("__email"))
+    return joined.where(F.col("state") != F.col("profile_state")) \
+        .select("client_id", "email", "state", "profile_state")
+
+
 def _age(born: Column, on: Column) -> Column:
     """Whole years completed from ``born`` to ``on``."""
     before_birthday = (F.month(on) < F.month(born)) | \
@@ -695,3 +704,8 @@ def daily_shard_union(spark: SparkSession, pattern: str = "bronze_sales_2022%")
 def sales_quarantine_job(spark, root):
     """Bronze sales lines that silver rejects, with the first reason found."""
     return quarantined_sales(_bronze(spark, root))
+
+
+def customer_state_moves_job(spark, root):
+    return customer_state_moves(silver_customers(_dumps(spark, root)),
+                                silver_user_profiles(read_table(spark, root, "user_profiles")))
