@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import level, year_of
-from tidewater.session import read_table
+from tidewater.session import cut_lineage, read_table
+from tidewater.sources.files import scan_json_nested
 from tidewater.sources.sinks import sink_csv_reports
 
 FOOD_FIELDS = ["fdcId", "description", "dataType", "foodCategory", "publishedDate"]
@@ -103,8 +104,6 @@ def run_food_statistics(foods: DataFrame, report_dir: str) -> DataFrame:
     The enriched rows feed five aggregations, so they are stored once in the
     checkpoint folder instead of being recomputed per report.
     """
-    from tidewater.session import cut_lineage
-
     facts = cut_lineage(food_facts(foods))
     sink_csv_reports(nutrient_reports(facts), report_dir)
     return facts
@@ -155,6 +154,4 @@ FOOD_DOCUMENT_SCHEMA = ("foods array<struct<fdcId: bigint, description: string,
 def scan_food_documents(spark: SparkSession, glob: str) -> DataFrame:
     """Food records from whole-file JSON documents ``{"foods": [...]}`` read
     with the declared nested schema."""
-    from tidewater.sources.files import scan_json_nested
-
     return scan_json_nested(spark, glob, FOOD_DOCUMENT_SCHEMA, records_field="foods")

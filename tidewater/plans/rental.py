@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import duration_days, full_name
+from tidewater.functions.columns import duration_days, full_name, safe_divide, safe_subtract
+from tidewater.operators import quality as q
+from tidewater.operators.features import encode_bool
+from tidewater.operators.ranking import with_group_rank
+from tidewater.operators.sampling import random_split, sample_stratified
 from tidewater.session import read_table
+from tidewater.sources.bulk_load import append_rows, load_delimited_budget
+from tidewater.sources.files import scan_csv_schema
+from tidewater.sources.jdbc import scan_jdbc_partitioned
 
 MONEY = "decimal(28,2)"
 
@@ -109,8 +116,6 @@ def film_revenue_ranking(film: DataFrame, inventory: DataFrame, rental: DataFram
         "film_id", "title", "category",
         F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
         F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
-    from tidewater.operators.ranking import with_group_rank
-
     ranked = with_group_rank(joined, ["category"], "revenue", "film_id", "category_rank")
     return ranked.select("film_id", "title", "category", "rentals", "revenue", "category_rank")
 
@@ -249,8 +254,6 @@ def rental_payment_balance(rental: DataFrame, inventory: DataFrame, film: DataFr
     film), so the fact table meets a single (inventory_id, rate) table; a copy
     rented very often is a skewed key there, which adaptive execution splits.
     """
-    from tidewater.functions.columns import safe_divide, safe_subtract
-
     copy_rate = inventory.select("inventory_id", "film_id").join(
         film.select("film_id", F.col("rental_rate").alias("rate")), "film_id", "left").drop("film_id")
     paid = payment.groupBy("rental_id").agg(F.sum("amount").alias("paid"))
@@ -265,8 +268,6 @@ def rental_payment_balance(rental: DataFrame, inventory: DataFrame, film: DataFr
 
 def rental_late_flag_encode(rental: DataFrame, days: int = 7) -> DataFrame:
     """Late-return flag (NULL while out) and its 0/1 encoding, NULL as 0."""
-    from tidewater.operators.features import encode_bool
-
     late = F.col("return_date") > F.timestamp_add("DAY", F.lit(days), F.col("rental_date"))
     flagged = rental.select("rental_id", late.alias("returned_late"))
     return encode_bool(flagged, ["returned_late"])
@@ -274,15 +275,11 @@ def rental_late_flag_encode(rental: DataFrame, days: int = 7) -> DataFrame:
 
 def rental_stratified_sample(rental: DataFrame, fractions=None, seed: int = 3) -> DataFrame:
     """Rentals sampled at a rate per staff member; other staff are dropped."""
-    from tidewater.operators.sampling import sample_stratified
-
     return sample_stratified(rental, "staff_id", fractions or {1: 0.5, 2: 0.1}, seed)
 
 
 def payment_random_split(payment: DataFrame, weights=(0.8, 0.2), seed: int = 11) -> DataFrame:
     """Each payment in part 0 or 1 with about the given weights."""
-    from tidewater.operators.sampling import random_split
-
     return random_split(payment.select("payment_id"), "payment_id", list(weights), seed)
 
 
@@ -291,49 +288,37 @@ def payment_random_split(payment: DataFrame, weights=(0.8, 0.2), seed: int = 11)
 def check_rental_overlaps(rental: DataFrame) -> DataFrame:
     """Rentals of one copy whose range is inverted or overlaps the next one.
     An open rental runs until 2100-01-01."""
-    from tidewater.operators.quality import check_exclusive_ranges
-
     open_end = F.lit("2100-01-01 00:00:00").cast("timestamp_ntz")
-    return check_exclusive_ranges(
+    return q.check_exclusive_ranges(
         rental, lower=F.col("rental_date"), upper=F.coalesce(F.col("return_date"), open_end),
         by=["inventory_id"], tiebreak=["rental_id"], keep=["inventory_id", "rental_id"])
 
 
 def check_payment_orphans(payment: DataFrame, rental: DataFrame) -> DataFrame:
     """Payments naming a rental that does not exist."""
-    from tidewater.operators.quality import check_relationships
-
-    return check_relationships(payment, "rental_id", rental, "rental_id",
+    return q.check_relationships(payment, "rental_id", rental, "rental_id",
                                keep=["payment_id", "rental_id"])
 
 
 def check_rental_payment_cardinality(rental: DataFrame, payment: DataFrame) -> DataFrame:
     """Rental ids whose number of rentals and of payments differ."""
-    from tidewater.operators.quality import check_cardinality_equality
-
-    return check_cardinality_equality(rental, "rental_id", payment, "rental_id",
+    return q.check_cardinality_equality(rental, "rental_id", payment, "rental_id",
                                       ("rental", "payment"), "rental_id")
 
 
 def check_payment_amount_expression(payment: DataFrame) -> DataFrame:
     """Payments whose amount is negative."""
-    from tidewater.operators.quality import check_expression
-
-    return check_expression(payment, F.col("amount") >= 0, keep=["payment_id", "amount"])
+    return q.check_expression(payment, F.col("amount") >= 0, keep=["payment_id", "amount"])
 
 
 def check_film_length_at_least_one(film: DataFrame) -> DataFrame:
     """Release years in which no film has a recorded length."""
-    from tidewater.operators.quality import check_at_least_one
-
-    return check_at_least_one(film, "length", ["release_year"])
+    return q.check_at_least_one(film, "length", ["release_year"])
 
 
 def check_store_not_constant(inventory: DataFrame) -> DataFrame:
     """Films whose every copy sits in the same store."""
-    from tidewater.operators.quality import check_not_constant
-
-    return check_not_constant(inventory, "store_id", ["film_id"])
+    return q.check_not_constant(inventory, "store_id", ["film_id"])
 
 
 def check_rental_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
@@ -381,8 +366,6 @@ RENTAL_SCHEMA = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigi
 def scan_rental_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rental CSV read with the rental schema bound by position; unparsable
     cells become NULL."""
-    from tidewater.sources.files import scan_csv_schema
-
     return scan_csv_schema(spark, path, RENTAL_SCHEMA, timestamp_format="yyyy-MM-dd HH:mm:ss")
 
 
@@ -393,8 +376,6 @@ def load_rental_tab_file(spark: SparkSession, path: str, max_errors: int = 100,
     given. Returns the load result (rows and rejected-line count)."""
     from pyspark.sql.types import StructType
 
-    from tidewater.sources.bulk_load import append_rows, load_delimited_budget
-
     result = load_delimited_budget(spark, path, StructType.fromDDL(RENTAL_SCHEMA), sep="\t",
                                    max_errors=max_errors, timestamp_format="MM/dd/yyyy HH:mm:ss")
     if target:
@@ -405,8 +386,6 @@ def load_rental_tab_file(spark: SparkSession, path: str, max_errors: int = 100,
 def read_rental_database(spark: SparkSession, url: str, table: str = "rental", lower: int = 1,
                          upper: int = 1000, partitions: int = 8) -> DataFrame:
     """The rental table read over JDBC in ranges of rental_id."""
-    from tidewater.sources.jdbc import scan_jdbc_partitioned
-
     df = scan_jdbc_partitioned(spark, url, table, "rental_id", lower, upper, partitions)
     return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
 

@@ -23,8 +23,14 @@ from tidewater.functions.columns import surrogate_key
 from tidewater.functions.parsing import (AMOUNT, parse_date, parse_whole_number, strip_amount,
                                          trimmed_or_null)
 from tidewater.operators import quality as q
-from tidewater.session import read_table
-from tidewater.sources.sinks import sink_parquet, upsert_parquet, replace_rows
+from tidewater.operators.features import impute_mode, impute_random
+from tidewater.operators.relational import union_by_pattern, union_relations
+from tidewater.operators.sampling import sample_fraction
+from tidewater.session import cut_lineage, read_table
+from tidewater.sources.bulk_load import append_rows, load_delimited_fill
+from tidewater.sources.catalog import register_lake_table
+from tidewater.sources.paged_feed import convertible_records, landed_records
+from tidewater.sources.sinks import replace_rows, sink_parquet, upsert_parquet
 
 BRONZE_SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price", "file_date"]
 BRONZE_CUSTOMER_COLUMNS = ["Id", "FirstName", "LastName", "Email", "RegistrationDate", "State",
@@ -154,8 +160,6 @@ def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str
     partitioned by file_date. Bronze is parsed once (stored reliably) and both
     outputs are written from it; partition overwrites make reruns idempotent
     and a restarted run neither loses nor duplicates rows."""
-    from tidewater.session import cut_lineage
-
     parsed = cut_lineage(parse_sales(bronze))
     sink_parquet(accepted_rows(parsed), silver_path, partition_by=["purchase_date"])
     sink_parquet(rejected_rows(parsed), quarantine_path, partition_by=["file_date"])
@@ -362,22 +366,16 @@ def unchanged_customer_rows(dumps: DataFrame) -> DataFrame:
 
 def state_impute_mode(customers: DataFrame) -> DataFrame:
     """Missing states filled with the most frequent state (ties to the smallest)."""
-    from tidewater.operators.features import impute_mode
-
     return impute_mode(customers, "state")
 
 
 def state_impute_random(customers: DataFrame, seed: int = 0) -> DataFrame:
     """Missing states filled with observed states in proportion to their
     frequency, chosen by a seeded hash of the client id."""
-    from tidewater.operators.features import impute_random
-
     return impute_random(customers, "state", "client_id", seed=seed).select(*SILVER_CUSTOMER_COLUMNS)
 
 
 def sales_sample_fraction(bronze: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    from tidewater.operators.sampling import sample_fraction
-
     return sample_fraction(bronze.select(*BRONZE_SALES_COLUMNS), fraction, seed)
 
 
@@ -613,8 +611,6 @@ def check_page_sequence_job(spark, root):
 
 
 def sales_quality_gate_job(spark, root):
-    from tidewater.session import cut_lineage
-
     dumps = _dumps(spark, root)
     silver = cut_lineage(silver_sales(_bronze(spark, root)))
     customers = cut_lineage(silver_customers(dumps))
@@ -637,21 +633,15 @@ def sales_sample_fraction_job(spark, root):
 
 def feed_records(pages: DataFrame) -> DataFrame:
     """Records of the feed's pages that convert to typed sales records."""
-    from tidewater.sources.paged_feed import convertible_records
-
     return convertible_records(pages)
 
 
 def unified_sales_union(silver: DataFrame, feed: DataFrame) -> DataFrame:
     """Silver sales and typed feed records in one table, by column name."""
-    from tidewater.operators.relational import union_relations
-
     return union_relations({"silver_sales": silver, "feed_sales": feed})
 
 
 def sales_api_ingest_job(spark, root):
-    from tidewater.sources.paged_feed import landed_records
-
     return landed_records(read_table(spark, root, "sales_pages", spread_out=True))
 
 
@@ -675,8 +665,6 @@ def load_customer_dump_file(spark: SparkSession, path: str, target: str | None =
     A line with too many fields rejects the load before anything is written."""
     from pyspark.sql.types import StructType
 
-    from tidewater.sources.bulk_load import append_rows, load_delimited_fill
-
     rows = load_delimited_fill(spark, path, StructType.fromDDL(CUSTOMER_DUMP_FILE_SCHEMA), sep="|")
     rows = rows.select(*BRONZE_CUSTOMER_COLUMNS)
     if target:
@@ -687,16 +675,12 @@ def load_customer_dump_file(spark: SparkSession, path: str, target: str | None =
 def register_silver_sales_lake(spark: SparkSession, path: str, name: str = "silver_sales_lake") -> DataFrame:
     """The silver sales folder as a table, partitions discovered and newer
     columns merged."""
-    from tidewater.sources.catalog import register_lake_table
-
     df = register_lake_table(spark, path, name)
     return df.select("client_id", "product_name", "price", "channel", "purchase_date")
 
 
 def daily_shard_union(spark: SparkSession, pattern: str = "bronze_sales_2022%") -> DataFrame:
     """Every daily bronze shard table matching ``pattern`` as one table."""
-    from tidewater.operators.relational import union_by_pattern
-
     return union_by_pattern(spark, pattern).select("source_relation", "CustomerId", "PurchaseDate",
                                                    "Product", "Price")
 
