@@ -168,8 +168,8 @@ def payment_amount_quantiles(payment: DataFrame,
 def store_day_rental_grid(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rentals per store and day, with a zero row for each day a store had none."""
     day = F.col("rental_date").cast("date")
-    bounds = rental.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = rental.agg(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     stores = inventory.select("store_id").distinct()
     grid = stores.select("store_id", F.explode(F.sequence(lo, hi)).alias("day"))
     per_copy_day = rental.groupBy("inventory_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
