@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import duration_days, full_name, safe_divide, safe_subtract
 from tidewater.operators import quality as q
 from tidewater.operators.features import encode_bool
+from tidewater.operators.joins import salted_join
 from tidewater.operators.ranking import with_group_rank
 from tidewater.operators.sampling import random_split, sample_stratified
 from tidewater.session import read_table
@@ -251,14 +252,15 @@ def rental_payment_balance(rental: DataFrame, inventory: DataFrame, film: DataFr
     difference and the paid-to-rate ratio.
 
     The copy's rate is resolved on the dimension side first (inventory with
-    film), so the fact table meets a single (inventory_id, rate) table; a copy
-    rented very often is a skewed key there, which adaptive execution splits.
+    film), so the fact table meets a single (inventory_id, rate) table. Copies
+    rented very often are found from a sample and salted, so their rentals are
+    joined by many tasks.
     """
     copy_rate = inventory.select("inventory_id", "film_id").join(
         film.select("film_id", F.col("rental_rate").alias("rate")), "film_id", "left").drop("film_id")
     paid = payment.groupBy("rental_id").agg(F.sum("amount").alias("paid"))
-    joined = (rental.select("rental_id", "inventory_id")
-              .join(copy_rate, "inventory_id", "left").join(paid, "rental_id", "left"))
+    rented = rental.select("rental_id", "inventory_id")
+    joined = salted_join(rented, copy_rate, "inventory_id", "left").join(paid, "rental_id", "left")
     return joined.select(
         "rental_id", F.col("rate").cast("decimal(4,2)"), F.col("paid").cast(MONEY),
         safe_subtract(["paid", "rate"]).cast(MONEY).alias("balance"),
