@@ -199,3 +199,20 @@ def test_convert_feed_to_avro_reports_rejects(spark, scratch):
     assert [(r["page"], r["reason"]) for r in rejected] == [(2, "price missing or not a 32-bit integer")]
     back = spark.read.format(paged_feed.AVRO_FORMAT).load(out)
     assert [(r["client"], r["price"], r["page"]) for r in back.collect()] == [("x", 5, 1)]
+
+
+def test_flower_pipeline_appends_history_when_gate_passes(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_root(), "sf0.01", "flower_samples.parquet"))
+    clean = src.where(F.col("species").isNotNull())
+    for m in flowers.MEASURES:
+        clean = clean.where(F.col(m).isNotNull() & (F.col(m) > 0) & (F.col(m) <= 30))
+    tables = os.path.join(scratch, "tables")
+    clean.write.parquet(os.path.join(tables, "flower_samples.parquet"))
+    wh = os.path.join(scratch, "wh")
+    flowers.run_flower_pipeline(spark, tables, wh, datetime(2022, 1, 1))
+    flowers.run_flower_pipeline(spark, tables, wh, datetime(2022, 1, 2))
+    metrics = spark.read.parquet(os.path.join(wh, "model_metrics"))
+    importances = spark.read.parquet(os.path.join(wh, "feature_importance"))
+    assert metrics.count() == 4 and metrics.select("id").distinct().count() == 4
+    assert importances.count() == 96 and importances.select("id").distinct().count() == 96
+    assert spark.read.parquet(os.path.join(wh, "flower_gate")).where(F.col("status") == "fail").count() == 0
