@@ -216,3 +216,17 @@ def test_flower_pipeline_appends_history_when_gate_passes(spark, scratch):
     assert metrics.count() == 4 and metrics.select("id").distinct().count() == 4
     assert importances.count() == 96 and importances.select("id").distinct().count() == 96
     assert spark.read.parquet(os.path.join(wh, "flower_gate")).where(F.col("status") == "fail").count() == 0
+
+
+def test_feed_reading_stops_at_gaps(spark):
+    t = datetime(2022, 8, 1, 10, 0)
+    rec = '[{"client":"c","purchase_date":"2022-08-01","product":"TV","price":1}]'
+    # made-up pages for the test: shop a skips page 3, shop b has no page 1
+    rows = [(1, "a", date(2022, 8, 1), 1, t, rec), (2, "a", date(2022, 8, 1), 2, t, rec),
+            (3, "a", date(2022, 8, 1), 4, t, rec), (4, "a", date(2022, 8, 1), 5, t, "[]"),
+            (5, "b", date(2022, 8, 1), 2, t, rec), (6, "b", date(2022, 8, 1), 3, t, "[]")]
+    pages = spark.createDataFrame(rows, "page_id bigint, feed string, sale_date date, page int, "
+                                        "fetched_at timestamp_ntz, body string")
+    got = sorted((r["feed"], r["page"]) for r in paged_feed.landed_records(pages).collect())
+    assert got == [("a", 1), ("a", 2)]
+    assert paged_feed.failed_units(pages).count() == 0

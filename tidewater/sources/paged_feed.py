@@ -10,7 +10,7 @@ versus number) without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNIT = ["feed", "sale_date"]
@@ -46,21 +46,33 @@ def _elements(body: Column) -> Column:
 
 def read_pages(pages: DataFrame) -> DataFrame:
     """The pages a reader fetches for each unit, with ``valid`` (a JSON array of
-    objects) and ``unit_ok`` (every page read in the unit is valid)."""
+    objects) and ``unit_ok`` (every page read in the unit is valid).
+
+    Reading stops before the first missing page number or the first empty page.
+    Both are found with grouped minimums and an anti-join rather than a window
+    over the unit, since a unit (one shop and day) grows with the feed and a
+    busy day could otherwise end up in one task.
+    """
     latest = latest_fetches(pages)
     elems = _elements(F.col("body"))
     is_object = F.forall(elems, lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
     parsed = latest.select(*UNIT, "page", "page_id", "body",
                            (elems.isNotNull() & is_object).alias("valid"),
                            (F.size(elems) == 0).alias("empty"))
-    unit = Window.partitionBy(*UNIT)
-    ordered = unit.orderBy("page")
-    first_empty = F.min(F.when(F.col("valid") & F.col("empty"), F.col("page"))).over(unit)
-    marked = parsed.withColumn("__seq", F.row_number().over(ordered)) \
-        .withColumn("__stop", F.coalesce(first_empty, F.lit(1 << 30)))
-    read = marked.where((F.col("page") == F.col("__seq")) & (F.col("page") < F.col("__stop")))
-    return (read.withColumn("unit_ok", F.min(F.col("valid").cast("int")).over(unit) == 1)
-            .drop("__seq", "__stop"))
+    present = parsed.select(*UNIT, "page")
+    candidates = (present.select(*UNIT).distinct().withColumn("page", F.lit(1))
+                  .unionByName(present.select(*UNIT, (F.col("page") + 1).alias("page"))))
+    first_gap = (candidates.join(present, [*UNIT, "page"], "left_anti")
+                 .groupBy(*UNIT).agg(F.min("page").alias("__gap")))
+    first_empty = (parsed.where(F.col("valid") & F.col("empty"))
+                   .groupBy(*UNIT).agg(F.min("page").alias("__empty")))
+    stops = first_gap.join(first_empty, UNIT, "left").select(
+        *UNIT, F.least(F.col("__gap"), F.coalesce(F.col("__empty"), F.col("__gap"))).alias("__stop"))
+    read = (parsed.join(stops, UNIT)
+            .where((F.col("page") >= 1) & (F.col("page") < F.col("__stop"))).drop("__stop"))
+    bad = read.where(~F.col("valid")).select(*UNIT).distinct().withColumn("__bad", F.lit(True))
+    return (read.join(bad, UNIT, "left").withColumn("unit_ok", F.col("__bad").isNull())
+            .drop("__bad"))
 
 
 def landed_pages(pages: DataFrame) -> DataFrame:
@@ -85,11 +97,12 @@ def landed_records(pages: DataFrame) -> DataFrame:
 
 def land_sales_pages(pages: DataFrame, raw_dir: str) -> list:
     """Write each landed page's raw JSON under ``raw_dir/sale_date=…/feed=…``,
-    one line per page in page order. A rerun replaces only the units it lands;
+    one line per page in page order across the folder's files. A rerun replaces only the units it lands;
     failed units keep their earlier files. Raises ``FeedUnitsFailed`` after
     writing when any unit failed, naming them."""
     landed = landed_pages(pages).select(*UNIT, "page", "body")
-    out = (landed.repartition(*UNIT).sortWithinPartitions(*UNIT, "page")
+    # contiguous page ranges per task: a large day is written by many tasks, in page order
+    out = (landed.repartitionByRange(*UNIT, "page").sortWithinPartitions(*UNIT, "page")
            .select("body", *UNIT))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_date", "feed").text(raw_dir))
