@@ -1,0 +1 @@
+"""Column expressions: names, keys, URLs, safe math, parsers and text splitting."""

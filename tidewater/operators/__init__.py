@@ -1,0 +1 @@
+"""Reusable DataFrame operators: ranking, joins, reshaping, sampling, features, checks, training."""

@@ -1,0 +1 @@
+"""Scans, bulk loads, paged feeds, catalog tables and sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming loaders: file arrivals, streaming silver and message decoding."""
