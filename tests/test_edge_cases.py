@@ -72,3 +72,12 @@ def test_no_table_meets_in_one_task(spark, job):
         # only per-partition counts or edge rows (keyed by __part) and global aggregates
         # after partial aggregation may meet in one task
         assert "__part" in child or "keys=[]" in child or "partial_" in child, child
+
+
+def test_spread_only_repartitions_under_split_sources(spark):
+    from tidewater.session import spread
+
+    one = spark.range(0, 100, numPartitions=1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(0, 100, numPartitions=6)
+    assert spread(many, 4) is many
