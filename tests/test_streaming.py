@@ -65,3 +65,18 @@ def test_decode_message_files_resume(spark, scratch):
     messages.write_decoded(messages.message_files(spark, os.path.join(inbox, "*")), target, ckpt)
     got = sorted((r["key"], r["value"], r["offset"]) for r in spark.read.parquet(target).collect())
     assert got == [("k1", "hé", 0), ("k2", "v2", 1)]
+
+
+def test_streaming_spelling_uses_rows_seen_so_far(spark, scratch):
+    watch, lake, ckpt = (os.path.join(scratch, p) for p in ("in", "lake", "ckpt"))
+    os.makedirs(watch)
+    _write(watch, "2022-08-01", ["1,2022-08-01,tv,1\n", "2,2022-08-01,tv,1\n", "3,2022-08-01,TV,1\n"])
+
+    def run():
+        file_arrivals.silver_sales_stream(file_arrivals.sales_file_stream(spark, watch), lake, ckpt)
+
+    run()
+    _write(watch, "2022-08-02", ["4,2022-08-02,TV,1\n", "5,2022-08-02,TV,1\n", "6,2022-08-02,TV,1\n"])
+    run()
+    got = sorted((r["client_id"], r["product_name"]) for r in file_arrivals.read_silver_sales(spark, lake).collect())
+    assert got == [(1, "tv"), (2, "tv"), (3, "tv"), (4, "TV"), (5, "TV"), (6, "TV")]
