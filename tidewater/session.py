@@ -77,7 +77,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context), as
     ``--py-files`` would: the package is zipped into the shared checkpoint
-    folder when there is one and added with ``addPyFile``."""
+    folder (copied there when that folder is on a remote file system) and
+    added with ``addPyFile``."""
     import os
     import tempfile
     import uuid
@@ -88,16 +89,24 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
+    name = f"tidewater-{uuid.uuid4().hex[:12]}.zip"
     folder = checkpoint_dir(spark)
-    local = folder and "://" not in folder
-    target_dir = folder if local else tempfile.gettempdir()
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"tidewater-{uuid.uuid4().hex[:12]}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
+    remote = bool(folder) and "://" in folder and not folder.startswith("file:")
+    local_dir = folder.replace("file:", "") if folder and not remote else tempfile.mkdtemp(prefix="tw-pkg-")
+    os.makedirs(local_dir, exist_ok=True)
+    local = os.path.join(local_dir, name)
+    with zipfile.ZipFile(local, "w") as zf:
         for dirpath, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(dirpath, name)
+            for fname in files:
+                if fname.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, fname)
                     zf.write(full, os.path.relpath(full, root))
+    target = local
+    if remote:
+        jvm = sc._jvm
+        dst = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+        fs = dst.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(local), dst)
+        target = dst.toString()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
