@@ -275,6 +275,26 @@ def rental_late_flag_encode(rental: DataFrame, days: int = 7) -> DataFrame:
     return encode_bool(flagged, ["returned_late"])
 
 
+def late_returns_by_store_month(rental: DataFrame, inventory: DataFrame, days: int = 7) -> DataFrame:
+    """Per store and month of rental_date: rentals, returned rentals, late
+    returns (more than ``days`` days) and the late share of returned rentals.
+    Counts are taken per copy and month first, so a copy rented very often is
+    one row before the join with inventory; rentals of unknown copies form the
+    NULL store."""
+    month = F.trunc(F.col("rental_date").cast("date"), "month").alias("rental_month")
+    late = F.col("return_date") > F.timestamp_add("DAY", F.lit(days), F.col("rental_date"))
+    per_copy = rental.groupBy("inventory_id", month).agg(
+        F.count(F.lit(1)).alias("rentals"), F.count("return_date").alias("returned"),
+        F.count_if(late).alias("late"))
+    per_store = (per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
+                 .groupBy("store_id", "rental_month")
+                 .agg(F.sum("rentals").cast("bigint").alias("rentals"),
+                      F.sum("returned").cast("bigint").alias("returned"),
+                      F.sum("late").cast("bigint").alias("late_returns")))
+    return per_store.withColumn("late_share", F.try_divide(F.col("late_returns").cast("double"),
+                                                           F.col("returned").cast("double")))
+
+
 def rental_stratified_sample(rental: DataFrame, fractions=None, seed: int = 3) -> DataFrame:
     """Rentals sampled at a rate per staff member; other staff are dropped."""
     return sample_stratified(rental, "staff_id", fractions or {1: 0.5, 2: 0.1}, seed)
@@ -394,3 +414,7 @@ def read_rental_database(spark: SparkSession, url: str, table: str = "rental", l
 
 def rental_payment_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_payment_balance(*_t(spark, root, "rental", "inventory", "film", "payment"))
+
+
+def late_returns_by_store_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_returns_by_store_month(*_t(spark, root, "rental", "inventory"))
