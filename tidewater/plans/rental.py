@@ -295,6 +295,41 @@ def late_returns_by_store_month(rental: DataFrame, inventory: DataFrame, days: i
                                                            F.col("returned").cast("double")))
 
 
+def store_rental_utilisation(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per store and calendar day (from the first to the last rental day):
+    ``out_hours``, the hours its copies were rented out that day, and
+    ``utilisation``, out_hours over copies times 24. A rental still out counts
+    until the end of the last day; overlapping rentals of one copy each count.
+
+    Each rental is cut into its days, summed per copy and day (so a copy rented
+    very often is one row per day) and only then joined with inventory."""
+    day = F.col("rental_date").cast("date")
+    bounds = rental.agg(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
+    horizon = F.date_add(bounds.getField("hi"), 1).cast("timestamp_ntz")
+    spans = rental.select(
+        "inventory_id", F.col("rental_date").alias("start"),
+        F.least(F.coalesce(F.col("return_date"), horizon), horizon).alias("end"))
+    spans = spans.where(F.col("end") > F.col("start"))
+    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = spans.select("inventory_id", "start", "end",
+                        F.explode(F.sequence(F.to_date("start"), last_day)).alias("day"))
+    day_start = F.col("day").cast("timestamp_ntz")
+    day_end = F.date_add(F.col("day"), 1).cast("timestamp_ntz")
+    overlap = F.timestamp_diff("MICROSECOND", F.greatest(F.col("start"), day_start),
+                               F.least(F.col("end"), day_end))
+    per_copy = days.groupBy("inventory_id", "day").agg(F.sum(overlap).alias("micros"))
+    copies = inventory.select("inventory_id", "store_id")
+    per_store = (per_copy.join(copies, "inventory_id")
+                 .groupBy("store_id", "day").agg(F.sum("micros").alias("micros")))
+    stores = copies.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    grid = stores.select("store_id", "copies",
+                         F.explode(F.sequence(bounds.getField("lo"), bounds.getField("hi"))).alias("day"))
+    out = grid.join(per_store, ["store_id", "day"], "left")
+    hours = F.coalesce(F.col("micros"), F.lit(0)).cast("double") / F.lit(3_600_000_000.0)
+    return out.select("store_id", "day", hours.alias("out_hours"),
+                      (hours / (F.col("copies") * F.lit(24.0))).alias("utilisation"))
+
+
 def rental_stratified_sample(rental: DataFrame, fractions=None, seed: int = 3) -> DataFrame:
     """Rentals sampled at a rate per staff member; other staff are dropped."""
     return sample_stratified(rental, "staff_id", fractions or {1: 0.5, 2: 0.1}, seed)
@@ -418,3 +453,7 @@ def rental_payment_balance_job(spark: SparkSession, root: str) -> DataFrame:
 
 def late_returns_by_store_month_job(spark: SparkSession, root: str) -> DataFrame:
     return late_returns_by_store_month(*_t(spark, root, "rental", "inventory"))
+
+
+def store_rental_utilisation_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_rental_utilisation(*_t(spark, root, "rental", "inventory"))
