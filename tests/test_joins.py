@@ -23,3 +23,11 @@ def test_no_hot_keys_is_a_plain_join(spark):
     out = salted_join(big, small, "k", hot=[])
     assert out.count() == 500 and "__salt" not in out.columns
     assert out.where(F.col("s").isNull()).count() == 0
+
+
+def test_hot_key_list_is_bounded(spark):
+    # every key holds the same share: with min_share 0.05 at most 20 keys can qualify
+    df = spark.createDataFrame([(i, i % 200) for i in range(20000)], "id bigint, k bigint")
+    assert len(hot_keys(df, "k", min_share=0.05, fraction=0.5)) <= 21
+    skewed = spark.createDataFrame([(i, 0 if i % 2 else i) for i in range(4000)], "id bigint, k bigint")
+    assert hot_keys(skewed, "k", min_share=0.05) == [0]
