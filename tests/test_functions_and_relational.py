@@ -84,3 +84,23 @@ def test_deduplicate_keeps_null_keys(spark):
     df = spark.createDataFrame([(1, "play", 1), (1, "pause", 2), (None, "stop", 1)], "user_id int, event string, version int")
     out = rel.deduplicate(df, ["user_id"], [F.desc("version")])
     assert sorted(((r[0] is None, r[1], r[2]) for r in out.collect())) == [(False, "pause", 2), (True, "stop", 1)]
+
+
+def test_lines_and_words_match_python_on_random_text(spark):
+    import random
+    import re
+
+    from tidewater.functions.text import ascii_words
+
+    rnd = random.Random(5)
+    alphabet = ["a", "Zz", " ", "  ", "\n", "\r", "\r\n", "é", "1", "_", ".", "x2", "café"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 25))) for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["lines"], r["words"]) for r in
+           df.select("i", split_lines(F.col("t")).alias("lines"), ascii_words(F.col("t")).alias("words")).collect()}
+    for i, t in enumerate(texts):
+        lines = [] if t == "" else re.split(r"\r\n|\r|\n", t)
+        if t.endswith(("\n", "\r")):
+            lines = lines[:-1]
+        words = [w for w in re.findall(r"\w+", t) if re.fullmatch(r"[A-Za-z]+", w)]
+        assert got[i] == (lines, words), repr(t)
