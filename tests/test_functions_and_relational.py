@@ -104,3 +104,53 @@ def test_lines_and_words_match_python_on_random_text(spark):
             lines = lines[:-1]
         words = [w for w in re.findall(r"\w+", t) if re.fullmatch(r"[A-Za-z]+", w)]
         assert got[i] == (lines, words), repr(t)
+
+
+def test_parsers_match_python_rules_on_random_input(spark):
+    import random
+    import re
+    from datetime import date as d
+    from decimal import Decimal
+
+    rnd = random.Random(11)
+
+    def py_date(t):
+        if t is None:
+            return None
+        shapes = [(r"(\d{4})-(\d{2})-(\d{2})", (1, 2, 3)), (r"(\d{4})/(\d{1,2})/(\d{1,2})", (1, 2, 3)),
+                  (r"(\d{2})/(\d{2})/(\d{4})", (3, 1, 2)),
+                  (r"(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d", (1, 2, 3))]
+        for pattern, (yi, mi, di) in shapes:
+            m = re.fullmatch(pattern, t)
+            if m:
+                try:
+                    return d(int(m.group(yi)), int(m.group(mi)), int(m.group(di)))
+                except ValueError:
+                    return None
+        return None
+
+    def py_amount(t):
+        if t is None:
+            return None
+        s = t.strip(" ")
+        s = s[1:] if s.startswith("$") else s
+        s = re.sub(r" *USD$", "", s)
+        if not re.fullmatch(r"(\d{1,3}(,\d{3})+|\d+)(\.\d{1,2})?", s):
+            return None
+        return Decimal(s.replace(",", "")).quantize(Decimal("0.01"))
+
+    dates, amounts = [], []
+    for _ in range(400):
+        y, m, dd = rnd.randint(1999, 2025), rnd.randint(0, 13), rnd.randint(0, 32)
+        dates.append(rnd.choice([f"{y}-{m:02d}-{dd:02d}", f"{y}/{m}/{dd}", f"{m:02d}/{dd:02d}/{y}",
+                                 f"{y}-{m:02d}-{dd:02d} {rnd.randint(0, 25):02d}:{rnd.randint(0, 61):02d}:00",
+                                 f"{y}{m:02d}{dd:02d}", "unknown"]))
+        n = rnd.randint(0, 2_000_000)
+        amounts.append(rnd.choice([str(n), f"${n}", f"{n:,}", f"{n}.{rnd.randint(0, 99):02d}", f"{n} USD",
+                                   f" {n} ", f"-{n}", f"{n}.123", "n/a", "1O0"]))
+    df = spark.createDataFrame(list(zip(dates, amounts)), "t string, p string")
+    rows = df.select("t", "p", parse_date(F.trim("t"), ["iso", "slash_ymd", "us", "iso_time"]).alias("dt"),
+                     parse_amount(F.col("p")).alias("amt")).collect()
+    for r in rows:
+        assert r["dt"] == py_date(r["t"].strip(" ")), r["t"]
+        assert r["amt"] == py_amount(r["p"]), r["p"]
