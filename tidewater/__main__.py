@@ -55,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.command == "report":
-        reports()[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        # refuses an existing --out folder rather than replacing it
+        reports()[args.name](spark, args.tables).write.parquet(args.out)
     elif args.command == "retail-pipeline":
         retail.run_retail_pipeline(spark, args.tables, args.lake).show(truncate=False)
     elif args.command == "flower-pipeline":
