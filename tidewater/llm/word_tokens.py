@@ -17,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECES_REMEMBERED = 1_000_000
+PIECES_REMEMBERED = 500_000
 LONGEST_REMEMBERED = 48
-TEXT_BYTES_AT_ONCE = 24 << 20
+TEXT_BYTES_AT_ONCE = 12 << 20
 
 # ASCII and Latin letters with accents: composed already, lower-cased one by
 # one, and split alike by every regex library. Other words go through the
