@@ -1,17 +1,9 @@
-import math
-import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("tidewater-tests")
@@ -31,41 +23,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tw-test-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return Decimal(v).quantize(Decimal("0.000001"))
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalise(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def duck_rows(sql: str, root: str, tables=None):
-    import duckdb
-    con = duckdb.connect()
-    for name in tables or [p[:-8] for p in os.listdir(root) if p.endswith(".parquet")]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_same(df, cols, rows):
-    assert df.columns == cols, (df.columns, cols)
-    got = normalise([tuple(r) for r in df.collect()])
-    want = normalise(rows)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_compare import data_root
 from tidewater.plans import flowers, food, retail
 
 

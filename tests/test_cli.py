@@ -13,7 +13,7 @@ def test_list_names_every_report(capsys):
 
 
 def test_report_writes_parquet(spark, scratch):
-    from conftest import data_root
+    from table_compare import data_root
 
     out = os.path.join(scratch, "fpc")
     assert cli.main(["report", "films_per_category", "--tables", os.path.join(data_root(), "sf0.001"),

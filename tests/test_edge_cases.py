@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_compare import data_root
 from tidewater.functions import columns as c
 from tidewater.operators import features as fe
 from tidewater.operators import quality as q

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from conftest import data_root
+from table_compare import data_root
 from tidewater.operators import quality as q
 from tidewater.plans import flowers, retail
 from tidewater.sources import bulk_load, paged_feed

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_compare import data_root
 from tidewater.plans import rental, retail
 
 

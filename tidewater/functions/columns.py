@@ -112,12 +112,17 @@ def level(value: str | Column, low: float = 10, high: float = 50) -> Column:
     return F.when(v > high, "High").when(v > low, "Medium").otherwise("Low")
 
 
+DATE_WITH_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                  r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+
+
 def year_of(text: str | Column) -> Column:
-    """Year of a date written as ``YYYY-MM-DD``, optionally followed by
-    ``THH:MM:SS``; NULL when it is not a real date."""
+    """Year of a date written as ``YYYY-MM-DD``, optionally followed by ``T`` or a
+    space and a time of day (with fractions and a zone, if it has them); NULL
+    when it is not a real date."""
     from tidewater.functions.parsing import parse_date
 
-    return F.year(parse_date(col_(text), ["iso", "iso_t"]))
+    return F.when(col_(text).rlike(DATE_WITH_TIME), F.year(parse_date(F.substring(col_(text), 1, 10), ["iso"])))
 
 
 def duration_days(start: str | Column, end: str | Column) -> Column:

@@ -22,6 +22,7 @@ DATE_SHAPES = {
     "iso_t": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
 }
 
+WHITE_SPACE = " \t\n\v\f\r"
 WHOLE_NUMBER = r"^[0-9]+$"
 # Amount with optional thousands commas and at most two decimals.
 AMOUNT = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$"
@@ -45,6 +46,11 @@ def parse_date(text: Column, shapes: Sequence[str]) -> Column:
     return out
 
 
+def trimmed(text: str | Column) -> Column:
+    """Text without surrounding white space, tabs and line breaks included."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def parse_whole_number(text: Column) -> Column:
     """Non-negative whole number written with digits only, as bigint."""
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
@@ -52,7 +58,7 @@ def parse_whole_number(text: Column) -> Column:
 
 def strip_amount(text: Column) -> Column:
     """Amount text without surrounding spaces, a leading ``$`` and a trailing ``USD``."""
-    t = F.trim(text)
+    t = trimmed(text)
     t = F.regexp_replace(t, r"^\$", "")
     return F.regexp_replace(t, r" *USD$", "")
 
@@ -71,4 +77,4 @@ def blank_to_null(text: Column) -> Column:
 
 def trimmed_or_null(text: Column) -> Column:
     """Text without surrounding spaces; empty becomes NULL."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.nullif(trimmed(text), F.lit(""))

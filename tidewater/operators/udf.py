@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -21,18 +22,18 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: S
     """Call ``fn`` on every row (as a dict); it may yield zero or more output
     rows (dicts keyed by the output column names).
 
-    Runs with ``mapInPandas``: rows travel in Arrow batches, partitioning is
-    kept and no shuffle is added.
+    Rows travel in Arrow batches, partitioning is kept and no shuffle is added.
+    NULL reaches ``fn`` as None, whatever the column's type.
     """
     from tidewater.session import ship_package
 
     ship_package(df.sparkSession)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = [f.name for f in out_schema.fields]
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame(rows, columns=names)
+            rows = [out for rec in batch.to_pylist() for out in fn(rec)]
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import level, year_of
-from tidewater.session import cut_lineage, read_table
+from tidewater.session import cut_lineage, read_table, stored
 from tidewater.sources.files import scan_json_nested
 from tidewater.sources.sinks import sink_csv_reports
 
@@ -29,18 +29,25 @@ def flatten_nutrients(foods: DataFrame) -> DataFrame:
                     F.col("n.unitName").alias("nutrientUnit")))
 
 
+def nutrient_rows(foods: DataFrame) -> DataFrame:
+    """Flattened rows with their publicationYear: all that the reports need."""
+    return flatten_nutrients(foods).withColumn("publicationYear", year_of("publishedDate"))
+
+
 def food_facts(foods: DataFrame) -> DataFrame:
     """Flattened rows plus publicationYear, nutrientLevel and the value
-    normalised to [0, 1] within its nutrient."""
-    rows = flatten_nutrients(foods)
-    stats = rows.groupBy(F.col("nutrientName").alias("__name")).agg(
-        F.min("nutrientValue").alias("__lo"), F.max("nutrientValue").alias("__hi"))
+    normalised to [0, 1] within its nutrient. The nutrients' extremes are stored
+    first, so that their real size decides how the rows meet them: nearly every
+    food has Energy, and a shuffle by name would put those rows together."""
+    rows = nutrient_rows(foods)
+    stats = stored(rows.groupBy(F.col("nutrientName").alias("__name")).agg(
+        F.min("nutrientValue").alias("__lo"), F.max("nutrientValue").alias("__hi")), "nutrient-extremes")
     joined = rows.join(stats, F.col("nutrientName").eqNullSafe(F.col("__name")), "left")
     spread = F.col("__hi") - F.col("__lo")
     normalised = (F.when(spread.isNull() | (spread == 0), F.lit(0.0))
                   .otherwise((F.col("nutrientValue") - F.col("__lo")) / spread))
     return joined.select(*FOOD_FIELDS, "nutrientName", "nutrientValue", "nutrientUnit",
-                         year_of("publishedDate").alias("publicationYear"),
+                         "publicationYear",
                          level("nutrientValue").alias("nutrientLevel"),
                          normalised.alias("normalizedNutrientValue"))
 
@@ -113,37 +120,41 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return food_facts(read_table(spark, root, "food_records"))
 
 
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    return nutrient_rows(read_table(spark, root, "food_records"))
+
+
 def food_statistics_job(spark, root):
     """Enriched food-and-nutrient rows (the input of the five nutrient reports)."""
     return _facts(spark, root)
 
 
 def nutrient_average_job(spark, root):
-    return nutrient_average(_facts(spark, root))
+    return nutrient_average(_rows(spark, root))
 
 
 def nutrient_median_job(spark, root):
-    return nutrient_median(_facts(spark, root))
+    return nutrient_median(_rows(spark, root))
 
 
 def nutrient_food_count_job(spark, root):
-    return nutrient_food_count(_facts(spark, root))
+    return nutrient_food_count(_rows(spark, root))
 
 
 def nutrient_category_total_job(spark, root):
-    return nutrient_category_total(_facts(spark, root))
+    return nutrient_category_total(_rows(spark, root))
 
 
 def food_items_per_year_job(spark, root):
-    return food_items_per_year(_facts(spark, root))
+    return food_items_per_year(_rows(spark, root))
 
 
 def food_category_top_nutrient_foods_job(spark, root):
-    return food_category_top_nutrient_foods(_facts(spark, root))
+    return food_category_top_nutrient_foods(_rows(spark, root))
 
 
 def nutrient_value_levels_top2_job(spark, root):
-    return nutrient_value_levels_top2(_facts(spark, root))
+    return nutrient_value_levels_top2(_rows(spark, root))
 
 
 FOOD_DOCUMENT_SCHEMA = ("foods array<struct<fdcId: bigint, description: string, dataType: string, "

@@ -155,7 +155,7 @@ def rental_duration_amount_corr(rental: DataFrame, payment: DataFrame) -> DataFr
 
 def payment_amount_quantiles(payment: DataFrame,
                              probs=(0.1, 0.25, 0.5, 0.75, 0.9),
-                             rel_error: float = 0.01) -> DataFrame:
+                             rel_error: float = 0.0001) -> DataFrame:
     """Approximate quantiles of payment amounts with bounded rank error."""
     accuracy = int(round(1 / rel_error))
     arr = F.percentile_approx("amount", list(probs), accuracy)
@@ -332,7 +332,7 @@ def store_rental_utilisation(rental: DataFrame, inventory: DataFrame) -> DataFra
 
 def rental_stratified_sample(rental: DataFrame, fractions=None, seed: int = 3) -> DataFrame:
     """Rentals sampled at a rate per staff member; other staff are dropped."""
-    return sample_stratified(rental, "staff_id", fractions or {1: 0.5, 2: 0.1}, seed)
+    return sample_stratified(rental, "staff_id", fractions or {1: 0.5, 2: 0.1}, seed, ["rental_id"])
 
 
 def payment_random_split(payment: DataFrame, weights=(0.8, 0.2), seed: int = 11) -> DataFrame:

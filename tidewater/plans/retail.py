@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import surrogate_key
-from tidewater.functions.parsing import (AMOUNT, parse_date, parse_whole_number, strip_amount,
+from tidewater.functions.parsing import (AMOUNT, parse_date, parse_whole_number, strip_amount, trimmed,
                                          trimmed_or_null)
 from tidewater.operators import quality as q
 from tidewater.operators.features import impute_mode, impute_random
 from tidewater.operators.relational import union_by_pattern, union_relations
-from tidewater.operators.sampling import sample_fraction
-from tidewater.session import cut_lineage, read_table
+from tidewater.operators.sampling import file_row, sample_fraction
+from tidewater.session import cut_lineage, read_table, stored
 from tidewater.sources.bulk_load import append_rows, load_delimited_fill
 from tidewater.sources.catalog import register_lake_table
 from tidewater.sources.paged_feed import convertible_records, landed_records
@@ -79,7 +79,7 @@ def write_bronze_customers(bronze: DataFrame, path: str) -> DataFrame:
 def product_spellings(bronze: DataFrame) -> DataFrame:
     """(key, product_name): the most frequent trimmed spelling of each product
     ignoring case, ties to the smallest in code-point order."""
-    t = F.trim("Product")
+    t = trimmed("Product")
     counts = (bronze.where(t != F.lit(""))
               .groupBy(F.lower(t).alias("__k"), t.alias("spelling"))
               .agg(F.count(F.lit(1)).alias("n")))
@@ -88,7 +88,7 @@ def product_spellings(bronze: DataFrame) -> DataFrame:
 
 
 def _missing(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | (trimmed(c) == F.lit(""))
 
 
 def parse_sales(bronze: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
@@ -96,13 +96,16 @@ def parse_sales(bronze: DataFrame, spellings: DataFrame | None = None) -> DataFr
     ``reason`` (NULL when the row is clean). ``spellings`` defaults to those of
     ``bronze`` itself. The typed columns are computed once and the reason
     refers to them, which keeps the generated code compact."""
-    spellings = product_spellings(bronze) if spellings is None else spellings
-    keyed = bronze.withColumn("__k", F.lower(F.trim("Product")))
+    if spellings is None:
+        # stored, so that its real size decides how the sales meet it: by product
+        # name they would all land in a few tasks
+        spellings = stored(product_spellings(bronze), "product-spellings")
+    keyed = bronze.withColumn("__k", F.lower(trimmed("Product")))
     joined = keyed.join(spellings, "__k", "left")
     typed = joined.select(
         F.struct(*BRONZE_SALES_COLUMNS).alias("raw"),
-        parse_whole_number(F.trim("CustomerId")).alias("client_id"),
-        parse_date(F.trim("PurchaseDate"), SALES_DATE_SHAPES).alias("purchase_date"),
+        parse_whole_number(trimmed("CustomerId")).alias("client_id"),
+        parse_date(trimmed("PurchaseDate"), SALES_DATE_SHAPES).alias("purchase_date"),
         F.when(~_missing(F.col("Product")), F.col("product_name")).alias("product_name"),
         strip_amount(F.col("Price")).alias("__price_text"))
     price_text = F.col("__price_text")
@@ -136,8 +139,9 @@ def _keep(parsed: DataFrame, cond: Column, cols: Sequence[Column]) -> DataFrame:
     return parsed.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: cond)))
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    return _keep(parsed, _readable(), [F.col(c) for c in SILVER_SALES_COLUMNS])
+def accepted_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The clean rows' silver columns, and the bronze columns to ``keep``."""
+    return _keep(parsed, _readable(), [F.col(c) for c in SILVER_SALES_COLUMNS] + [F.col(f"raw.{c}").alias(c) for c in keep])
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
@@ -156,12 +160,13 @@ def quarantined_sales(bronze: DataFrame) -> DataFrame:
 
 
 def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str) -> None:
-    """Write silver sales partitioned by purchase_date and the quarantine
-    partitioned by file_date. Bronze is parsed once (stored reliably) and both
-    outputs are written from it; partition overwrites make reruns idempotent
-    and a restarted run neither loses nor duplicates rows."""
+    """Write silver sales partitioned by purchase_date and file_date, and the
+    quarantine partitioned by file_date. Sales arrive up to days late, so a
+    write replaces only what the same delivery brought for a purchase date:
+    days can be loaded one by one, and reruns change nothing. Bronze is parsed
+    once (stored reliably) and both outputs are written from it."""
     parsed = cut_lineage(parse_sales(bronze))
-    sink_parquet(accepted_rows(parsed), silver_path, partition_by=["purchase_date"])
+    sink_parquet(accepted_rows(parsed, ["file_date"]), silver_path, partition_by=["purchase_date", "file_date"])
     sink_parquet(rejected_rows(parsed), quarantine_path, partition_by=["file_date"])
 
 
@@ -170,11 +175,11 @@ def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str
 def clean_customer_rows(dumps: DataFrame) -> DataFrame:
     """Every dump row with cleaned, typed fields; rows without a numeric id dropped."""
     out = dumps.select(
-        parse_whole_number(F.trim("Id")).alias("client_id"), "dump_date",
+        parse_whole_number(trimmed("Id")).alias("client_id"), "dump_date",
         trimmed_or_null(F.col("FirstName")).alias("first_name"),
         trimmed_or_null(F.col("LastName")).alias("last_name"),
-        F.nullif(F.lower(F.trim("Email")), F.lit("")).alias("email"),
-        parse_date(F.trim("RegistrationDate"), REGISTRATION_DATE_SHAPES).alias("registration_date"),
+        F.nullif(F.lower(trimmed("Email")), F.lit("")).alias("email"),
+        parse_date(trimmed("RegistrationDate"), REGISTRATION_DATE_SHAPES).alias("registration_date"),
         trimmed_or_null(F.col("State")).alias("state"))
     return out.where(F.col("client_id").isNotNull())
 
@@ -376,7 +381,8 @@ def state_impute_random(customers: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def sales_sample_fraction(bronze: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    return sample_fraction(bronze.select(*BRONZE_SALES_COLUMNS), fraction, seed)
+    """A tenth of the raw sales rows; ``bronze`` must be read straight from its files."""
+    return sample_fraction(bronze, fraction, seed, file_row()).select(*BRONZE_SALES_COLUMNS)
 
 
 # ---------------------------------------------------------------- checks
@@ -462,7 +468,7 @@ def run_retail_pipeline(spark: SparkSession, tables: str, lake: str) -> DataFram
     write_silver_sales(bronze, f"{lake}/silver/sales", f"{lake}/quarantine/sales")
     silver_customers(dumps).write.mode("overwrite").parquet(f"{lake}/silver/customers")
     silver_user_profiles(profiles_in).write.mode("overwrite").parquet(f"{lake}/silver/user_profiles")
-    gate = sales_quality_gate(spark.read.parquet(f"{lake}/silver/sales"),
+    gate = sales_quality_gate(spark.read.parquet(f"{lake}/silver/sales").select(*SILVER_SALES_COLUMNS),
                               spark.read.parquet(f"{lake}/silver/customers"), dumps)
     gate.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{lake}/quality_gate")
     q.enforce_gate(gate)
@@ -626,7 +632,7 @@ def state_impute_random_job(spark, root):
 
 
 def sales_sample_fraction_job(spark, root):
-    return sales_sample_fraction(_bronze(spark, root))
+    return sales_sample_fraction(read_table(spark, root, "bronze_sales"))
 
 
 # ---------------------------------------------------------------- the paged sales feed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC wall-clock and adaptive
@@ -59,18 +61,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
     A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a local checkpoint. Without a configured folder the frame is
-    returned unchanged.
+    unlike a local checkpoint. The session must name such a folder: callers
+    rely on rows that are not computed twice.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
+    folder = _required_checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
+def _required_checkpoint_dir(spark: SparkSession) -> str:
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return folder
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder for this run below the shared checkpoint folder."""
+    return f"{_required_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it from there,
+    so that losing executors later costs no recomputation and Spark knows its
+    real size."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -81,7 +102,6 @@ def ship_package(spark: SparkSession) -> None:
     added with ``addPyFile``."""
     import os
     import tempfile
-    import uuid
     import zipfile
 
     sc = spark.sparkContext

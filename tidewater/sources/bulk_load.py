@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DoubleType, IntegerType, LongType, StringType,
                                StructType, TimestampNTZType)
 
+from tidewater.session import cut_lineage
+
 
 class LoadRejected(RuntimeError):
     """Raised when a load breaks its rules; nothing has been written."""
 
 
-def _fields(lines: DataFrame, sep: str, header_line: str | None) -> DataFrame:
-    if header_line is not None:
-        lines = lines.where(F.col("value") != F.lit(header_line))
-    return lines.select(F.split(F.col("value"), re.escape(sep), -1).alias("f"))
-
-
-def _header(spark: SparkSession, path: str) -> str:
-    first = spark.read.text(path).limit(1).collect()
-    return first[0][0] if first else ""
+def _fields(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """The fields ``f`` of every line but each file's first, its header."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"))
+    # one number per file; lines are numbered in order within a block
+    headers = [r[0] for r in lines.where("start = 0").groupBy("file").agg(F.min("line")).select("min(line)").collect()]
+    return lines.where(~F.col("line").isin(headers)).select(F.split("value", re.escape(sep), -1).alias("f"))
 
 
 def _parse(text: Column, dtype: DataType, timestamp_format: str | None,
@@ -63,20 +64,27 @@ class LoadResult:
 def load_delimited_fill(spark: SparkSession, path: str, file_schema: StructType, sep: str = "|",
                         date_format: str | None = None, timestamp_format: str | None = None) -> DataFrame:
     """Typed rows of a delimited file with one header line. Missing trailing
-    fields and empty fields are NULL; a line with more fields than the schema
-    rejects the whole load (``LoadRejected``)."""
-    header = _header(spark, path)
-    fields = _fields(spark.read.text(path), sep, header)
+    fields and empty fields are NULL. A line with more fields than the schema, or
+    with a value that its type can't hold, rejects the whole load
+    (``LoadRejected``)."""
     width = len(file_schema.fields)
-    too_long = fields.where(F.size("f") > width).limit(1).count()
-    if too_long:
-        raise LoadRejected(f"{path}: a line has more than {width} fields")
-    cols = []
+    parsed = _parsed_lines(spark, path, sep, file_schema, F.size("f") <= width, timestamp_format, date_format)
+    bad = parsed.where(~F.col("__good")).count()
+    if bad:
+        raise LoadRejected(f"{path}: {bad} lines have more than {width} fields or an unreadable value")
+    return parsed.drop("__good")
+
+
+def _parsed_lines(spark: SparkSession, path: str, sep: str, file_schema: StructType, complete: Column,
+                  timestamp_format: str | None, date_format: str | None) -> DataFrame:
+    """Typed fields of every data line, and ``__good``: the line is ``complete``
+    and all its non-empty fields could be read."""
+    cols, good = [], complete
     for i, field in enumerate(file_schema.fields):
-        text = F.try_element_at(F.col("f"), F.lit(i + 1))
-        value, _ = _parse(text, field.dataType, timestamp_format, date_format)
+        value, ok = _parse(F.try_element_at(F.col("f"), F.lit(i + 1)), field.dataType, timestamp_format, date_format)
         cols.append(value.alias(field.name))
-    return fields.select(*cols)
+        good = good & F.coalesce(ok, F.lit(False))
+    return cut_lineage(_fields(spark, path, sep).select(*cols, good.alias("__good")))
 
 
 def load_delimited_budget(spark: SparkSession, path: str, file_schema: StructType, sep: str = "\t",
@@ -86,22 +94,8 @@ def load_delimited_budget(spark: SparkSession, path: str, file_schema: StructTyp
     when a non-empty field fails its type or format, or its field count is
     wrong. Up to ``max_errors`` bad lines are skipped and counted; more reject
     the load (``LoadRejected``)."""
-    header = _header(spark, path)
-    fields = _fields(spark.read.text(path), sep, header)
-    width = len(file_schema.fields)
-    cols, oks = [], [F.size("f") == F.lit(width)]
-    for i, field in enumerate(file_schema.fields):
-        text = F.try_element_at(F.col("f"), F.lit(i + 1))
-        value, ok = _parse(text, field.dataType, timestamp_format, date_format)
-        cols.append(value.alias(field.name))
-        oks.append(ok)
-    good = F.lit(True)
-    for ok in oks:
-        good = good & F.coalesce(ok, F.lit(False))
-    parsed = fields.select(*cols, good.alias("__good"))
-    from tidewater.session import cut_lineage
-
-    parsed = cut_lineage(parsed)
+    parsed = _parsed_lines(spark, path, sep, file_schema, F.size("f") == len(file_schema.fields),
+                           timestamp_format, date_format)
     rejected = parsed.where(~F.col("__good")).count()
     if rejected > max_errors:
         raise LoadRejected(f"{path}: {rejected} bad lines exceed the budget of {max_errors}")

@@ -11,6 +11,7 @@ of truncating a date.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Callable, Sequence
 
@@ -27,25 +28,23 @@ class _DatePartition(InputPartition):
 
 
 class _PagedReader(DataSourceReader):
-    def __init__(self, dates: Sequence[str], fetch: Callable[[str, int], list], max_pages: int):
+    def __init__(self, dates: Sequence[str], fetch: Callable[[str, int], list]):
         self.dates = list(dates)
         self.fetch = fetch
-        self.max_pages = max_pages
 
     def partitions(self):
         return [_DatePartition(d) for d in self.dates]
 
     def read(self, partition):
-        for page in range(1, self.max_pages + 1):
+        for page in itertools.count(1):
             records = self.fetch(partition.day, page)
             if not records:
                 return
             for i, rec in enumerate(records, 1):
                 yield (partition.day, page, i, json.dumps(rec, ensure_ascii=False))
-        raise RuntimeError(f"{partition.day}: more than {self.max_pages} pages")
 
 
-def paged_source(fetch: Callable[[str, int], list], max_pages: int = 10000) -> type[DataSource]:
+def paged_source(fetch: Callable[[str, int], list]) -> type[DataSource]:
     """A data source class bound to ``fetch``; register it with
     ``spark.dataSource.register`` and read with option ``dates`` (comma-separated)."""
 
@@ -59,7 +58,7 @@ def paged_source(fetch: Callable[[str, int], list], max_pages: int = 10000) -> t
 
         def reader(self, schema):
             dates = [d for d in self.options.get("dates", "").split(",") if d]
-            return _PagedReader(dates, fetch, max_pages)
+            return _PagedReader(dates, fetch)
 
     return PagedFeed
 

@@ -10,9 +10,14 @@ versus number) without leaving the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import cut_lineage, shared_folder, stored
+
 UNIT = ["feed", "sale_date"]
 RECORD_FIELDS = ["client", "purchase_date", "product", "price"]
 # Avro record written for each converted sales record; no field is nullable.
@@ -32,52 +37,49 @@ class FeedUnitsFailed(RuntimeError):
     """Raised after landing when some units held a malformed page."""
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """One row per (feed, sale_date, page): the fetch with the greatest
-    fetched_at, then page_id. An aggregate, so repeats collapse map-side."""
-    latest = F.max(F.struct("fetched_at", "page_id", "body")).alias("f")
-    return (pages.groupBy(*UNIT, "page").agg(latest)
-            .select(*UNIT, "page", "f.page_id", "f.fetched_at", "f.body"))
-
-
 def _elements(body: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
 
 
+def page_states(pages: DataFrame) -> DataFrame:
+    """Per (feed, sale_date, page) its latest fetch (greatest fetched_at, then
+    page_id) with ``valid``, a JSON array of objects, and ``empty``. Every body
+    is parsed once, where it is read; only this small table goes further."""
+    elems = _elements(F.col("body"))
+    is_object = F.forall(elems, lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
+    judged = pages.select(*UNIT, "page", "fetched_at", "page_id",
+                          F.coalesce(is_object, F.lit(False)).alias("valid"),
+                          F.coalesce(F.size(elems) == 0, F.lit(False)).alias("empty"))
+    latest = F.max(F.struct("fetched_at", "page_id", "valid", "empty")).alias("f")
+    return stored(judged.groupBy(*UNIT, "page").agg(latest).select(*UNIT, "page", "f.page_id", "f.valid", "f.empty"),
+                  "page-states")
+
+
 def read_pages(pages: DataFrame) -> DataFrame:
-    """The pages a reader fetches for each unit, with ``valid`` (a JSON array of
-    objects) and ``unit_ok`` (every page read in the unit is valid).
+    """The pages a reader fetches for each unit (``feed, sale_date, page, page_id``)
+    with ``valid`` and ``unit_ok`` (every page read in the unit is valid).
 
     Reading stops before the first missing page number or the first empty page.
     Both are found with grouped minimums and an anti-join rather than a window
     over the unit, since a unit (one shop and day) grows with the feed and a
     busy day could otherwise end up in one task.
     """
-    latest = latest_fetches(pages)
-    elems = _elements(F.col("body"))
-    is_object = F.forall(elems, lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
-    parsed = latest.select(*UNIT, "page", "page_id", "body",
-                           (elems.isNotNull() & is_object).alias("valid"),
-                           (F.size(elems) == 0).alias("empty"))
-    present = parsed.select(*UNIT, "page")
+    states = page_states(pages)
+    present = states.select(*UNIT, "page")
     candidates = (present.select(*UNIT).distinct().withColumn("page", F.lit(1))
                   .unionByName(present.select(*UNIT, (F.col("page") + 1).alias("page"))))
-    first_gap = (candidates.join(present, [*UNIT, "page"], "left_anti")
-                 .groupBy(*UNIT).agg(F.min("page").alias("__gap")))
-    first_empty = (parsed.where(F.col("valid") & F.col("empty"))
-                   .groupBy(*UNIT).agg(F.min("page").alias("__empty")))
-    stops = first_gap.join(first_empty, UNIT, "left").select(
-        *UNIT, F.least(F.col("__gap"), F.coalesce(F.col("__empty"), F.col("__gap"))).alias("__stop"))
-    read = (parsed.join(stops, UNIT)
-            .where((F.col("page") >= 1) & (F.col("page") < F.col("__stop"))).drop("__stop"))
-    bad = read.where(~F.col("valid")).select(*UNIT).distinct().withColumn("__bad", F.lit(True))
-    return (read.join(bad, UNIT, "left").withColumn("unit_ok", F.col("__bad").isNull())
-            .drop("__bad"))
+    gaps = candidates.join(present, [*UNIT, "page"], "left_anti")
+    empties = states.where(F.col("valid") & F.col("empty")).select(*UNIT, "page")
+    stops = gaps.unionByName(empties).groupBy(*UNIT).agg(F.min("page").alias("__stop"))
+    read = states.join(stops, UNIT).where((F.col("page") >= 1) & (F.col("page") < F.col("__stop")))
+    units = read.groupBy(*UNIT).agg(F.min("valid").alias("unit_ok"))
+    return read.join(units, UNIT).select(*UNIT, "page", "page_id", "valid", "unit_ok")
 
 
 def landed_pages(pages: DataFrame) -> DataFrame:
-    """Pages of units whose every read page is valid."""
-    return read_pages(pages).where(F.col("unit_ok")).drop("unit_ok", "valid", "empty")
+    """Pages with their ``body``, of units whose every read page is valid."""
+    landed = read_pages(pages).where("unit_ok").select("page_id")
+    return pages.join(landed, "page_id", "left_semi").select(*UNIT, "page", "page_id", "body")
 
 
 def failed_units(pages: DataFrame) -> DataFrame:
@@ -86,13 +88,21 @@ def failed_units(pages: DataFrame) -> DataFrame:
 
 
 def landed_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the landed pages, values as text (a JSON string
-    without its quotes, a number as written), NULL when absent or null."""
-    landed = landed_pages(pages)
-    exploded = landed.select(*UNIT, "page", F.posexplode(_elements(F.col("body"))).alias("pos", "e"))
-    return exploded.select(
-        *UNIT, "page", (F.col("pos") + 1).cast("int").alias("record_no"),
-        *[F.try_variant_get("e", f"$.{f}", "string").alias(f) for f in RECORD_FIELDS])
+    """One row per record of the landed pages, values as text exactly as the page
+    has them (a JSON string without its quotes), NULL when absent or null.
+
+    Only Spark's JSON file reader keeps the text of numbers and nested values, so
+    the pages are written as lines, each with what identifies it, and read back.
+    A line break in a body can only stand between values."""
+    spark = pages.sparkSession
+    key = F.to_json(F.struct(*UNIT, "page"))
+    line = F.concat(F.rtrim(key, F.lit("}")), F.lit(',"records":'), F.translate("body", "\r\n", "  "), F.lit("}"))
+    folder = shared_folder(spark, "landed-pages")
+    landed_pages(pages).select(line.alias("line")).write.text(folder)
+    fields = ", ".join(f"{f}: string" for f in RECORD_FIELDS)
+    lines = spark.read.schema(f"feed string, sale_date date, page int, records array<struct<{fields}>>").json(folder)
+    return lines.select(*UNIT, "page", F.posexplode("records").alias("pos", "e")).select(
+        *UNIT, "page", (F.col("pos") + 1).cast("int").alias("record_no"), *[F.col(f"e.{f}").alias(f) for f in RECORD_FIELDS])
 
 
 def land_sales_pages(pages: DataFrame, raw_dir: str) -> list:
@@ -164,26 +174,25 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     return page_outcomes(pages).where(~F.col("converts")).select(*UNIT, "page", "reason")
 
 
-def write_sales_avro(records: DataFrame, stg_dir: str) -> None:
-    """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``,
-    replacing the pages written."""
-    out = records.select(
-        F.coalesce("client", F.lit("")).alias("client"),
-        F.coalesce("purchase_date", F.lit("")).alias("purchase_date"),
-        F.coalesce("product", F.lit("")).alias("product"),
-        F.coalesce("price", F.lit(0)).alias("price"),
-        "sale_date", "feed", "page", "record_no")
-    out = out.repartition("sale_date", "feed", "page").sortWithinPartitions("record_no").drop("record_no")
-    (out.write.format(AVRO_FORMAT).option("avroSchema", SALES_RECORD_AVRO_SCHEMA)
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_date", "feed", "page").save(stg_dir))
+def write_sales_avro(records: DataFrame, stg_dir: str, sale_dates: Sequence[date]) -> None:
+    """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``. Each
+    of ``sale_dates`` is replaced as a whole, so nothing stays of a page that no
+    longer converts."""
+    for day in sale_dates:
+        (records.where(F.col("sale_date") == F.lit(day))
+         .repartition("feed", "page").sortWithinPartitions("feed", "page", "record_no")
+         .select("client", "purchase_date", "product", "price", "feed", "page")
+         .select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("client", "purchase_date", "product")],
+                 F.coalesce("price", F.lit(0)).alias("price"), "feed", "page")
+         .write.format(AVRO_FORMAT).option("avroSchema", SALES_RECORD_AVRO_SCHEMA)
+         .mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("feed", "page").save(f"{stg_dir.rstrip('/')}/sale_date={day}"))
 
 
 def convert_feed_to_avro(pages: DataFrame, stg_dir: str) -> DataFrame:
     """Write every convertible page as Avro under ``stg_dir`` and return the
     rejected pages with their reasons (feed, sale_date, page, reason)."""
-    from tidewater.session import cut_lineage
-
     outcomes = cut_lineage(page_outcomes(pages))
-    write_sales_avro(convertible_records_of(outcomes), stg_dir)
+    days = [r[0] for r in pages.select("sale_date").distinct().orderBy("sale_date").collect()]
+    write_sales_avro(convertible_records_of(outcomes), stg_dir, days)
     return outcomes.where(~F.col("converts")).select(*UNIT, "page", "reason")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.functions.parsing import trimmed
 from tidewater.functions.parsing import parse_date
 
 BRONZE_SALES_TEXT = "CustomerId string, PurchaseDate string, Product string, Price string"
@@ -60,7 +61,7 @@ def silver_sales_stream(stream: DataFrame, lake: str, checkpoint: str) -> None:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        t = F.trim("Product")
+        t = trimmed("Product")
         counts = (batch.where(t != F.lit("")).groupBy(F.lower(t).alias("__k"), t.alias("spelling"))
                   .agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id)))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
