@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import level, year_of
-from tidewater.session import cut_lineage, read_table, stored
+from tidewater.session import cut_lineage, read_table, shared_folder, stored
 from tidewater.sources.files import scan_json_nested
 from tidewater.sources.sinks import sink_csv_reports
 
@@ -116,17 +116,13 @@ def run_food_statistics(foods: DataFrame, report_dir: str) -> DataFrame:
     return facts
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return food_facts(read_table(spark, root, "food_records"))
-
-
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return nutrient_rows(read_table(spark, root, "food_records"))
 
 
 def food_statistics_job(spark, root):
-    """Enriched food-and-nutrient rows (the input of the five nutrient reports)."""
-    return _facts(spark, root)
+    """Enriched food-and-nutrient rows, after writing the five nutrient reports."""
+    return run_food_statistics(read_table(spark, root, "food_records"), shared_folder(spark, "food-reports"))
 
 
 def nutrient_average_job(spark, root):

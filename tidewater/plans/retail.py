@@ -26,7 +26,7 @@ from tidewater.operators import quality as q
 from tidewater.operators.features import impute_mode, impute_random
 from tidewater.operators.relational import union_by_pattern, union_relations
 from tidewater.operators.sampling import file_row, sample_fraction
-from tidewater.session import cut_lineage, read_table, stored
+from tidewater.session import cut_lineage, read_table, shared_folder, stored
 from tidewater.sources.bulk_load import append_rows, load_delimited_fill
 from tidewater.sources.catalog import register_lake_table
 from tidewater.sources.paged_feed import convertible_records, landed_records
@@ -166,7 +166,9 @@ def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str
     days can be loaded one by one, and reruns change nothing. Bronze is parsed
     once (stored reliably) and both outputs are written from it."""
     parsed = cut_lineage(parse_sales(bronze))
-    sink_parquet(accepted_rows(parsed, ["file_date"]), silver_path, partition_by=["purchase_date", "file_date"])
+    days = ["purchase_date", "file_date"]
+    # rebalanced, so a day gets one file of a good size, or more if it is large
+    sink_parquet(accepted_rows(parsed, ["file_date"]).hint("rebalance", *days), silver_path, partition_by=days)
     sink_parquet(rejected_rows(parsed), quarantine_path, partition_by=["file_date"])
 
 
@@ -499,27 +501,34 @@ def _gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_sales_load_job(spark, root):
-    return bronze_sales_load(_bronze(spark, root))
+    """Write the bronze layer and return it as stored."""
+    folder = shared_folder(spark, "bronze-sales")
+    write_bronze_sales(bronze_sales_load(_bronze(spark, root)), folder)
+    return spark.read.parquet(folder).select(*BRONZE_SALES_COLUMNS)
 
 
 def bronze_customers_load_job(spark, root):
-    return bronze_customers_load(_dumps(spark, root))
+    return write_bronze_customers(bronze_customers_load(_dumps(spark, root)), shared_folder(spark, "bronze-customers"))
 
 
 def silver_sales_job(spark, root):
-    return _silver(spark, root)
+    """Write silver sales and the quarantine; return the former as stored."""
+    folder = shared_folder(spark, "silver-sales")
+    write_silver_sales(_bronze(spark, root), f"{folder}/sales", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/sales").select(*SILVER_SALES_COLUMNS)
 
 
 def silver_customers_job(spark, root):
-    return silver_customers(_dumps(spark, root))
+    return stored(silver_customers(_dumps(spark, root)), "silver-customers")
 
 
 def silver_user_profiles_job(spark, root):
-    return silver_user_profiles(read_table(spark, root, "user_profiles"))
+    return stored(silver_user_profiles(read_table(spark, root, "user_profiles")), "silver-profiles")
 
 
 def gold_user_profiles_enriched_job(spark, root):
-    return _gold(spark, root)
+    """Bring the gold table up to date and return it as stored."""
+    return upsert_parquet(_gold(spark, root), shared_folder(spark, "gold-profiles"), ["client_id"])
 
 
 def top_state_by_product_job(spark, root):
