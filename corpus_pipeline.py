@@ -14,8 +14,7 @@ from tidewater.llm.exact_dedup import copy_groups
 from tidewater.llm.language_id import UNDETERMINED, held_out, language_of, learn_languages
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.simhash import near_copy_groups
-from tidewater.llm.storage import stored
-from tidewater.session import read_table, ship_package
+from tidewater.session import read_table, ship_package, stored
 
 
 def _without(documents: DataFrame, dropped: DataFrame, name: str) -> DataFrame:

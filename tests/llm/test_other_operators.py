@@ -11,9 +11,9 @@ import numpy as np
 import corpus_pipeline
 from tidewater.llm.chat_format import rotate_perspectives
 from tidewater.llm.components import component_roots
-from tidewater.llm.storage import shared_folder
 from tidewater.llm.vector_search import best_matches, whole_vectors
 from tidewater.llm.web_archive import merge_index, merge_runs, read_captures, url_key, write_archives
+from tidewater.session import shared_folder
 
 
 def test_best_matches_equal_brute_force(spark):

@@ -17,8 +17,9 @@ from tidewater.llm.license_rules import signature_rules
 from tidewater.llm.license_scan import resolve, scan_documents, scanner
 from tidewater.llm.packing import best_fit_decreasing, lower_bound, pack_documents, pack_pieces
 from tidewater.llm.simhash import anchors, fingerprint, fingerprint_links, near_copy_groups
-from tidewater.llm.storage import shared_folder, vocabulary_path
+from tidewater.llm.storage import vocabulary_path
 from tidewater.llm.token_files import decode_segments, encode_segment, read_token_files, write_token_files
+from tidewater.session import shared_folder
 
 WORDS = "the quick brown fox jumps over a lazy dog while été naïve ΟΔΟΣ 日本語 12,5 don't I'LL <|endoftext|> x²".split()
 

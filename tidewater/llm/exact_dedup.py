@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored
-from tidewater.session import read_table, ship_package
+from tidewater.session import read_table, ship_package, stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored, vocabulary_path
+from tidewater.llm.storage import vocabulary_path
 from tidewater.llm.word_tokens import encoded_documents
-from tidewater.session import read_table, ship_package
+from tidewater.session import read_table, ship_package, stored
 
 SEQUENCE_TOKENS = 4096
 PIECES_PER_PARTITION = 20_000

@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import component_roots
-from tidewater.llm.storage import stored
-from tidewater.session import read_table, ship_package
+from tidewater.session import read_table, ship_package, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

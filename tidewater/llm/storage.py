@@ -1,35 +1,15 @@
-"""Files and tables that jobs leave in the cluster's shared folder."""
+"""Binary files written and read by Spark, and where vocabularies lie."""
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_dir
-
 BLOB_END = b"\n"
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """Path of a new folder for this run below the shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it from there,
-    so that losing executors later costs no recomputation and Spark knows its
-    real size."""
-    path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def write_blobs(blobs: DataFrame, column: str, folder: str) -> None:
     """Write each row's bytes, one after the other, to one file per partition.
     ``BLOB_END`` follows each of them."""

@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import BLOB_END, read_blobs, shared_folder, stored, vocabulary_path, write_blobs
+from tidewater.llm.storage import BLOB_END, read_blobs, vocabulary_path, write_blobs
 from tidewater.llm.word_tokens import encoded_documents
-from tidewater.session import read_table, ship_package
+from tidewater.session import read_table, shared_folder, ship_package, stored
 
 BLOCK = 1024
 PERCENTILE = 0.99

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import shared_folder, stored
-from tidewater.session import read_table, ship_package
+from tidewater.session import read_table, shared_folder, ship_package, stored
 
 RECORD_END = b"\r\n\r\n"
 LEAST_REVISITED_BYTES = 0
