@@ -101,3 +101,21 @@ def test_lineage_is_not_kept_silently(spark, monkeypatch):
     monkeypatch.setattr("tidewater.session.checkpoint_dir", lambda session: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         cut_lineage(spark.range(1))
+
+
+def test_feed_load_report(spark):
+    good = '[{"client":"x","purchase_date":"2022-08-01","product":"TV","price":5}]'
+    bodies = {"whole": [good, good, "[]"], "mixed": [good, good.replace("5", "null"), "[]"], "torn": [good, "[{"], "late": []}
+    rows = [(n, feed, date(2022, 8, 1), page, datetime(2022, 8, 1), body)
+            for n, (feed, page, body) in enumerate((f, p, b) for f, bs in bodies.items() for p, b in enumerate(bs, 1))]
+    rows += [(90, "late", date(2022, 8, 1), 2, datetime(2022, 8, 1), good), (91, "whole", date(2022, 8, 1), 1, datetime(2022, 8, 2), good)]
+    report = {r[0]: tuple(r[2:]) for r in paged_feed.feed_load_report(spark.createDataFrame(rows, FEED)).collect()}
+    assert report == {"whole": (2, 2, 0, 2, "complete"), "mixed": (2, 2, 1, 1, "partial"),
+                      "torn": (0, 0, 0, 0, "failed"), "late": (0, 0, 0, 0, "complete")}
+
+
+def test_high_value_sales_keep_their_source(spark):
+    silver = spark.createDataFrame([(1, 999), (2, 1000)], "client_id bigint, price int")
+    feed = spark.createDataFrame([("s", 5000), ("s", None)], "feed string, price int")
+    rows = retail.high_value_sales_union(silver, feed).collect()
+    assert sorted((r.source_relation, r.price) for r in rows) == [("feed_sales", 5000), ("silver_sales", 1000)]

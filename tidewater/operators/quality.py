@@ -66,6 +66,16 @@ def check_equal_rowcount(left: DataFrame, right: DataFrame, keys: Sequence[str],
             .where(F.col("diff_count") != 0))
 
 
+def check_fewer_rows_by(df: DataFrame, than: DataFrame, by: Sequence[str],
+                        names: tuple[str, str] = ("rows", "other_rows")) -> DataFrame:
+    """Groups of ``than`` in which ``df`` does not have strictly fewer rows, with
+    both counts and ``row_count_delta``: the excess, or 1 when they are equal."""
+    counts = than.groupBy(*by).agg(F.count(F.lit(1)).alias(names[1])).join(
+        df.groupBy(*by).agg(F.count(F.lit(1)).alias(names[0])), list(by))
+    delta = F.col(names[0]) - F.col(names[1])
+    return counts.where(delta >= 0).select(*by, *names, F.greatest(delta, F.lit(1)).alias("row_count_delta"))
+
+
 def check_fewer_rows(df: DataFrame, than: DataFrame) -> DataFrame:
     """One row (row_count_delta) unless ``df`` has strictly fewer rows than ``than``:
     the excess, or 1 when the counts are equal."""
@@ -77,10 +87,15 @@ def check_fewer_rows(df: DataFrame, than: DataFrame) -> DataFrame:
                     .cast("bigint").alias("row_count_delta")))
 
 
-def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str],
-                   labels: tuple[str, str] = ("a_minus_b", "b_minus_a")) -> DataFrame:
-    """Distinct rows of ``a`` not in ``b`` and of ``b`` not in ``a`` (NULL equals NULL)."""
-    aa, bb = a.select(*columns), b.select(*columns)
+def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None,
+                   labels: tuple[str, str] = ("a_minus_b", "b_minus_a"), exclude: Sequence[str] = (),
+                   precision: Mapping[str, int] | None = None) -> DataFrame:
+    """Distinct rows of ``a`` not in ``b`` and of ``b`` not in ``a`` (NULL equals
+    NULL). Compares ``columns`` (default: those of ``a``) but those in ``exclude``,
+    numbers in ``precision`` after rounding half away from zero."""
+    columns = [c for c in columns or a.columns if c not in exclude]
+    compared = [F.round(c, precision[c]).alias(c) if c in (precision or {}) else F.col(c) for c in columns]
+    aa, bb = a.select(*compared), b.select(*compared)
     return (aa.subtract(bb).select(F.lit(labels[0]).alias("which_diff"), *columns)
             .unionByName(bb.subtract(aa).select(F.lit(labels[1]).alias("which_diff"), *columns)))
 
@@ -151,6 +166,13 @@ def check_not_null_proportion(df: DataFrame, col: str, at_least: float, at_most:
     return out.where((F.col("share") < at_least) | (F.col("share") > at_most)).select(*by, "share")
 
 
+def check_recency_within(df: DataFrame, col: str, as_of: str, interval: str, by: Sequence[str], name: str) -> DataFrame:
+    """Groups whose newest ``col`` (``name`` in the result) is before the moment
+    ``as_of`` minus an interval such as ``1 month`` or ``36 hours``."""
+    limit = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"interval {interval}")
+    return df.groupBy(*by).agg(F.max(col).alias(name)).where(F.col(name) < limit)
+
+
 def check_recency(df: DataFrame, col: str, as_of: str, days: int, by: Sequence[str]) -> DataFrame:
     """Groups whose newest ``col`` is before ``as_of`` minus ``days`` days."""
     limit = F.date_sub(F.to_date(F.lit(as_of)), days)
@@ -159,19 +181,24 @@ def check_recency(df: DataFrame, col: str, as_of: str, days: int, by: Sequence[s
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str,
-                        keep: Sequence[str]) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no ``parent.field``."""
+                        keep: Sequence[str], where: Column | None = None,
+                        parent_where: Column | None = None) -> DataFrame:
+    """Child rows whose non-NULL ``col`` matches no ``parent.field``. Conditions
+    choose the child rows that need a match and the parent rows that give one."""
+    child = child if where is None else child.where(where)
+    parent = parent if parent_where is None else parent.where(parent_where)
     keys = parent.select(F.col(field).alias("__k")).where(F.col("__k").isNotNull())
     return (child.where(F.col(col).isNotNull())
             .join(keys, F.col(col) == F.col("__k"), "left_anti").select(*keep))
 
 
 def check_sequential(df: DataFrame, col: str, by: Sequence[str], order: Sequence[Column],
-                     keep: Sequence[str], interval: int = 1) -> DataFrame:
-    """Rows whose ``col`` is not the previous row's value plus ``interval``."""
+                     keep: Sequence[str], interval: int | Column = 1) -> DataFrame:
+    """Rows whose ``col`` is not the previous row's value plus ``interval``: a
+    number, or a time interval for moments."""
     prev = with_neighbour(df, by, order, [col], prefix="previous_", direction="previous")
     p = F.col("previous_" + col)
-    return (prev.where(p.isNotNull() & ~(F.col(col)).eqNullSafe(p + F.lit(interval)))
+    return (prev.where(p.isNotNull() & ~(F.col(col)).eqNullSafe(p + (interval if isinstance(interval, Column) else F.lit(interval))))
             .select(*keep, p.alias("previous_" + col)))
 
 

@@ -14,11 +14,13 @@ from tidewater.operators.features import slug
 
 def union_relations(relations: Mapping[str, DataFrame], source_column: str | None = "source_relation",
                     include: Sequence[str] | None = None, exclude: Sequence[str] | None = None,
-                    column_override: Mapping[str, str] | None = None) -> DataFrame:
+                    column_override: Mapping[str, str] | None = None, where: str | None = None) -> DataFrame:
     """Union by column name. Columns are the union of all inputs in order of
     first appearance, typed as in the first input that has them (the others
     are cast, unreadable values becoming NULL); missing columns are NULL.
-    ``source_column`` names each row's input."""
+    ``source_column`` names each row's input; ``where`` filters every input."""
+    if where:
+        relations = {name: df.where(where) for name, df in relations.items()}
     if include and exclude:
         raise ValueError("give include or exclude, not both")
     order: list[str] = []

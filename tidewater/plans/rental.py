@@ -440,6 +440,52 @@ def load_rental_tab_file(spark: SparkSession, path: str, max_errors: int = 100,
     return result
 
 
+def check_customer_rental_recency(rental: DataFrame, as_of: str = "2022-09-30 12:00:00", interval: str = "1 month") -> DataFrame:
+    """Customers who rented nothing for longer than ``interval``."""
+    return q.check_recency_within(rental, "rental_date", as_of, interval, ["customer_id"], "latest_rental")
+
+
+def check_rental_hours_continuous(rental: DataFrame) -> DataFrame:
+    """Hours with rentals that don't follow the staff member's previous such hour."""
+    hours = rental.select("staff_id", F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("rental_hour")).distinct()
+    gaps = q.check_sequential(hours, "rental_hour", ["staff_id"], [F.col("rental_hour").asc()], ["staff_id", "rental_hour"],
+                              F.expr("interval 1 hour"))
+    return gaps.withColumnRenamed("previous_rental_hour", "previous_hour")
+
+
+def check_daily_revenue_reconciled(payment: DataFrame, rental: DataFrame) -> DataFrame:
+    """Days whose revenue, to the dollar, differs once payments without a rental are left out."""
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("payment_date").cast("date").alias("pay_day")).agg(
+            F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(28,2)").alias("revenue"))
+
+    known = payment.join(rental.select("rental_id"), "rental_id", "left_semi")
+    diff = q.check_equality(daily(payment), daily(known), exclude=["payments"], precision={"revenue": 0})
+    return diff.withColumn("revenue", F.col("revenue").cast("decimal(28,0)"))
+
+
+def check_open_rentals_below_copies(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Films whose open rentals are not fewer than the copies the stores hold."""
+    open_rentals = rental.where(F.col("return_date").isNull()).join(inventory.select("inventory_id", "film_id"), "inventory_id")
+    return q.check_fewer_rows_by(open_rentals, inventory, ["film_id"], ("open_rentals", "copies"))
+
+
+def check_customer_rental_recency_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_customer_rental_recency(*_t(spark, root, "rental"))
+
+
+def check_rental_hours_continuous_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_rental_hours_continuous(*_t(spark, root, "rental"))
+
+
+def check_daily_revenue_reconciled_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_daily_revenue_reconciled(*_t(spark, root, "payment", "rental"))
+
+
+def check_open_rentals_below_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    return check_open_rentals_below_copies(*_t(spark, root, "rental", "inventory"))
+
+
 def read_rental_database(spark: SparkSession, url: str, table: str = "rental", lower: int = 1,
                          upper: int = 1000, partitions: int = 8) -> DataFrame:
     """The rental table read over JDBC in ranges of rental_id."""

@@ -24,12 +24,12 @@ from tidewater.functions.parsing import (AMOUNT, parse_date, parse_whole_number,
                                          trimmed_or_null)
 from tidewater.operators import quality as q
 from tidewater.operators.features import impute_mode, impute_random
-from tidewater.operators.relational import union_by_pattern, union_relations
+from tidewater.operators.relational import pivot_values, union_by_pattern, union_relations
 from tidewater.operators.sampling import file_row, sample_fraction
 from tidewater.session import cut_lineage, read_table, shared_folder, stored
 from tidewater.sources.bulk_load import append_rows, load_delimited_fill
 from tidewater.sources.catalog import register_lake_table
-from tidewater.sources.paged_feed import convertible_records, landed_records
+from tidewater.sources.paged_feed import convertible_records, feed_load_report, landed_records
 from tidewater.sources.sinks import replace_rows, sink_parquet, upsert_parquet
 
 BRONZE_SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price", "file_date"]
@@ -165,7 +165,7 @@ def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str
     write replaces only what the same delivery brought for a purchase date:
     days can be loaded one by one, and reruns change nothing. Bronze is parsed
     once (stored reliably) and both outputs are written from it."""
-    parsed = cut_lineage(parse_sales(bronze))
+    parsed = stored(parse_sales(bronze), "parsed-sales")
     days = ["purchase_date", "file_date"]
     # rebalanced, so a day gets one file of a good size, or more if it is large
     sink_parquet(accepted_rows(parsed, ["file_date"]).hint("rebalance", *days), silver_path, partition_by=days)
@@ -268,6 +268,34 @@ def daily_revenue_by_state(silver: DataFrame, gold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("buyers"))
 
 
+def sales_by_state_and_age(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Items, revenue and distinct buyers by the buyer's state and age at purchase;
+    what isn't known of a buyer is NULL."""
+    per_client_day = silver.groupBy("client_id", "purchase_date").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    joined = per_client_day.join(gold.select("client_id", "state", "birth_date"), "client_id", "left")
+    born, bought = F.col("birth_date"), F.col("purchase_date")
+    per_buyer = joined.groupBy("state", F.when(born <= bought, _age(born, bought)).cast("int").alias("age"), "client_id").agg(
+        F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+    return per_buyer.groupBy("state", "age").agg(
+        F.sum("items").cast("bigint").alias("items"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("buyers"))
+
+
+def state_product_buyers_pivot(silver: DataFrame, gold: DataFrame, products: Sequence[str] = PRODUCT_CATALOGUE) -> DataFrame:
+    """Distinct buyers per customer state with one column per product."""
+    bought = silver.select("client_id", "product_name").distinct()
+    return pivot_values(bought.join(gold.select("client_id", "state"), "client_id", "left"), ["state"], "product_name", products)
+
+
+def check_sales_buyer_profiled(silver: DataFrame, gold: DataFrame, start: str = "2022-09-01", end: str = "2022-09-10") -> DataFrame:
+    """Sales of the period whose buyer has no state or no birth date on file."""
+    return q.check_relationships(
+        silver, "client_id", gold, "client_id", SILVER_SALES_COLUMNS,
+        where=F.col("purchase_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")),
+        parent_where=F.col("state").isNotNull() & F.col("birth_date").isNotNull())
+
+
 def state_product_leaders(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Best-selling product(s) in each customer state, ties kept."""
     per_client = silver.groupBy("client_id", "product_name").agg(F.count(F.lit(1)).alias("n"))
@@ -651,6 +679,11 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return convertible_records(pages)
 
 
+def high_value_sales_union(silver: DataFrame, feed: DataFrame, least: int = 1000) -> DataFrame:
+    """Sales from ``least`` dollars on of both sources, with each row's source."""
+    return union_relations({"silver_sales": silver, "feed_sales": feed}, where=f"price >= {least}")
+
+
 def unified_sales_union(silver: DataFrame, feed: DataFrame) -> DataFrame:
     """Silver sales and typed feed records in one table, by column name."""
     return union_relations({"silver_sales": silver, "feed_sales": feed})
@@ -700,6 +733,27 @@ def daily_shard_union(spark: SparkSession, pattern: str = "bronze_sales_2022%")
                                                    "Product", "Price")
 
 
+def outlet_feed_load_report_job(spark, root):
+    """What landed, converted and failed of each outlet's days."""
+    return stored(feed_load_report(read_table(spark, root, "outlet_pages", spread_out=True)), "outlet-load-report")
+
+
+def high_value_sales_union_job(spark, root):
+    return high_value_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages", spread_out=True)))
+
+
+def sales_by_state_and_age_job(spark, root):
+    return sales_by_state_and_age(_silver(spark, root), _gold(spark, root))
+
+
+def state_product_buyers_pivot_job(spark, root):
+    return state_product_buyers_pivot(_silver(spark, root), _gold(spark, root))
+
+
+def check_sales_buyer_profiled_job(spark, root):
+    return check_sales_buyer_profiled(_silver(spark, root), _gold(spark, root))
+
+
 def sales_quarantine_job(spark, root):
     """Bronze sales lines that silver rejects, with the first reason found."""
     return quarantined_sales(_bronze(spark, root))

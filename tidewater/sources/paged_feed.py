@@ -76,9 +76,10 @@ def read_pages(pages: DataFrame) -> DataFrame:
     return read.join(units, UNIT).select(*UNIT, "page", "page_id", "valid", "unit_ok")
 
 
-def landed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their ``body``, of units whose every read page is valid."""
-    landed = read_pages(pages).where("unit_ok").select("page_id")
+def landed_pages(pages: DataFrame, read: DataFrame | None = None) -> DataFrame:
+    """Pages with their ``body``, of units whose every read page is valid.
+    ``read`` is what ``read_pages`` gave for them, if it is at hand."""
+    landed = (read or read_pages(pages)).where("unit_ok").select("page_id")
     return pages.join(landed, "page_id", "left_semi").select(*UNIT, "page", "page_id", "body")
 
 
@@ -143,13 +144,13 @@ def _problem(e: Column) -> Column:
                   F.lit("price missing or not a 32-bit integer")).otherwise(problem)
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Per landed page: ``converts`` and the first record problem (``reason``).
+def page_outcomes(pages: DataFrame, read: DataFrame | None = None) -> DataFrame:
+    """Per landed page: ``records``, ``converts`` and the first record problem (``reason``).
     A page's records sit in one array, so this needs no aggregation."""
-    landed = landed_pages(pages)
+    landed = landed_pages(pages, read)
     elems = _elements(F.col("body"))
     problems = F.filter(F.transform(elems, _problem), lambda x: x.isNotNull())
-    return landed.select(*UNIT, "page", "body", (F.size(problems) == 0).alias("converts"),
+    return landed.select(*UNIT, "page", "body", F.size(elems).alias("records"), (F.size(problems) == 0).alias("converts"),
                          F.try_element_at(problems, F.lit(1)).alias("reason"))
 
 
@@ -174,6 +175,22 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     return page_outcomes(pages).where(~F.col("converts")).select(*UNIT, "page", "reason")
 
 
+def feed_load_report(pages: DataFrame) -> DataFrame:
+    """Per shop and day the pages and records that landed and converted, and a
+    status: ``failed`` (a malformed page, so nothing landed), ``partial`` (some
+    pages don't convert) or ``complete``."""
+    read = read_pages(pages)
+    converted = F.coalesce(F.sum(F.when(F.col("converts"), F.col("records"))), F.lit(0))
+    landed = page_outcomes(pages, read).groupBy(*UNIT).agg(
+        F.count(F.lit(1)).alias("pages_landed"), F.sum("records").alias("records_landed"),
+        F.count_if(~F.col("converts")).alias("pages_rejected"), converted.alias("records_converted"))
+    failed = read.where(~F.col("unit_ok")).select(*UNIT, F.lit(True).alias("failed")).distinct()
+    counts = [c for c in landed.columns if c not in UNIT]
+    status = (F.when(F.col("failed"), "failed").when(F.col("pages_rejected") > 0, "partial").otherwise("complete"))
+    return (pages.select(*UNIT).distinct().join(landed, UNIT, "left").join(failed, UNIT, "left")
+            .select(*UNIT, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], status.alias("status")))
+
+
 def write_sales_avro(records: DataFrame, stg_dir: str, sale_dates: Sequence[date]) -> None:
     """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``. Each
     of ``sale_dates`` is replaced as a whole, so nothing stays of a page that no
