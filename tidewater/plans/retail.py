@@ -169,7 +169,7 @@ def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str
     days = ["purchase_date", "file_date"]
     # rebalanced, so a day gets one file of a good size, or more if it is large
     sink_parquet(accepted_rows(parsed, ["file_date"]).hint("rebalance", *days), silver_path, partition_by=days)
-    sink_parquet(rejected_rows(parsed), quarantine_path, partition_by=["file_date"])
+    sink_parquet(rejected_rows(parsed).hint("rebalance", "file_date"), quarantine_path, partition_by=["file_date"])
 
 
 # ---------------------------------------------------------------- silver customers and profiles
