@@ -213,6 +213,14 @@ def check_not_null(df: DataFrame, col: str, keep: Sequence[str] | None = None) -
     return out.select(*keep) if keep else out
 
 
+def check_columns_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name`` of every one of ``columns`` that ``df`` lacks or that holds
+    no value at all; all of them if there are no rows."""
+    present = set(df.columns)
+    filled = df.agg(*[(F.count(c) if c in present else F.lit(0).cast("bigint")).alias(c) for c in columns])
+    return filled.unpivot([], list(columns), "column_name", "filled").where(F.col("filled") == 0).select("column_name")
+
+
 def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     """Non-NULL values outside ``values`` with their row counts."""
     return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))

@@ -8,6 +8,8 @@ pre-aggregated rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tidewater.operators.joins import salted_join
 from tidewater.operators.ranking import with_group_rank
 from tidewater.operators.sampling import random_split, sample_stratified
 from tidewater.session import read_table
-from tidewater.sources.bulk_load import append_rows, load_delimited_budget
+from tidewater.sources.bulk_load import FileLoad, append_rows, load_delimited_budget, load_tables
 from tidewater.sources.files import scan_csv_schema
 from tidewater.sources.jdbc import scan_jdbc_partitioned
 
@@ -440,6 +442,27 @@ def load_rental_tab_file(spark: SparkSession, path: str, max_errors: int = 100,
     return result
 
 
+WAREHOUSE_SCHEMAS = {
+    "film": ("film_id bigint, title string, description string, release_year int, rental_rate decimal(4,2), length int, "
+             "rating string, category string, last_update timestamp_ntz"),
+    "actor": "actor_id bigint, first_name string, last_name string, last_update timestamp_ntz",
+    "inventory": "inventory_id bigint, film_id bigint, store_id int, last_update timestamp_ntz",
+    "rental": RENTAL_SCHEMA,
+    "payment": ("payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, amount decimal(5,2), "
+                "payment_date timestamp_ntz"),
+}
+# Bad rows that a file may hold and still load.
+ERROR_BUDGETS = {"film": 5, "actor": 0, "inventory": 0, "rental": 100, "payment": 5}
+
+
+def load_rental_warehouse(spark: SparkSession, folder: str, warehouse: str, timeout: float = 0.0) -> DataFrame:
+    """Load the store's files ``folder/<table>`` (separated by ``|``; rentals by tabs,
+    with US timestamps) into typed tables and report every load."""
+    loads = [FileLoad(table, f"{folder}/{table}", schema, ERROR_BUDGETS[table]) for table, schema in WAREHOUSE_SCHEMAS.items()]
+    loads = [replace(load, sep="\t", timestamp_format="MM/dd/yyyy HH:mm:ss") if load.table == "rental" else load for load in loads]
+    return load_tables(spark, loads, warehouse, timeout)
+
+
 def check_customer_rental_recency(rental: DataFrame, as_of: str = "2022-09-30 12:00:00", interval: str = "1 month") -> DataFrame:
     """Customers who rented nothing for longer than ``interval``."""
     return q.check_recency_within(rental, "rental_date", as_of, interval, ["customer_id"], "latest_rental")
@@ -493,6 +516,13 @@ def read_rental_database(spark: SparkSession, url: str, table: str = "rental", l
     return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
 
 
+def read_rental_range(spark: SparkSession, url: str, table: str, lower: int, upper: int, partitions: int) -> DataFrame:
+    """All rentals of a database table, read in ranges between two ids, with
+    ``outside_bounds``: rows beyond the bounds arrive too."""
+    rows = read_rental_database(spark, url, table, lower, upper, partitions)
+    return rows.withColumn("outside_bounds", ~F.col("rental_id").between(lower, upper))
+
+
 def rental_payment_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_payment_balance(*_t(spark, root, "rental", "inventory", "film", "payment"))
 

@@ -14,6 +14,7 @@ becomes one row per day before any shuffle join sees it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,8 +30,10 @@ from tidewater.operators.sampling import file_row, sample_fraction
 from tidewater.session import cut_lineage, read_table, shared_folder, stored
 from tidewater.sources.bulk_load import append_rows, load_delimited_fill
 from tidewater.sources.catalog import register_lake_table
+from tidewater.sources.files import scan_csv_dialect
+from tidewater.sources.jdbc import sink_jdbc_append
 from tidewater.sources.paged_feed import convertible_records, feed_load_report, landed_records
-from tidewater.sources.sinks import replace_rows, sink_parquet, upsert_parquet
+from tidewater.sources.sinks import replace_deliveries, replace_rows, sink_parquet, upsert_parquet
 
 BRONZE_SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price", "file_date"]
 BRONZE_CUSTOMER_COLUMNS = ["Id", "FirstName", "LastName", "Email", "RegistrationDate", "State",
@@ -60,7 +63,7 @@ def bronze_sales_load(raw: DataFrame) -> DataFrame:
 def write_bronze_sales(bronze: DataFrame, path: str) -> None:
     """Store bronze sales partitioned by file_date; a rerun replaces only the
     dates it carries."""
-    sink_parquet(bronze, path, partition_by=["file_date"])
+    sink_parquet(bronze.hint("rebalance", "file_date"), path, partition_by=["file_date"])
 
 
 def bronze_customers_load(raw: DataFrame) -> DataFrame:
@@ -101,12 +104,16 @@ def parse_sales(bronze: DataFrame, spellings: DataFrame | None = None) -> DataFr
         # name they would all land in a few tasks
         spellings = stored(product_spellings(bronze), "product-spellings")
     keyed = bronze.withColumn("__k", F.lower(trimmed("Product")))
-    joined = keyed.join(spellings, "__k", "left")
-    typed = joined.select(
+    return typed_sales(keyed.join(spellings, "__k", "left"), F.col("product_name"))
+
+
+def typed_sales(bronze: DataFrame, product_name: Column) -> DataFrame:
+    """What ``parse_sales`` returns, with products named by ``product_name``."""
+    typed = bronze.select(
         F.struct(*BRONZE_SALES_COLUMNS).alias("raw"),
         parse_whole_number(trimmed("CustomerId")).alias("client_id"),
         parse_date(trimmed("PurchaseDate"), SALES_DATE_SHAPES).alias("purchase_date"),
-        F.when(~_missing(F.col("Product")), F.col("product_name")).alias("product_name"),
+        F.when(~_missing(F.col("Product")), product_name).alias("product_name"),
         strip_amount(F.col("Price")).alias("__price_text"))
     price_text = F.col("__price_text")
     typed = typed.withColumn("price", F.when(price_text.rlike(AMOUNT), F.replace(price_text, F.lit(","), F.lit(""))
@@ -159,17 +166,35 @@ def quarantined_sales(bronze: DataFrame) -> DataFrame:
     return rejected_rows(parse_sales(bronze))
 
 
-def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str) -> None:
+def write_silver_sales(bronze: DataFrame, silver_path: str, quarantine_path: str, spellings: DataFrame | None = None,
+                       deliveries: Sequence[date] | None = None) -> None:
     """Write silver sales partitioned by purchase_date and file_date, and the
     quarantine partitioned by file_date. Sales arrive up to days late, so a
-    write replaces only what the same delivery brought for a purchase date:
-    days can be loaded one by one, and reruns change nothing. Bronze is parsed
-    once (stored reliably) and both outputs are written from it."""
-    parsed = stored(parse_sales(bronze), "parsed-sales")
-    days = ["purchase_date", "file_date"]
-    # rebalanced, so a day gets one file of a good size, or more if it is large
-    sink_parquet(accepted_rows(parsed, ["file_date"]).hint("rebalance", *days), silver_path, partition_by=days)
-    sink_parquet(rejected_rows(parsed).hint("rebalance", "file_date"), quarantine_path, partition_by=["file_date"])
+    write replaces what the same deliveries (default: those in ``bronze``)
+    brought, and nothing else: days can be loaded one by one, and reruns change
+    nothing. Bronze is parsed once (stored reliably) and both outputs are
+    written from it."""
+    parsed = stored(parse_sales(bronze, spellings), "parsed-sales")
+    if deliveries is None:
+        deliveries = [r[0] for r in parsed.select("raw.file_date").distinct().collect()]
+    replace_deliveries(accepted_rows(parsed, ["file_date"]), silver_path, ["purchase_date", "file_date"], "file_date", deliveries)
+    replace_deliveries(rejected_rows(parsed), quarantine_path, ["file_date"], "file_date", deliveries)
+
+
+def reload_sales_day(lines: DataFrame, day: date, bronze_path: str, silver_path: str, quarantine_path: str) -> None:
+    """Replace what the sales file of ``day`` had brought to bronze, silver and
+    quarantine by ``lines``, its corrected delivery. Other files' sales are
+    written again only if the correction changes which spelling of a product is
+    the most frequent."""
+    spark = lines.sparkSession
+    before = stored(product_spellings(spark.read.parquet(bronze_path)), "product-spellings")
+    replace_deliveries(lines.select(*BRONZE_SALES_COLUMNS), bronze_path, ["file_date"], "file_date", [day])
+    bronze = spark.read.parquet(bronze_path)
+    spellings = stored(product_spellings(bronze), "product-spellings")
+    if spellings.exceptAll(before).isEmpty():
+        write_silver_sales(bronze.where(F.col("file_date") == F.lit(day)), silver_path, quarantine_path, spellings, [day])
+    else:
+        write_silver_sales(bronze, silver_path, quarantine_path, spellings)
 
 
 # ---------------------------------------------------------------- silver customers and profiles
@@ -199,6 +224,37 @@ def silver_customers(dumps: DataFrame) -> DataFrame:
             .select("client_id", *[F.col("r." + f).alias(f) for f in fields]))
 
 
+def customer_history(dumps: DataFrame) -> DataFrame:
+    """Every version of each client's record with the dates it was valid.
+
+    A version is a run of successive dumps that hold the same record; a client
+    missing from a dump ends it. ``valid_to`` is the first dump after the run,
+    NULL while the record is current. Of several records in one dump the
+    smallest counts, NULL lowest. A client has one row per dump before the
+    window sees it."""
+    fields = SILVER_CUSTOMER_COLUMNS[1:]
+    in_order = Window.orderBy("dump_date")  # over one row per dump
+    days = stored(dumps.select("dump_date").distinct().select(
+        "dump_date", F.lag("dump_date").over(in_order).alias("previous_dump"),
+        F.lead("dump_date").over(in_order).alias("next_dump")), "dump-days")
+    records = clean_customer_rows(dumps).groupBy("client_id", "dump_date").agg(F.min(F.struct(*fields)).alias("record"))
+    own = Window.partitionBy("client_id").orderBy("dump_date")
+    goes_on = (F.lag("dump_date").over(own).eqNullSafe(F.col("previous_dump")) &
+               F.lag("record").over(own).eqNullSafe(F.col("record")))
+    versions = (records.join(days, "dump_date").withColumn("starts", F.when(goes_on, 0).otherwise(1))
+                .withColumn("version", F.sum("starts").over(own)))
+    return versions.groupBy("client_id", "version").agg(
+        F.min("record").alias("record"), F.min("dump_date").alias("valid_from"),
+        F.max_by("next_dump", "dump_date").alias("valid_to")).select(
+        "client_id", *[F.col(f"record.{f}").alias(f) for f in fields], "valid_from", "valid_to")
+
+
+def write_customer_history(dumps: DataFrame, path: str) -> DataFrame:
+    """Rebuild the history table at ``path`` from all dumps and return it as stored."""
+    customer_history(dumps).write.mode("overwrite").parquet(path)
+    return dumps.sparkSession.read.parquet(path)
+
+
 def silver_user_profiles(profiles: DataFrame) -> DataFrame:
     """User profiles copied unchanged with their declared types."""
     return profiles.select(F.col("email").cast("string"), F.col("full_name").cast("string"),
@@ -268,6 +324,17 @@ def daily_revenue_by_state(silver: DataFrame, gold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("buyers"))
 
 
+def publish_daily_revenue(revenue: DataFrame, url: str, table: str, after: str | None = None, upto: str | None = None) -> None:
+    """Append the days of ``revenue`` later than ``after`` and not later than
+    ``upto`` to a database table, which the first run creates."""
+    day = F.col("purchase_date")
+    if after:
+        revenue = revenue.where(day > F.lit(after).cast("date"))
+    if upto:
+        revenue = revenue.where(day <= F.lit(upto).cast("date"))
+    sink_jdbc_append(revenue, url, table)
+
+
 def sales_by_state_and_age(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Items, revenue and distinct buyers by the buyer's state and age at purchase;
     what isn't known of a buyer is NULL."""
@@ -455,6 +522,15 @@ def check_first_name_not_empty(dumps: DataFrame) -> DataFrame:
     return q.check_not_empty_string(dumps, "FirstName", keep=["Id", "dump_date", "FirstName"])
 
 
+def check_delivered_columns_filled(spark: SparkSession, path: str) -> DataFrame:
+    """Columns of the delivered customer dump files (CSV with one header) without
+    a single value, as when the supplier renames one."""
+    expected = BRONZE_CUSTOMER_COLUMNS[:-1]
+    if not spark.read.text(path).inputFiles():
+        return q.check_columns_filled(spark.createDataFrame([], "dump_date date"), expected)
+    return q.check_columns_filled(spark.read.options(header=True, escape='"').csv(path), expected)
+
+
 def check_gold_matches_silver(gold: DataFrame, customers: DataFrame) -> DataFrame:
     return q.check_equality(gold, customers, ["client_id", "email", "registration_date"])
 
@@ -550,6 +626,10 @@ def silver_customers_job(spark, root):
     return stored(silver_customers(_dumps(spark, root)), "silver-customers")
 
 
+def customer_history_job(spark, root):
+    return write_customer_history(_dumps(spark, root), shared_folder(spark, "customer-history"))
+
+
 def silver_user_profiles_job(spark, root):
     return stored(silver_user_profiles(read_table(spark, root, "user_profiles")), "silver-profiles")
 
@@ -720,6 +800,15 @@ def load_customer_dump_file(spark: SparkSession, path: str, target: str | None =
     return rows
 
 
+def scan_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw sales from CSV files with semicolons, apostrophes as quotes, backslash
+    escapes and DD.MM.YYYY dates. An empty field is NULL, a quoted empty one is
+    empty text; quoted fields may hold line breaks."""
+    return scan_csv_dialect(spark, path, sep=";", quote="'", escape="\\", date_format="dd.MM.yyyy",
+                            schema=", ".join(f"{c} string" for c in BRONZE_SALES_COLUMNS[:-1]) + ", file_date date",
+                            line_breaks=True, keep_empty_text=True)
+
+
 def register_silver_sales_lake(spark: SparkSession, path: str, name: str = "silver_sales_lake") -> DataFrame:
     """The silver sales folder as a table, partitions discovered and newer
     columns merged."""

@@ -10,14 +10,17 @@ load leaves the target untouched.
 from __future__ import annotations
 
 import re
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DoubleType, IntegerType, LongType, StringType,
-                               StructType, TimestampNTZType)
+                               StructField, StructType, TimestampNTZType)
 
 from tidewater.session import cut_lineage
+from tidewater.sources.sinks import path_exists
 
 
 class LoadRejected(RuntimeError):
@@ -79,12 +82,66 @@ def _parsed_lines(spark: SparkSession, path: str, sep: str, file_schema: StructT
                   timestamp_format: str | None, date_format: str | None) -> DataFrame:
     """Typed fields of every data line, and ``__good``: the line is ``complete``
     and all its non-empty fields could be read."""
+    texts = [F.try_element_at(F.col("f"), F.lit(i + 1)) for i in range(len(file_schema.fields))]
+    return _typed(_fields(spark, path, sep), texts, file_schema, complete, timestamp_format, date_format)
+
+
+def _typed(rows: DataFrame, texts: Sequence[Column], file_schema: StructType, complete: Column,
+           timestamp_format: str | None, date_format: str | None) -> DataFrame:
     cols, good = [], complete
-    for i, field in enumerate(file_schema.fields):
-        value, ok = _parse(F.try_element_at(F.col("f"), F.lit(i + 1)), field.dataType, timestamp_format, date_format)
+    for text, field in zip(texts, file_schema.fields):
+        value, ok = _parse(text, field.dataType, timestamp_format, date_format)
         cols.append(value.alias(field.name))
         good = good & F.coalesce(ok, F.lit(False))
-    return cut_lineage(_fields(spark, path, sep).select(*cols, good.alias("__good")))
+    return cut_lineage(rows.select(*cols, good.alias("__good")))
+
+
+@dataclass(frozen=True)
+class FileLoad:
+    """One delimited file with a header, and the table that it is loaded into."""
+
+    table: str
+    path: str
+    schema: str
+    max_errors: int = 0
+    sep: str = "|"
+    timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
+
+
+LOAD_REPORT = "table_name string, data_rows bigint, bad_rows bigint, loaded_rows bigint, status string"
+
+
+def await_files(spark: SparkSession, paths: Sequence[str], timeout: float, every: float = 10.0) -> None:
+    """Return once all ``paths`` exist; ``TimeoutError`` after ``timeout`` seconds."""
+    until = time.monotonic() + timeout
+    while missing := [path for path in paths if not path_exists(spark, path)]:
+        if time.monotonic() >= until:
+            raise TimeoutError(f"not delivered: {', '.join(missing)}")
+        time.sleep(every)
+
+
+def load_tables(spark: SparkSession, loads: Sequence[FileLoad], warehouse: str, timeout: float = 0.0) -> DataFrame:
+    """Append the good rows of each file to its table under ``warehouse``, once
+    all files have arrived, and report every load (``LOAD_REPORT``).
+
+    Fields may be quoted with ``"`` (doubled inside), separators and line breaks
+    in them included. A row is bad if its field count is wrong or a non-empty
+    field can't be read. A file with more than ``max_errors`` of them fails: its
+    table stays as it was, and the other files still load."""
+    await_files(spark, [load.path for load in loads], timeout)
+    report = []
+    for load in loads:
+        schema = StructType.fromDDL(load.schema)
+        rows = spark.read.schema(StructType([StructField(name, StringType()) for name in [*schema.names, "__broken"]])).options(
+            header=True, sep=load.sep, escape='"', multiLine=True, columnNameOfCorruptRecord="__broken").csv(load.path)
+        parsed = _typed(rows, [F.col(name) for name in schema.names], schema, F.col("__broken").isNull(),
+                        load.timestamp_format, None)
+        total, bad = parsed.agg(F.count(F.lit(1)), F.count_if(~F.col("__good"))).first()
+        loaded = bad <= load.max_errors
+        if loaded:
+            append_rows(parsed.where("__good").drop("__good"), f"{warehouse.rstrip('/')}/{load.table}")
+        report.append((load.table, total, bad, total - bad if loaded else 0, "loaded" if loaded else "failed"))
+    return spark.createDataFrame(report, LOAD_REPORT)
 
 
 def load_delimited_budget(spark: SparkSession, path: str, file_schema: StructType, sep: str = "\t",

@@ -30,9 +30,16 @@ def scan_csv_schema(spark: SparkSession, path: str, schema: StructType | str, he
 
 def scan_csv_dialect(spark: SparkSession, path: str, sep: str = ",", quote: str = '"',
                      escape: str = "\\", date_format: str | None = None,
-                     header: bool = True, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with an explicit dialect."""
+                     header: bool = True, schema: StructType | str | None = None, line_breaks: bool = False,
+                     keep_empty_text: bool = False) -> DataFrame:
+    """CSV with an explicit dialect. With ``line_breaks`` quoted fields may hold
+    some; a file is then one task. ``keep_empty_text`` reads a quoted empty field
+    as empty text instead of NULL."""
     reader = spark.read.options(header=header, sep=sep, quote=quote, escape=escape)
+    if line_breaks:
+        reader = reader.options(multiLine=True, lineSep="\n")
+    if keep_empty_text:
+        reader = reader.option("nullValue", "\0")  # what stands for an unquoted empty field
     if date_format:
         reader = reader.option("dateFormat", date_format)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

@@ -9,6 +9,7 @@ itself without reading files that are being replaced.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,23 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def replace_deliveries(df: DataFrame, path: str, partition_by: Sequence[str], delivery: str, days: Sequence[date]) -> None:
+    """Write ``df`` in place of all that the dataset at ``path`` holds of the
+    deliveries ``days`` (values of its partition column ``delivery``). Partitions
+    that those deliveries no longer fill become empty; other deliveries stay."""
+    spark = df.sparkSession
+    stale = []
+    if path_exists(spark, path):
+        # with its schema, since a dataset without any row has no file to tell it
+        held = spark.read.schema(df.schema).parquet(path).where(F.col(delivery).isin(list(days))).select(*partition_by)
+        stale = held.distinct().join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
+    # rebalanced, so a partition gets one file of a good size, or more if it is large
+    sink_parquet(df.hint("rebalance", *partition_by), path, partition_by)
+    nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+    for partition in stale:
+        sink_parquet(nothing, "/".join([path.rstrip("/"), *[f"{c}={partition[c]}" for c in partition_by]]))
+
+
 def sink_csv_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
     """One CSV folder with a header per named report, replacing earlier output."""
     for name, df in reports.items():

@@ -82,6 +82,30 @@ def silver_sales_stream(stream: DataFrame, lake: str, checkpoint: str) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def daily_revenue_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Keep items and revenue per purchase day current from a stream of bronze
+    rows that silver would accept. The running totals are the query's state (one
+    row per day), so late sales count on their own day. Each batch writes the
+    days that it changed to a partition of its own, which a replay overwrites."""
+    from tidewater.plans.retail import accepted_rows, typed_sales
+
+    totals = accepted_rows(typed_sales(stream, trimmed("Product"))).groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").cast("decimal(28,2)").alias("revenue"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).repartition(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+
+    (totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """The newest totals of each day written by :func:`daily_revenue_stream`."""
+    newest = F.max(F.struct("batch_id", "items", "revenue")).alias("t")
+    return spark.read.parquet(target).groupBy("purchase_date").agg(newest).select("purchase_date", "t.items", "t.revenue")
+
+
 def read_silver_sales(spark: SparkSession, lake: str) -> DataFrame:
     """Silver sales written by :func:`silver_sales_stream`."""
     return spark.read.parquet(f"{lake}/silver/sales").select(
