@@ -26,7 +26,10 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Slots of the merged filter: a bit each, so 8 MB whatever the corpus holds.
 # A fuller filter sends more unique documents to verification, never fewer copies.
 QUOTIENT_BITS = 26
+# Filters are merged in regions, each by one task: 256 of them, or more so that
+# none holds much over this many fingerprints.
 REGION_BITS = 8
+REGION_FINGERPRINTS = 1 << 20
 
 
 def normalised(text: bytes) -> bytes:
@@ -53,7 +56,8 @@ def merge_filters(fingerprints: list[np.ndarray], counts: list[np.ndarray]) -> t
 def repeated_slots(digests: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> bytes:
     """One bit per slot: whether it holds a fingerprint that occurs more than
     once among the ``text_sha256`` values (binary)."""
-    region_bits = min(REGION_BITS, quotient_bits - 3)
+    wanted = (digests.count() // REGION_FINGERPRINTS).bit_length()
+    region_bits = min(max(REGION_BITS, wanted), quotient_bits - 3)
     region_bytes = 1 << (quotient_bits - region_bits - 3)
 
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
