@@ -734,10 +734,11 @@ def check_page_sequence_job(spark, root):
 
 
 def sales_quality_gate_job(spark, root):
+    """Run the checks, keep the gate's rows and return them as stored."""
     dumps = _dumps(spark, root)
     silver = cut_lineage(silver_sales(_bronze(spark, root)))
     customers = cut_lineage(silver_customers(dumps))
-    return sales_quality_gate(silver, customers, dumps)
+    return stored(sales_quality_gate(silver, customers, dumps), "sales-gate")
 
 
 def state_impute_mode_job(spark, root):
