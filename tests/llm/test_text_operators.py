@@ -246,12 +246,36 @@ def test_licences(documents):
     ("the Mozilla Public License, v. 2.0 and the ISC license", ["mpl-2", "isc"]),
     ("GNU Lesser General Public License version 2.1", ["lgpl-2"]),
     ("wir kommen mit dem Zug", []),
+    ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
+    ("CC-BY-SA 3.0, CC BY-ND and cc by-nc-sa", ["cc-by-sa", "cc-by-nd", "cc-by-nc-sa"]),
+    ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", ["cc-by-nc-nd"]),
+    ("licensed under a Creative Commons Attribution 4.0 International License", ["cc-by"]),
+    ("BSD 3-Clause License", ["bsd-3-clause"]),
+    ("the 2-clause BSD license", ["bsd-2-clause"]),
+    ("GPLv3, LGPL 2.1 or AGPL-3.0", ["gpl-3", "lgpl-2", "agpl"]),
+    ("License: MIT", ["mit"]),
+    ("licensed under MIT or Apache 2.0.", ["mit", "apache"]),
+    ("released under Apache-2.0 or MIT", ["apache", "mit"]),
+    ("https://creativecommons.org/licenses/by/4.0/", ["cc-by"]),
+    ("http://creativecommons.org/licenses/by-nc-sa/3.0/", ["cc-by-nc-sa"]),
+    ("http://www.apache.org/licenses/LICENSE-2.0", ["apache"]),
+    ("see https://www.gnu.org/licenses/gpl-3.0.html.", ["gpl-3"]),
+    ("https://opensource.org/license/bsd-3-clause", ["bsd-3-clause"]),
+    ("https://www.gnu.org/software/json.html and the php under vim", []),
+    ("accounts by Nancy, see ISC and Apache 2.4 servers", []),
 ])
 def test_signatures(text, labels):
     assert [rule.label for *_, rule in scanner().detect(text.lower())] == labels
     assert len(signature_rules()) > 200
 
 
+def test_stricter_licences_are_not_reported_as_plain_ones(spark):
+    texts = ["Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0, parts CC BY 4.0", "Licensed under CC BY 4.0."]
+    rows = by_id(scan_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i].labels for i in range(3)] == ["cc-by-nc", "cc-by,cc-by-nc", "cc-by"]
+    assert {row.base_labels for row in rows.values()} == {"cc-by"}
+
+
 def test_contained_and_overlapping_detections():
     assert resolve([(0, 10, 5), (2, 8, 1), (0, 10, 3)]) == [(0, 10, 3)]
     assert resolve([(0, 10, 5), (8, 20, 1)]) == [(8, 20, 1)]

@@ -3,8 +3,10 @@
 A licence family has a label, the keyword without which none of its rules can
 match, and a regex for its name. Every family yields one rule per form in which
 licences are named: a licence tag, a grant ("licensed under ..."), a link and
-the bare name. Forms come in order of how sure they are. All patterns run on
-text that has been lower-cased within ASCII.
+the bare name. Short names, other word orders and the licences' own addresses
+are listed beside the families. Forms come in order of how sure they are. All
+patterns run on text that has been lower-cased within ASCII, and their group is
+the name or identifier itself, so that licences named together stay apart.
 """
 
 from __future__ import annotations
@@ -99,16 +101,180 @@ FAMILIES = [
     ("zpl", "zope", r"zope public licen[cs]e", r"zpl-[12]\.\d"),
 ]
 
+# Between a short name and its version: "GPLv3", "GPL-3.0", "GPL, version 3".
+V = r"[\s,-]{0,2}(?:v(?:ersion|er)?\.?\s?)?"
+NC, ND, SA = r"non[\W_]?commercial", r"no[\W_]?deriv\w*", r"share[\W_]?alike"
+
+# label, keywords (joined by +), regex: names that mean a licence wherever they stand
+SHORT_NAMES = [
+    ("afl", "afl", rf"afl{V}[123]\.\d"),
+    ("agpl", "agpl", rf"agpl(?:{V}[13](?:\.0)?)?"),
+    ("apache", "apache", rf"apache(?:{V}2\.0|[\s-]?v2|-2)(?: licen[cs]e)?"),
+    ("apache", "apache", r"apache[\s-]licen[cs]ed"),
+    ("apache", "asl", rf"asl{V}2\.0"),
+    ("apsl", "apsl", rf"apsl(?:{V}[12]\.\d)?"),
+    ("artistic", "artistic", rf"artistic{V}[12]\.0"),
+    ("bsd-2-clause", "bsd", r"bsd(?: licen[cs]e)?[\s(-]+(?:2|two)[\s-]clause(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:2|two)[\s-]clause[\s-]bsd(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"bsd(?: licen[cs]e)?[\s(-]+(?:3|three)[\s-]clause(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"(?:3|three)[\s-]clause[\s-]bsd(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", r"bsd(?: licen[cs]e)?[\s(-]+(?:4|four)[\s-]clause(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", r"(?:4|four)[\s-]clause[\s-]bsd(?: licen[cs]e)?"),
+    ("bsd", "bsd", r"bsd[\s-]licen[cs]ed"),
+    ("bsl", "boost", r"boost licen[cs]e"),
+    ("bsl", "bsl-1.0", r"bsl-1\.0"),
+    ("busl", "busl", rf"busl(?:{V}1\.1)?"),
+    ("cc-by-nc-nd", "cc+nc+nd", r"cc[\W_]*by[\W_]*(?:nc[\W_]*nd|nd[\W_]*nc)"),
+    ("cc-by-nc-sa", "cc+nc+sa", r"cc[\W_]*by[\W_]*(?:nc[\W_]*sa|sa[\W_]*nc)"),
+    ("cc-by-nc", "cc+nc", r"cc[\W_]*by[\W_]*nc"),
+    ("cc-by-nd", "cc+nd", r"cc[\W_]*by[\W_]*nd"),
+    ("cc-by-sa", "cc+sa", r"cc[\W_]*by[\W_]*sa"),
+    ("cc-by", "cc by", r"cc by"),
+    ("cc-by", "cc-by", r"cc-by"),
+    ("cc-by-nc-nd", "commons", r"creative commons by[\W_]nc[\W_]nd"),
+    ("cc-by-nc-sa", "commons", r"creative commons by[\W_]nc[\W_]sa"),
+    ("cc-by-nc", "commons", r"creative commons by[\W_]nc"),
+    ("cc-by-nd", "commons", r"creative commons by[\W_]nd"),
+    ("cc-by-sa", "commons", r"creative commons by[\W_]sa"),
+    ("cc-by-nc-nd", "attribution+commercial", rf"(?:creative commons )?attribution[\W_]+{NC}[\W_]+{ND}"),
+    ("cc-by-nc-sa", "attribution+commercial", rf"(?:creative commons )?attribution[\W_]+{NC}[\W_]+{SA}"),
+    ("cc-by-nc", "attribution+commercial", rf"(?:creative commons )?attribution[\W_]+{NC}"),
+    ("cc-by-nd", "attribution+deriv", rf"(?:creative commons )?attribution[\W_]+{ND}"),
+    ("cc-by-sa", "attribution+alike", rf"(?:creative commons )?attribution[\W_]+{SA}"),
+    ("cc0", "cc-0", r"cc-0"),
+    ("cddl", "cddl", rf"cddl(?:{V}1\.[01])?"),
+    ("cecill", "cecill", r"cecill(?:-[bc12])?"),
+    ("ecl", "ecl", rf"ecl{V}2\.0"),
+    ("epl", "epl", rf"epl{V}[12]\.0"),
+    ("eupl", "eupl", rf"eupl(?:{V}1\.[012])?"),
+    ("gfdl", "gfdl", rf"gfdl(?:{V}1\.[123])?"),
+    ("gpl-2", "gpl", rf"gpl{V}2(?:\.0)?"),
+    ("gpl-3", "gpl", rf"gpl{V}3(?:\.0)?"),
+    ("gpl", "gpl", r"gpl"),
+    ("isc", "isc", r"isc[\s-]licen[cs]ed"),
+    ("lgpl-2", "lgpl", rf"lgpl{V}2(?:\.[01])?"),
+    ("lgpl-3", "lgpl", rf"lgpl{V}3(?:\.0)?"),
+    ("lgpl", "lgpl", r"lgpl"),
+    ("lppl", "lppl", rf"lppl(?:{V}1\.\d[ac]?)?"),
+    ("mit-0", "mit-0", r"mit-0"),
+    ("mit", "mit", r"mit(?:[\s-]licen[cs]ed|-style licen[cs]e|/(?:x11|expat)(?: licen[cs]e)?)"),
+    ("mit", "expat", r"expat licen[cs]e"),
+    ("mpl-1", "mpl", rf"mpl{V}1\.[01]"),
+    ("mpl-2", "mpl", rf"mpl{V}2(?:\.0)?"),
+    ("ms-pl", "ms-pl", r"ms-pl"),
+    ("ms-rl", "ms-rl", r"ms-rl"),
+    ("mulan", "mulan", rf"mulan ?psl(?:{V}[12])?"),
+    ("odbl", "odbl", rf"odbl(?:{V}1\.0)?"),
+    ("odc-by", "odc-by", r"odc-by"),
+    ("ofl", "ofl", rf"(?:sil )?ofl{V}1\.[01]"),
+    ("ofl", "sil ofl", r"sil ofl"),
+    ("osl", "osl", rf"osl{V}[123]\.\d"),
+    ("pddl", "pddl", rf"pddl{V}1\.0"),
+    ("psf", "psf", r"psf licen[cs]e"),
+    ("sspl", "sspl", rf"sspl(?:{V}1(?:\.0)?)?"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("upl", "upl-1.0", r"upl-1\.0"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("zpl", "zpl", rf"zpl{V}[12]\.\d"),
+]
+
+# label, keyword, regex: names that mean a licence only where one is expected
+NAMES_IN_PLACE = [
+    ("apache", "apache", r"apache(?: 2)?"),
+    ("artistic", "artistic", r"artistic"),
+    ("beerware", "beerware", r"beerware"),
+    ("bsd", "bsd", r"0?bsd"),
+    ("bsl", "boost", r"boost"),
+    ("curl", "curl", r"curl"),
+    ("epl", "epl", r"epl"),
+    ("hpnd", "hpnd", r"hpnd"),
+    ("icu", "icu", r"icu"),
+    ("ijg", "ijg", r"ijg"),
+    ("isc", "isc", r"isc"),
+    ("json", "json", r"json"),
+    ("libpng", "libpng", r"libpng"),
+    ("mit", "mit", r"mit"),
+    ("mpl", "mpl", r"mpl"),
+    ("ncsa", "ncsa", r"ncsa"),
+    ("ofl", "ofl", r"ofl"),
+    ("openssl", "openssl", r"openssl"),
+    ("php", "php", r"php"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("psf", "psf", r"psf(?:-2\.0)?"),
+    ("ruby", "ruby", r"ruby"),
+    ("sleepycat", "sleepycat", r"sleepycat"),
+    ("vim", "vim", r"vim"),
+    ("w3c", "w3c", r"w3c"),
+    ("x11", "x11", r"x11"),
+    ("zlib", "zlib", r"zlib"),
+]
+
+# label, start of an address that catalogues don't share, which is its keyword too
+ADDRESSES = [
+    ("agpl", "gnu.org/licenses/agpl"),
+    ("apache", "apache.org/licenses"),
+    ("blueoak", "blueoakcouncil.org/license/1.0.0"),
+    ("bsd", "opensource.org/licenses/bsd-license"),
+    ("bsl", "boost.org/license_1_0"),
+    ("busl", "mariadb.com/bsl11"),
+    ("cc-by-nc-nd", "creativecommons.org/licenses/by-nc-nd"),
+    ("cc-by-nc-nd", "creativecommons.org/licenses/by-nd-nc"),
+    ("cc-by-nc-sa", "creativecommons.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "creativecommons.org/licenses/by-nc"),
+    ("cc-by-nd", "creativecommons.org/licenses/by-nd"),
+    ("cc-by-sa", "creativecommons.org/licenses/by-sa"),
+    ("cc-by", "creativecommons.org/licenses/by"),
+    ("cc0", "creativecommons.org/publicdomain/zero"),
+    ("elastic", "elastic.co/licensing/elastic-license"),
+    ("epl", "eclipse.org/legal/epl-2.0"),
+    ("epl", "eclipse.org/legal/epl-v10"),
+    ("epl", "eclipse.org/legal/epl-v20"),
+    ("gfdl", "gnu.org/licenses/fdl-1.3"),
+    ("gfdl", "gnu.org/licenses/fdl"),
+    ("gfdl", "gnu.org/copyleft/fdl"),
+    ("gpl", "gnu.org/copyleft/gpl"),
+    ("json", "json.org/license"),
+    ("lgpl", "gnu.org/copyleft/lesser"),
+    ("lppl", "latex-project.org/lppl"),
+    ("mit", "opensource.org/licenses/mit-license"),
+    ("mpl-1", "mozilla.org/mpl/1.1"),
+    ("mpl-2", "mozilla.org/mpl/2.0"),
+    ("mpl-2", "mozilla.org/en-us/mpl/2.0"),
+    ("mpl", "mozilla.org/mpl"),
+    ("odbl", "opendatacommons.org/licenses/odbl"),
+    ("odc-by", "opendatacommons.org/licenses/by"),
+    ("ofl", "scripts.sil.org/ofl"),
+    ("ofl", "openfontlicense.org"),
+    ("pddl", "opendatacommons.org/licenses/pddl"),
+    ("php", "php.net/license"),
+    ("postgresql", "postgresql.org/about/licence"),
+    ("unlicense", "unlicense.org"),
+    ("wtfpl", "wtfpl.net"),
+    ("zlib", "zlib.net/zlib_license"),
+]
+
+# Words begin and end where letters and digits do.
+START, END = r"(?<![^\W_])", r"(?![^\W_])"
+# What may stand before a licence in a list: "MIT or ...", "Apache 2.0 and ...", "MIT/..."
+OTHERS = r"(?:[^\s/]+(?: v?[\d.]+)?(?: (?:or|and|with) |/))*"
+UNDER = (r"(?:licen[cs]ed|released|distributed|available|redistributed?) under "
+         r"(?:the |an? )?(?:terms of )?(?:the |an? )?")
+
 # form, its confidence, the pattern around a family's name or identifier
-TAG = ("tag", 1.0, r"spdx-license-identifier:\s*(?:\S+ (?:or|and) )*{identifier}(?![\w.-])")
-GRANT = ("grant", 0.95, r"(?:licen[cs]ed|released|distributed|available|redistributed?) under (?:the )?(?:terms of )?(?:the )?{name}")
-LINK = ("link", 0.9, r"(?:opensource|spdx|creativecommons|gnu|apache|mozilla)\.org/\S{{0,40}}?\b{identifier}(?![\w.-])")
-NAME = ("name", 0.8, r"\b{name}\b")
+TAG = ("tag", 1.0, r"(spdx-license-identifier:\s*(?:\S+ (?:or|and) )*{identifier})(?![\w.-])")
+GRANT = ("grant", 0.95, UNDER + r"({name})")
+LINK = ("link", 0.9, r"(?:(?:opensource|spdx|creativecommons|gnu|apache|mozilla)\.org|choosealicense\.com)/(?:\S{{0,20}}/)?"
+                     r"licenses?/\S{{0,20}}?\b({identifier})(?![\w-]|\.\d)")
+NAME = ("name", 0.8, r"\b({name})\b")
+FIELD = ("field", 0.9, r"licen[cs]es?[\"']?\s?[:=]\s?[\"'(\[]*" + OTHERS + "({name})" + END)
+SHORT_GRANT = ("grant", 0.95, UNDER + OTHERS + "({name})" + END)
+SHORT_NAME = ("name", 0.8, START + "({name})" + END)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Earlier rules have priority over later ones."""
+    """Earlier rules have priority over later ones. The pattern's group is what
+    the rule detects."""
 
     label: str
     form: str
@@ -118,11 +284,27 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in order of priority: by form, then as the families stand."""
+    """All rules in order of priority: by form, then as the tables stand."""
     rules = []
-    for form, confidence, around in (TAG, GRANT, LINK, NAME):
-        for label, keyword, name, identifier in FAMILIES:
-            keywords = {"tag": ("spdx-license-identifier",), "link": (".org/",)}.get(form, (keyword,))
-            pattern = re.compile(around.format(name=name, identifier=identifier))
-            rules.append(Rule(label, form, keywords, confidence, pattern))
+
+    def add(form: tuple[str, float, str], label: str, keywords: tuple[str, ...], **parts: str) -> None:
+        name, confidence, around = form
+        rules.append(Rule(label, name, keywords, confidence, re.compile(around.format(**parts))))
+
+    for label, _, _, identifier in FAMILIES:
+        add(TAG, label, ("spdx-license-identifier",), identifier=identifier)
+    for label, keyword, name, _ in FAMILIES:
+        add(GRANT, label, (keyword,), name=name)
+    for form, keyword in ((SHORT_GRANT, " under "), (FIELD, "licen")):
+        for label, keywords, name in SHORT_NAMES + NAMES_IN_PLACE:
+            add(form, label, (keyword, *keywords.split("+")), name=name)
+    for label, _, _, identifier in FAMILIES:
+        # catalogues also write 2-0 for 2.0
+        add(LINK, label, ("/license",), identifier=identifier.replace(r"\.", "[.-]"))
+    for label, address in ADDRESSES:
+        add(("link", LINK[1], r"({name})(?![\w-])"), label, (address,), name=re.escape(address))
+    for label, keyword, name, _ in FAMILIES:
+        add(NAME, label, (keyword,), name=name)
+    for label, keywords, name in SHORT_NAMES:
+        add(SHORT_NAME, label, tuple(keywords.split("+")), name=name)
     return rules

@@ -28,6 +28,8 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 BASE_CONFIDENCE = 0.5
+# Words that make another licence of the phrase before them; the rules know those.
+CONDITIONS = {"cc-by": (b"nc ", b"nd ", b"sa ")}
 
 # ASCII digits, letters and everything beyond ASCII make words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -37,10 +39,12 @@ COLUMNS = ("doc_id long, n_words long, n_base long, first_word long, last_word l
            f"labels string, score double, detections {DETECTIONS}")
 
 
-def base_mentions(text: bytes) -> tuple[int, dict[int, str]]:
-    """Number of words, and the label of the base phrase at each word where one starts."""
+def base_mentions(text: bytes) -> tuple[int, dict[int, str], set[str]]:
+    """Number of words, the label of the base phrase at each word where one
+    starts, and the labels of those that no further condition follows."""
     words = text.translate(_WORD_BYTES).split()
     found: dict[int, str] = {}
+    plain: set[str] = set()
     if b"icense" in text or b"ICENSE" in text.upper() or b"CC" in text.upper():
         line = b" " + b" ".join(words) + b" "
         for phrase, label in BASE_PHRASES.items():
@@ -50,8 +54,10 @@ def base_mentions(text: bytes) -> tuple[int, dict[int, str]]:
             while at >= 0:
                 word, done = word + line.count(b" ", done, at), at
                 found[word] = label
+                if not line.startswith(CONDITIONS.get(label, ()), at + len(wanted)):
+                    plain.add(label)
                 at = line.find(wanted, at + 1)
-    return len(words), found
+    return len(words), found, plain
 
 
 class SignatureScanner:
@@ -69,7 +75,7 @@ class SignatureScanner:
         present = {keyword for _, keyword in self._keywords.iter(text)}
         if not present:
             return []
-        found = [(match.start(), match.end(), priority) for priority, rule in enumerate(self._rules)
+        found = [(*match.span(1), priority) for priority, rule in enumerate(self._rules)
                  if present.issuperset(rule.keywords) for match in rule.pattern.finditer(text)]
         return [(start, end, self._rules[priority]) for start, end, priority in resolve(found)]
 
@@ -101,7 +107,8 @@ def scanner() -> SignatureScanner:
 def scan_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``n_words``, ``n_base`` (places of base phrases),
     ``first_word`` and ``last_word`` (where the first and last of them start,
-    else null), ``base_labels``, ``labels`` (those of the rules too), ``score``
+    else null), ``base_labels``, ``labels`` (those of the rules too, and without a
+    ``cc-by`` that is only part of a stricter licence's name), ``score``
     (the surest detection's confidence) and the ``detections`` with their places
     in the text. A null text is an empty one. Other columns are ignored."""
 
@@ -111,13 +118,13 @@ def scan_documents(documents: DataFrame) -> DataFrame:
             rows = []
             for text in batch.column(1):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-                n_words, base = base_mentions(raw)
+                n_words, base, plain = base_mentions(raw)
                 detections = rules.detect(raw.lower().decode("utf-8"))
                 labels = set(base.values())
                 score = max([BASE_CONFIDENCE * bool(base), *(rule.confidence for *_, rule in detections)])
                 rows.append((
                     n_words, len(base), min(base, default=None), max(base, default=None), ",".join(sorted(labels)),
-                    ",".join(sorted(labels | {rule.label for *_, rule in detections})), score,
+                    ",".join(sorted(plain | {rule.label for *_, rule in detections})), score,
                     [{"label": rule.label, "form": rule.form, "start": start, "end": end}
                      for start, end, rule in detections]))
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(pa.struct(
