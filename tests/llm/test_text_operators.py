@@ -246,6 +246,8 @@ def test_licences(documents):
     ("the Mozilla Public License, v. 2.0 and the ISC license", ["mpl-2", "isc"]),
     ("GNU Lesser General Public License version 2.1", ["lgpl-2"]),
     ("wir kommen mit dem Zug", []),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["mit", "apache"]),
+    ("SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR BSD-3-Clause)", ["gpl-2", "bsd-3-clause"]),
     ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
     ("CC-BY-SA 3.0, CC BY-ND and cc by-nc-sa", ["cc-by-sa", "cc-by-nd", "cc-by-nc-sa"]),
     ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", ["cc-by-nc-nd"]),

@@ -261,7 +261,7 @@ UNDER = (r"(?:licen[cs]ed|released|distributed|available|redistributed?) under "
          r"(?:the |an? )?(?:terms of )?(?:the |an? )?")
 
 # form, its confidence, the pattern around a family's name or identifier
-TAG = ("tag", 1.0, r"(spdx-license-identifier:\s*(?:\S+ (?:or|and) )*{identifier})(?![\w.-])")
+TAG = ("tag", 1.0, r"spdx-license-identifier:\s*(?:\S+ (?:or|and|with) )*\(*({identifier})(?![\w-]|\.\d)")
 GRANT = ("grant", 0.95, UNDER + r"({name})")
 LINK = ("link", 0.9, r"(?:(?:opensource|spdx|creativecommons|gnu|apache|mozilla)\.org|choosealicense\.com)/(?:\S{{0,20}}/)?"
                      r"licenses?/\S{{0,20}}?\b({identifier})(?![\w-]|\.\d)")
