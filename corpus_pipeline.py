@@ -7,7 +7,7 @@ the columns of ``documents``; the last one returns the packed pieces instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.exact_dedup import copy_groups
@@ -17,10 +17,33 @@ from tidewater.llm.simhash import near_copy_groups
 from tidewater.session import read_table, ship_package, stored
 
 
-def _without(documents: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """The documents whose ids are not among ``dropped``. Those are stored
-    first, so that their real size decides how the documents meet them."""
-    return documents.join(stored(dropped.select("doc_id"), name), "doc_id", "left_anti").select(documents.columns)
+# Holds a row's place among the copies of its text while copies are dropped.
+PLACE = "__place"
+
+
+def _placed(documents: DataFrame, *before: Column) -> DataFrame:
+    """The documents with their ``PLACE``: what comes ``before``, then the
+    smallest ``doc_id`` (null last), then a key of the row itself, since ids may
+    repeat or lack. They are stored, so that every later read sees the same keys."""
+    order = [*before, F.col("doc_id").isNull(), F.col("doc_id")]
+    place = F.struct(*(part.alias(f"by{i}") for i, part in enumerate(order)), F.monotonically_increasing_id().alias("row"))
+    return stored(documents.withColumn(PLACE, place), "placed-documents")
+
+
+def _texts(placed: DataFrame) -> DataFrame:
+    """The texts under their rows' keys."""
+    return placed.select(F.col(PLACE)["row"].alias("doc_id"), "text")
+
+
+def _first_of_each(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents without those rows of ``groups`` (``row, copies_of``) that
+    aren't the first of their group. The rows to drop are stored first, so that
+    their real size decides how the documents meet them."""
+    places = placed.select(F.col(PLACE)["row"].alias("row"), PLACE)
+    members = stored(groups.join(places, "row"), "copies")
+    first = members.groupBy("copies_of").agg(F.min(PLACE)["row"].alias("row"))
+    dropped = stored(members.join(first, "row", "left_anti").select("row"), "dropped-rows")
+    return placed.join(dropped, placed[PLACE]["row"] == dropped["row"], "left_anti").drop(PLACE)
 
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,15 +56,19 @@ def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def without_exact_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text: of those equal but for white space the longest."""
     ship_package(spark)
-    return _without(documents, copy_groups(documents).where("not kept"), "exact-copies")
+    placed = _placed(documents, -F.coalesce(F.char_length("text"), F.lit(0)))
+    copies = copy_groups(_texts(placed)).where("group_size > 1")
+    return _first_of_each(placed, copies.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("copies_of")))
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first row of each group of near copies."""
     ship_package(spark)
-    return _without(documents, near_copy_groups(documents).where("doc_id != component_id"), "near-copies")
+    placed = _placed(documents)
+    copies = near_copy_groups(_texts(placed))
+    return _first_of_each(placed, copies.select(F.col("doc_id").alias("row"), F.col("component_id").alias("copies_of")))
 
 
 def packed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -104,3 +104,15 @@ def test_pipeline_keeps_one_of_each_text(spark, scratch):
         kept = stage(spark, kept, scratch)
         assert kept.columns == documents.columns, name
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {1, 5, 6}
+
+
+def test_copies_are_dropped_by_row(spark, scratch):
+    """Ids that repeat, lack or are shared by different texts. All texts are made up."""
+    story, tale, poem = (" ".join(f"{word}{i * i}" for i in range(200)) for word in ("story", "tale", "poem"))
+    rows = [(1, story), (1, story), (None, tale), (None, tale), (2, poem), (3, poem), (3, "a text of its own")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = [(1, story), (None, tale), (2, poem), (3, "a text of its own")]
+    for stage in (corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies):
+        kept = stage(spark, documents, scratch)
+        assert kept.columns == documents.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
