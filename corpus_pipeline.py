@@ -48,11 +48,12 @@ def _first_of_each(placed: DataFrame, groups: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a language that can be told: those without text or
-    without a single letter go."""
+    without a single letter go. Where no labelled document is there to learn
+    from, the others stay."""
     ship_package(spark)
     filters = learn_languages(documents.where(~held_out()))
     language = language_of(F.col("text"), filters, spark)
-    return documents.where(language["lang_pred"] != UNDETERMINED)
+    return documents.where(~language["lang_pred"].eqNullSafe(UNDETERMINED))
 
 
 def without_exact_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

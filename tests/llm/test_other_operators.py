@@ -116,3 +116,10 @@ def test_copies_are_dropped_by_row(spark, scratch):
         kept = stage(spark, documents, scratch)
         assert kept.columns == documents.columns
         assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_unlabelled_documents_stay(spark, scratch):
+    rows = [(1, "a made-up text", None), (None, "another one", "en"), (2, "?!", None), (3, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, documents, scratch).collect()
+    assert {row.text for row in kept} == {"a made-up text", "another one"}

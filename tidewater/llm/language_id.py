@@ -84,11 +84,13 @@ class LanguageFilters:
         per_byte = [np.bincount(column, minlength=256) @ values for column in found.T]
         return len(grams), np.concatenate(per_byte)[:len(self.languages)]
 
-    def predict(self, text: str | None, false_positives: np.ndarray) -> tuple[str, float]:
+    def predict(self, text: str | None, false_positives: np.ndarray) -> tuple[str | None, float]:
         """The likeliest language (the first by name of equals) and the share of
-        n-grams that it contains."""
-        if not self.languages or not text or not any(map(str.isalpha, text)):
+        n-grams that it contains. Without any language to choose from it is None."""
+        if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         total, counts = self.counts(text)
         if not total:
             return self.languages[0], 0.0
@@ -141,7 +143,8 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = DOCUMENTS
 
 def language_of(text: Column, filters: LanguageFilters, spark: SparkSession) -> Column:
     """``struct<lang_pred: string, score: double>`` of a text column. Null texts
-    and texts without a letter are ``und`` with score 0."""
+    and texts without a letter are ``und`` with score 0. Other texts have a null
+    language and score 0 if no language was learned."""
     shared = spark.sparkContext.broadcast((filters, filters.false_positives()))
 
     @F.pandas_udf("lang_pred string, score double")
