@@ -53,6 +53,15 @@ def test_every_participant_becomes_the_assistant(spark):
     assert rotate_perspectives(df.limit(0)).count() == 0
 
 
+def test_speakers_with_similar_names_stay_apart(spark):
+    # an invented dialogue
+    turns = [(1, 0, "Юрий", "one"), (1, 1, "美咲", "two"), (1, 2, "Ann B", "three"), (1, 3, "Ann_B", "four")]
+    rows = {r.speaker: r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert {speaker: [r.text[s.start:s.end] for s in r.learn] for speaker, r in rows.items()} == {
+        role: [f"{text}<|im_end|>"] for _, _, role, text in turns}
+    assert "user name=Юрий\n" in rows["美咲"].text and "user name=Ann_B\nthree" in rows["Ann_B"].text
+
+
 def test_archives_hold_all_pages(spark):
     html = ["<p>é</p>", "<p>é</p>", None, "", "a\r\n\r\nWARC/1.1\r\n\r\nb", "<p>é</p>", "tail\r\n\r\n"]
     urls = ["http://www.b.example/x", "https://b.example/x/", None, "nourl", "http://[bad", "http://a.example/?Q=1", "http://a.example"]

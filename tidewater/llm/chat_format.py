@@ -27,12 +27,17 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def _name(role: Column) -> Column:
+    """The speaker's name as turns show it: letters and digits of any script."""
+    return F.regexp_replace(role, r"[^\p{L}\p{M}\p{N}_.-]+", "_")
+
+
 def _segment(turn: Column, speaker: Column) -> Column:
     """One turn as ``speaker`` sees it: the text up to what is said, what is
     said with its closing marker, and whether the speaker says it."""
     own = turn["role"] == speaker
     shown = (F.when(turn["role"].isin(*CONTEXT_ROLES), turn["role"]).when(own, "assistant")
-             .otherwise(F.concat(F.lit("user name="), turn["role"])))
+             .otherwise(F.concat(F.lit("user name="), turn["name"])))
     return F.struct(F.concat(F.lit(OPEN), shown, F.lit("\n")).alias("head"),
                     F.concat(turn["text"], F.lit(CLOSE)).alias("said"), own.alias("own"))
 
@@ -44,16 +49,17 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     Takes ``conv_id, turn, role, text``; other columns are ignored. Turns come
     in order of ``turn`` (null first), then role and text; a repeated turn is
-    said twice. A null role is a speaker called ``unknown``, a null text says
+    said twice. Speakers are told apart by their whole role; only the names shown
+    in the text are simplified. A null role is a speaker called ``unknown``, a null text says
     nothing. Turns without a ``conv_id`` belong to no dialogue, and a dialogue
     without participants has no renderings."""
-    named = F.regexp_replace(F.coalesce("role", F.lit(UNNAMED)), r"[^\w.-]+", "_")
-    turns = turns.where("conv_id is not null").select("conv_id", "turn", named.alias("role"), _plain(F.col("text")).alias("text"))
+    role = F.coalesce("role", F.lit(UNNAMED))
+    turns = turns.where("conv_id is not null").select("conv_id", "turn", role.alias("role"), _plain(F.col("text")).alias("text"))
     placed = with_global_index(turns, [F.col(c) for c in ("conv_id", "turn", "role", "text")], "place")
     first = placed.groupBy("conv_id").agg(F.min("place").alias("first"))
     part = F.floor((F.col("place") - F.col("first")) / turns_per_part).cast("int")
     parts = placed.join(first, "conv_id").groupBy("conv_id", part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        F.sort_array(F.collect_list(F.struct("place", "role", _name(F.col("role")).alias("name"), "text"))).alias("turns"))
     speakers = placed.where(~F.col("role").isin(*CONTEXT_ROLES)).select("conv_id", F.col("role").alias("speaker")).distinct()
 
     seen = parts.join(speakers, "conv_id").select(
