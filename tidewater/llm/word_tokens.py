@@ -28,7 +28,7 @@ _PLAIN = re.compile("[!-~¿-ɏ]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
-def _visible_bytes() -> dict[int, int]:
+def visible_bytes() -> dict[int, int]:
     """Byte-level vocabularies spell a byte without a printable Latin-1
     character as the next free character from 256 on, in byte order."""
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -55,7 +55,7 @@ class WordEncoder:
         # special tokens' strings inside a text are ordinary text
         self._whole.encode_special_tokens = True
         self._model = self._whole.model
-        self._visible = _visible_bytes()
+        self._visible = visible_bytes()
         self._known: dict[str, bytes] = {"": b""}
 
     def _piece(self, piece: str) -> bytes:
