@@ -31,6 +31,8 @@ def test_best_matches_equal_brute_force(spark):
     for r in sorted(result.collect(), key=lambda r: r["rank"]):
         found[r.query_id].append((-r.score, r.vec_id))
     assert found == {q: sorted((-int(whole[q] @ whole[i]), i) for i in whole if i != q)[:10] for q in whole if q % 20 == 0}
+    twice = spark.createDataFrame([(0, [5]), (0, [5]), (1, [1]), (2, [2])], "vec_id long, vector array<long>")
+    assert [tuple(r) for r in best_matches(twice, top=2).orderBy("rank").collect()] == [(0, 1, 2, 10), (0, 2, 1, 5)]
     few = best_matches(whole_vectors(spark.createDataFrame(rows[:3], "vec_id long, embedding array<float>, score string")))
     assert [(r.query_id, r["rank"]) for r in few.collect()] == [(0, 1), (0, 2)]
     assert best_matches(whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))).count() == 0
@@ -48,8 +50,12 @@ def test_every_participant_becomes_the_assistant(spark):
                         "<|im_start|>user name=Bob\nHello<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
                         "<|im_start|>user name=unknown\n?<|im_end|>\n")
     assert [ann.text[s.start:s.end] for s in ann.learn] == ["Hi < |im_end|><|im_end|>", "<|im_end|>"]
-    parts = rotate_perspectives(df, turns_per_part=2).where("speaker = 'Bob'").orderBy("part").collect()
-    assert [r.n_turns for r in parts] == [2, 2, 1] and "".join(r.text for r in parts) == rows["Bob"].text
+    # a long invented dialogue stays one rendering that begins with its system turn
+    long = [(7, 0, "system", "Be kind.")] + [(7, i, f"p{i % 3}", f"line {i} ") for i in range(1, 500)]
+    for row in rotate_perspectives(spark.createDataFrame(long, "conv_id long, turn long, role string, text string")).collect():
+        lines = [("system" if role == "system" else "assistant" if role == row.speaker else f"user name={role}", text) for *_, role, text in long]
+        assert row.text == "".join(f"<|im_start|>{name}\n{text}<|im_end|>\n" for name, text in lines) and row.n_turns == 500
+        assert [row.text[s.start:s.end] for s in row.learn] == [f"{text}<|im_end|>" for name, text in lines if name == "assistant"]
     assert rotate_perspectives(df.limit(0)).count() == 0
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm.byte_tokens import ByteEncoder, encode_documents
-from tidewater.llm.exact_dedup import copy_groups
+from tidewater.llm.exact_dedup import build_filter, copy_groups, merge_filters
 from tidewater.llm.language_id import LanguageFilters, language_of, learn_languages, ngrams
 from tidewater.llm.license_rules import signature_rules
 from tidewater.llm.license_scan import resolve, scan_documents, scanner
@@ -131,14 +131,14 @@ def test_byte_tokens_of_whole_documents(documents):
         assert bytes(row.ids) == encoder.encode(texts[i]).tobytes() and bytes(row.decoded) == texts[i].encode()
 
 
-@pytest.mark.parametrize("quotient_bits", [26, 12])
-def test_exact_copies(documents, quotient_bits):
+@pytest.mark.parametrize("fingerprint_bits", [64, 3])
+def test_exact_copies(documents, fingerprint_bits):
     """A filter too small for its documents must not change the result."""
     texts, groups = texts_of(documents), defaultdict(list)
     plain = {i: re.sub("[ \t-\r]", "", text) for i, text in texts.items()}
     for i, text in plain.items():
         groups[text].append(i)
-    for i, row in by_id(copy_groups(documents, quotient_bits)).items():
+    for i, row in by_id(copy_groups(documents, fingerprint_bits)).items():
         members = groups[plain[i]]
         keep = min(members, key=lambda m: (-len(texts[m]), m))
         assert (row.keep_id, row.group_size, row.kept) == (keep, len(members), i == keep)
@@ -161,6 +161,24 @@ def reachable(prints, max_bits):
     return {i: find(i) for i in prints}
 
 
+def test_quotient_filters_merge_without_loss():
+    rng = np.random.default_rng(8)
+    parts = [rng.integers(0, 1 << 12, 300).astype(np.uint64) << np.uint64(52) | rng.integers(0, 3, 300).astype(np.uint64) for _ in range(4)]
+    merged = merge_filters([build_filter(part, 6) for part in parts])
+    values, counts = np.unique(np.concatenate(parts), return_counts=True)
+    assert (merged.quotients().astype(np.uint64) << np.uint64(58) | merged.remainders).tolist() == values.tolist()
+    assert merged.counts.tolist() == counts.tolist() and merged.remainders.max() < 1 << 58
+
+
+def test_chinese_text_is_joined_in_small_windows():
+    encoder = ByteEncoder(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    whole, seen = encoder._encode, []
+    text = "今天天气很好，我们去公园散步。" * 20_000
+    expected = whole(text)
+    encoder._encode = lambda part: seen.append(len(part)) or whole(part)
+    assert encoder.encode(text).tolist() == expected and sum(seen) < 1.1 * len(text)
+
+
 def test_near_copies(documents):
     prints = {i: fingerprint(text.encode()) for i, text in texts_of(documents).items()}
     expected = reachable(prints, 3)
@@ -274,7 +292,8 @@ def test_signatures(text, labels):
 def test_stricter_licences_are_not_reported_as_plain_ones(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0, parts CC BY 4.0", "Licensed under CC BY 4.0."]
     rows = by_id(scan_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert [rows[i].labels for i in range(3)] == ["cc-by-nc", "cc-by,cc-by-nc", "cc-by"]
+    assert [rows[i].strict_labels for i in range(3)] == ["cc-by-nc", "cc-by,cc-by-nc", "cc-by"]
+    assert [rows[i].labels for i in range(3)] == ["cc-by,cc-by-nc", "cc-by,cc-by-nc", "cc-by"]
     assert {row.base_labels for row in rows.values()} == {"cc-by"}
 
 

@@ -5,7 +5,8 @@ and neighbours are joined up the tree. Only tokens near a seam can change: the
 join re-encodes a window around it that starts and ends where a match of the
 split pattern must end, whatever stands around it. A character that is no white
 space followed by one that is white space is such a place, because the pattern
-takes white space only at a match's start. The window grows until it has one on
+takes white space only at a match's start; so is a letter before a punctuation
+mark, which serves scripts that write no spaces. The window grows until it has one on
 either side (or meets the end of the text), so tokens outside it are final.
 """
 
@@ -31,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARACTERS = 4096
 WINDOW_CHARACTERS = 32
 
-# Only white space that every regex library agrees on.
-_BREAK = re.compile(r"[!-~](?=[ \n])")
+# Only characters that every regex library sorts into the same classes.
+_BREAK = re.compile(r"[!-~](?=[ \n])|[A-Za-zぁ-ゖァ-ヺ一-龥가-힣](?=[,.;:!?、。，！？；：])")
 
 
 class ByteEncoder:

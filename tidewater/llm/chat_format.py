@@ -7,17 +7,14 @@ what its speaker says, so each rendering comes with the places of those turns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import with_global_index
 from tidewater.session import read_table
 
 # Turns of these roles frame the dialogue; nobody speaks them.
 CONTEXT_ROLES = ("system",)
 UNNAMED = "unknown"
-# A longer dialogue goes on in further parts, so no row holds an unbounded one.
-TURNS_PER_PART = 64
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
@@ -32,20 +29,10 @@ def _name(role: Column) -> Column:
     return F.regexp_replace(role, r"[^\p{L}\p{M}\p{N}_.-]+", "_")
 
 
-def _segment(turn: Column, speaker: Column) -> Column:
-    """One turn as ``speaker`` sees it: the text up to what is said, what is
-    said with its closing marker, and whether the speaker says it."""
-    own = turn["role"] == speaker
-    shown = (F.when(turn["role"].isin(*CONTEXT_ROLES), turn["role"]).when(own, "assistant")
-             .otherwise(F.concat(F.lit("user name="), turn["name"])))
-    return F.struct(F.concat(F.lit(OPEN), shown, F.lit("\n")).alias("head"),
-                    F.concat(turn["text"], F.lit(CLOSE)).alias("said"), own.alias("own"))
-
-
-def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``conv_id, speaker, part, n_turns, text, learn``: one row per dialogue,
-    participant and part of up to ``turns_per_part`` turns. ``learn`` holds the
-    start and end (characters, end excluded) of what the speaker says.
+def rotate_perspectives(turns: DataFrame) -> DataFrame:
+    """``conv_id, speaker, n_turns, text, learn``: one row per dialogue and
+    participant with the whole dialogue. ``learn`` holds the start and end
+    (characters, end excluded) of what the speaker says.
 
     Takes ``conv_id, turn, role, text``; other columns are ignored. Turns come
     in order of ``turn`` (null first), then role and text; a repeated turn is
@@ -53,27 +40,24 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     in the text are simplified. A null role is a speaker called ``unknown``, a null text says
     nothing. Turns without a ``conv_id`` belong to no dialogue, and a dialogue
     without participants has no renderings."""
-    role = F.coalesce("role", F.lit(UNNAMED))
-    turns = turns.where("conv_id is not null").select("conv_id", "turn", role.alias("role"), _plain(F.col("text")).alias("text"))
-    placed = with_global_index(turns, [F.col(c) for c in ("conv_id", "turn", "role", "text")], "place")
-    first = placed.groupBy("conv_id").agg(F.min("place").alias("first"))
-    part = F.floor((F.col("place") - F.col("first")) / turns_per_part).cast("int")
-    parts = placed.join(first, "conv_id").groupBy("conv_id", part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "role", _name(F.col("role")).alias("name"), "text"))).alias("turns"))
-    speakers = placed.where(~F.col("role").isin(*CONTEXT_ROLES)).select("conv_id", F.col("role").alias("speaker")).distinct()
-
-    seen = parts.join(speakers, "conv_id").select(
-        "conv_id", "speaker", "part", F.transform("turns", lambda turn: _segment(turn, F.col("speaker"))).alias("segments"))
-    sizes = F.transform("segments", lambda s: F.char_length(s["head"]) + F.char_length(s["said"]) + 1)
-    starts = F.transform(F.col("sizes"), lambda _, at: F.aggregate(
-        F.slice("sizes", F.lit(1), at), F.lit(0), lambda total, size: total + size))
-    spans = F.zip_with("segments", "starts", lambda s, start: F.struct(
-        s["own"].alias("own"), (start + F.char_length(s["head"])).alias("start"),
-        (start + F.char_length(s["head"]) + F.char_length(s["said"])).alias("end")))
-    return seen.withColumn("sizes", sizes).withColumn("starts", starts).select(
-        "conv_id", "speaker", "part", F.size("segments").alias("n_turns"),
-        F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["said"], F.lit("\n"))), "").alias("text"),
-        F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"], s["end"])).alias("learn"))
+    turns = turns.where("conv_id is not null").select(
+        "conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), _plain(F.col("text")).alias("text"))
+    speakers = turns.where(~F.col("role").isin(*CONTEXT_ROLES)).select("conv_id", F.col("role").alias("speaker")).distinct()
+    shown = (F.when(F.col("role").isin(*CONTEXT_ROLES), F.col("role")).when(F.col("role") == F.col("speaker"), "assistant")
+             .otherwise(F.concat(F.lit("user name="), _name(F.col("role")))))
+    seen = turns.join(speakers, "conv_id").withColumns({
+        "head": F.concat(F.lit(OPEN), shown, F.lit("\n")), "said": F.concat("text", F.lit(CLOSE))})
+
+    dialogue = Window.partitionBy("conv_id", "speaker").orderBy("turn", "role", "text")
+    size = F.char_length("head") + F.char_length("said") + 1
+    before = F.coalesce(F.sum(size).over(dialogue.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int")
+    placed = seen.withColumn("start", before)
+    said_at = F.col("start") + F.char_length("head")
+    own = F.when(F.col("role") == F.col("speaker"), F.struct(said_at.alias("start"), (said_at + F.char_length("said")).alias("end")))
+    lines = F.sort_array(F.collect_list(F.struct("start", F.concat("head", "said", F.lit("\n")).alias("line"))))
+    return placed.groupBy("conv_id", "speaker").agg(
+        F.count("*").cast("int").alias("n_turns"), F.array_join(lines["line"], "").alias("text"),
+        F.sort_array(F.collect_list(own)).alias("learn"))
 
 
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,155 +1,143 @@
 """Exact deduplication with counting quotient filters.
 
 Each partition builds a counting quotient filter of its documents'
-fingerprints. A fingerprint's high bits, the quotient, name its slot; the rest,
-the remainder, is kept sorted within the slot with a count, so filters merge
-without loss by merging sorted remainders. The merged filter shows the slots
-that hold a repeated fingerprint. Only documents of those slots go on to byte
-verification, which groups them by their full text; all others are unique.
+fingerprints. A fingerprint's high bits, the quotient, are not stored but name
+the run that its remaining bits belong to. Remainders are sorted within a run
+and carry a count, so filters merge without loss by merging sorted remainders.
+The merged filter gives the fingerprints with a count above one. Only documents
+with those go on to byte verification, which groups them by their full text;
+all others are unique.
 """
 
 from __future__ import annotations
 
-import hashlib
-import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import read_table, ship_package, stored
 
-WHITE_SPACE = b" \t\n\x0b\x0c\r"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Slots of the merged filter: a bit each, so 8 MB whatever the corpus holds.
-# A fuller filter sends more unique documents to verification, never fewer copies.
-QUOTIENT_BITS = 26
-# Filters are merged in regions, each by one task: 256 of them, or more so that
-# none holds much over this many fingerprints.
+# Filters are merged in regions of neighbouring runs, each by one task: 256
+# regions, or more so that none holds much over this many fingerprints.
 REGION_BITS = 8
 REGION_FINGERPRINTS = 1 << 20
+RUN_BITS = 8
+# So many repeated fingerprints (some 64 MB) are sent to every task at most.
+# With more, all texts are dealt by fingerprint to meet them.
+BROADCAST_FINGERPRINTS = 1 << 21
 
 
-def normalised(text: bytes) -> bytes:
-    """The text without white space: copies agree in it."""
-    return text.translate(None, WHITE_SPACE)
+class QuotientFilter(NamedTuple):
+    """``runs`` holds the number of remainders of each quotient."""
 
+    runs: np.ndarray
+    remainders: np.ndarray
+    counts: np.ndarray
 
-def build_filter(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A counting filter as sorted distinct fingerprints (by quotient, then by
-    remainder) and their counts."""
-    return np.unique(fingerprints, return_counts=True)
+    def quotients(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.runs)), self.runs)
 
 
-def merge_filters(fingerprints: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The filter of all the filters' entries: a stable sort merges the sorted
-    runs, and counts of equal fingerprints add up."""
-    entries, number = np.concatenate(fingerprints), np.concatenate(counts)
-    order = np.argsort(entries, kind="stable")
-    entries, number = entries[order], number[order]
-    first = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]]))
-    return entries[first], np.add.reduceat(number, first)
+def build_filter(fingerprints: np.ndarray, quotient_bits: int) -> QuotientFilter:
+    """The filter of unsigned 64-bit fingerprints."""
+    values, counts = np.unique(fingerprints, return_counts=True)
+    rest = np.uint64(64 - quotient_bits)
+    return QuotientFilter(np.bincount((values >> rest).astype(np.int64), minlength=1 << quotient_bits),
+                          values & np.uint64((1 << int(rest)) - 1), counts)
 
 
-def repeated_slots(digests: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> bytes:
-    """One bit per slot: whether it holds a fingerprint that occurs more than
-    once among the ``text_sha256`` values (binary)."""
-    wanted = (digests.count() // REGION_FINGERPRINTS).bit_length()
-    region_bits = min(max(REGION_BITS, wanted), quotient_bits - 3)
-    region_bytes = 1 << (quotient_bits - region_bits - 3)
+def merge_filters(filters: list[QuotientFilter]) -> QuotientFilter:
+    """The filter of all the filters' entries: runs of the same quotient become
+    one with its remainders in order, and counts of equal remainders add up."""
+    quotients = np.concatenate([f.quotients() for f in filters])
+    remainders, counts = (np.concatenate(part) for part in list(zip(*filters))[1:])
+    order = np.lexsort((remainders, quotients))
+    quotients, remainders, counts = quotients[order], remainders[order], counts[order]
+    first = np.flatnonzero((np.diff(quotients, prepend=-1) != 0) | np.append(True, remainders[1:] != remainders[:-1])[:len(order)])
+    return QuotientFilter(np.bincount(quotients[first], minlength=len(filters[0].runs)), remainders[first],
+                          np.add.reduceat(counts, first) if len(first) else counts)
+
+
+def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """``fingerprint`` (long): those of the only column that occur repeatedly."""
+    wanted = (fingerprints.count() // REGION_FINGERPRINTS).bit_length()
+    region_bits = max(REGION_BITS, wanted)
+    quotient_bits = region_bits + RUN_BITS
 
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_fingerprints(batch.column(0)) for batch in batches]
-        if not parts:
-            return
-        entries, counts = build_filter(np.concatenate(parts))
-        regions = (entries >> np.uint64(64 - region_bits)).astype(np.int32)
-        starts = np.flatnonzero(np.concatenate([[True], regions[1:] != regions[:-1]])) if len(regions) else []
-        rows = [(int(regions[a]), entries[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes())
-                for a, b in zip(starts, [*starts[1:], len(regions)])]
+        parts = [batch.column(0).to_numpy().view(np.uint64) for batch in batches]
+        built = build_filter(np.concatenate([*parts, np.empty(0, np.uint64)]), quotient_bits)
+        ends = np.cumsum(built.runs.reshape(-1, 1 << RUN_BITS).sum(axis=1))
+        rows = [(region, built.runs[region << RUN_BITS:region + 1 << RUN_BITS].astype(np.int64).tobytes(),
+                 built.remainders[start:end].tobytes(), built.counts[start:end].astype(np.int64).tobytes())
+                for region, (start, end) in enumerate(zip(np.append(0, ends), ends)) if start < end]
         if rows:
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["region", "entries", "counts"])
+            yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["region", "runs", "remainders", "counts"])
 
     def merge(table: pa.Table) -> pa.Table:
-        entries, counts = merge_filters([np.frombuffer(x, np.uint64) for x in table["entries"].to_pylist()],
-                                        [np.frombuffer(x, np.int64) for x in table["counts"].to_pylist()])
-        slots = (entries[counts > 1] >> np.uint64(64 - quotient_bits)) & np.uint64(8 * region_bytes - 1)
-        bits = np.zeros(8 * region_bytes, dtype=bool)
-        bits[slots.astype(np.int64)] = True
-        return pa.table({"region": table["region"].slice(0, 1),
-                         "bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)], pa.binary())})
-
-    merged = (digests.select("text_sha256").mapInArrow(filters, "region long, entries binary, counts binary")
-              .groupBy("region").applyInArrow(merge, "region long, bits binary"))
-    whole = bytearray(region_bytes << region_bits)
-    for row in merged.collect():  # 8 MB at most
-        whole[row.region * region_bytes:(row.region + 1) * region_bytes] = zlib.decompress(row.bits)
-    return bytes(whole)
-
+        merged = merge_filters([QuotientFilter(np.frombuffer(runs, np.int64), np.frombuffer(rest, np.uint64), np.frombuffer(n, np.int64))
+                                for runs, rest, n in zip(*(table[c].to_pylist() for c in ("runs", "remainders", "counts")))])
+        quotients = merged.quotients() + (table["region"][0].as_py() << RUN_BITS)
+        values = quotients.astype(np.uint64) << np.uint64(64 - quotient_bits) | merged.remainders
+        return pa.table({"fingerprint": values[merged.counts > 1].view(np.int64)})
 
-def _fingerprints(digests: pa.Array) -> np.ndarray:
-    """The first eight bytes of each digest as a number."""
-    return np.frombuffer(b"".join([d[:8] for d in digests.to_pylist()]), dtype=">u8").astype(np.uint64)
+    return (fingerprints.mapInArrow(filters, "region long, runs binary, remainders binary, counts binary")
+            .groupBy("region").applyInArrow(merge, "fingerprint long"))
 
 
-def document_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_sha256 binary, n_chars``: of the normalised text, and the
-    original's code points. A null text is an empty one."""
+def normalised(text: Column) -> Column:
+    """The text without ASCII white space: copies agree in it. A null text is an
+    empty one."""
+    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column(1)]
-            yield pa.record_batch([
-                batch.column(0), pa.array([hashlib.sha256(normalised(t)).digest() for t in texts], pa.binary()),
-                batch.column(2)], ["doc_id", "text_sha256", "n_chars"])
 
-    return documents.select("doc_id", "text", F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars")).mapInArrow(
-        digest, "doc_id long, text_sha256 binary, n_chars int")
+def _fingerprint(sha256: Column, bits: int) -> Column:
+    """The first ``bits`` bits of a hexadecimal digest as a long, which is filled
+    up with zeros."""
+    high, low = (F.conv(F.substring(sha256, at, 8), 16, 10).cast("long") for at in (1, 9))
+    return F.shiftleft(high, 32).bitwiseOR(low).bitwiseAND(F.lit(-1 << 64 - bits))
 
 
-def _verified_groups(documents: DataFrame, slots: bytes, quotient_bits: int) -> DataFrame:
+def _verified_groups(texts: DataFrame, repeated: DataFrame) -> DataFrame:
     """``text_sha256, keep_id, group_size`` of the texts that occur repeatedly,
-    byte for byte, among the documents of ``slots``."""
-    shared = documents.sparkSession.sparkContext.broadcast(slots)
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, dtype=np.uint8)
-        for batch in batches:
-            texts = [normalised(t.as_buffer().to_pybytes()) if t.is_valid else b"" for t in batch.column(1)]
-            digests = pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())
-            slot = (_fingerprints(digests) >> np.uint64(64 - quotient_bits)).astype(np.int64)
-            chosen = np.flatnonzero(bits[slot >> 3] & (128 >> (slot & 7)))
-            yield pa.record_batch([batch.column(0).take(chosen), digests.take(chosen),
-                                   pa.array([texts[i] for i in chosen], pa.binary()), batch.column(2).take(chosen)],
-                                  ["doc_id", "text_sha256", "bytes", "n_chars"])
-
-    rows = documents.select("doc_id", "text", F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars")).mapInArrow(
-        suspects, "doc_id long, text_sha256 binary, bytes binary, n_chars int")
+    byte for byte, among those with the ``repeated`` fingerprints."""
+    if repeated.count() <= BROADCAST_FINGERPRINTS:
+        repeated = F.broadcast(repeated)
     # counted before the shuffle, so a text that many documents share travels once per task
-    same = rows.groupBy("bytes", "text_sha256", "n_chars").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+    same = texts.join(repeated, "fingerprint", "left_semi").groupBy("bytes", "text_sha256", "n_chars").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     longest = F.min(F.struct((-F.col("n_chars")).alias("shorter"), "first_id"))
-    groups = same.drop("bytes").groupBy("text_sha256").agg(F.sum("n").alias("group_size"), longest.alias("best"))
+    groups = same.groupBy("bytes", "text_sha256").agg(F.sum("n").alias("group_size"), longest.alias("best"))
     return groups.where("group_size > 1").select("text_sha256", F.col("best.first_id").alias("keep_id"), "group_size")
 
 
-def copy_groups(documents: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> DataFrame:
+def copy_groups(documents: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every document.
 
     Texts are equal when they agree after removing ASCII white space. Of equal
     texts the one with the most code points stays, then the smallest
     ``doc_id``. Null texts equal empty ones. Rows that repeat a ``doc_id`` with
     the same text count as copies of each other and are all marked as kept if
-    that id stays. Other columns are ignored."""
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    digests = stored(document_digests(documents), "document-digests")
-    groups = stored(_verified_groups(documents, repeated_slots(digests, quotient_bits), quotient_bits), "copy-groups")
+    that id stays. Other columns are ignored. Fewer ``fingerprint_bits`` send
+    more unique documents to verification and change no result."""
+    sha256 = F.sha2(F.col("bytes"), 256)
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text")).cast("binary").alias("bytes"),
+        F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars")).withColumn("text_sha256", sha256).withColumn(
+        "fingerprint", _fingerprint(F.col("text_sha256"), fingerprint_bits))
+    digests = stored(texts.drop("bytes"), "document-digests")
+    repeated = stored(repeated_fingerprints(digests.select("fingerprint")), "repeated-fingerprints")
+    groups = stored(_verified_groups(texts, repeated), "copy-groups")
     return digests.join(groups, "text_sha256", "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-        F.lower(F.hex("text_sha256")).alias("text_sha256"))
+        (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

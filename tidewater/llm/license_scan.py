@@ -36,7 +36,7 @@ _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256
 
 DETECTIONS = "array<struct<label:string,form:string,start:int,end:int>>"
 COLUMNS = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
-           f"labels string, score double, detections {DETECTIONS}")
+           f"labels string, score double, strict_labels string, detections {DETECTIONS}")
 
 
 def base_mentions(text: bytes) -> tuple[int, dict[int, str], set[str]]:
@@ -107,10 +107,10 @@ def scanner() -> SignatureScanner:
 def scan_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``n_words``, ``n_base`` (places of base phrases),
     ``first_word`` and ``last_word`` (where the first and last of them start,
-    else null), ``base_labels``, ``labels`` (those of the rules too, and without a
-    ``cc-by`` that is only part of a stricter licence's name), ``score``
-    (the surest detection's confidence) and the ``detections`` with their places
-    in the text. A null text is an empty one. Other columns are ignored."""
+    else null), ``base_labels``, ``labels`` (those of the rules too), ``score``
+    (the surest detection's confidence), ``strict_labels`` (``labels`` without a
+    ``cc-by`` that is only part of a stricter licence's name) and the
+    ``detections`` with their places in the text. A null text is an empty one. Other columns are ignored."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = scanner()
@@ -120,19 +120,20 @@ def scan_documents(documents: DataFrame) -> DataFrame:
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
                 n_words, base, plain = base_mentions(raw)
                 detections = rules.detect(raw.lower().decode("utf-8"))
-                labels = set(base.values())
+                labels, ruled = set(base.values()), {rule.label for *_, rule in detections}
                 score = max([BASE_CONFIDENCE * bool(base), *(rule.confidence for *_, rule in detections)])
                 rows.append((
                     n_words, len(base), min(base, default=None), max(base, default=None), ",".join(sorted(labels)),
-                    ",".join(sorted(plain | {rule.label for *_, rule in detections})), score,
+                    ",".join(sorted(labels | ruled)), score, ",".join(sorted(plain | ruled)),
                     [{"label": rule.label, "form": rule.form, "start": start, "end": end}
                      for start, end, rule in detections]))
-            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(pa.struct(
+            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.string(), pa.list_(pa.struct(
                 [("label", pa.string()), ("form", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))]
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.record_batch(
                 [batch.column(0), *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
-                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"])
+                ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score",
+                 "strict_labels", "detections"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, COLUMNS)
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import vocabulary_path
-from tidewater.llm.word_tokens import encoded_documents
+from tidewater.llm.word_tokens import encoded_documents, word_encoder
 from tidewater.session import read_table, ship_package, stored
 
 SEQUENCE_TOKENS = 4096
 PIECES_PER_PARTITION = 20_000
-REPACKING_ROUNDS = 3
+# Each round needs a number in the ids of its sequences.
+REPACKING_ROUNDS = 127
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_COLUMNS = PIECE_COLUMNS + ", sequence_id long, offset long"
@@ -98,6 +99,7 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = S
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)],
                                   ["doc_id", "piece", "start", "length", "ids_crc32"])
+        word_encoder(tokenizer_path).forget()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, PIECE_COLUMNS)
 
@@ -127,8 +129,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_partitio
                 rounds: int = REPACKING_ROUNDS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece (columns as those of
     ``document_pieces``; lengths from 1 to ``capacity``). The pieces of a
-    sequence follow each other without gaps. Repacking ends when a round needs
-    as many sequences as it dissolved; those then stay as they were."""
+    sequence follow each other without gaps. Repacking goes on until a round needs
+    as many sequences as it dissolved; those then stay as they were. Repeated
+    rows are pieces of their own."""
     columns = pieces.columns
     placed, waiting, dissolved = None, pieces, None
     for seed in range(rounds + 1):

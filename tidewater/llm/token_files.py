@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import BLOB_END, read_blobs, vocabulary_path, write_blobs
-from tidewater.llm.word_tokens import encoded_documents
+from tidewater.llm.word_tokens import encoded_documents, word_encoder
 from tidewater.session import read_table, shared_folder, ship_package, stored
 
 BLOCK = 1024
@@ -154,6 +154,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
                     names, waiting, count = [], [], 0
         if names:
             yield pa.record_batch([pa.array([encode_segment(names, waiting)], pa.binary())], ["segment"])
+        word_encoder(tokenizer_path).forget()
 
     ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))

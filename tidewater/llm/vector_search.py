@@ -117,10 +117,11 @@ def _matrix(rows: list[list[int]]) -> np.ndarray:
 def best_matches(vectors: DataFrame, query_every: int = QUERY_EVERY, top: int = TOP) -> DataFrame:
     """``query_id, rank, vec_id, score``: the highest inner products of every
     vector whose id is divisible by ``query_every`` with all others, ties to the
-    smaller ``vec_id``. Takes ``vec_id, vector`` (longs). Vectors of different
+    smaller ``vec_id``. Takes ``vec_id, vector`` (longs). Rows that repeat an id are
+    all found, but an id asks once, with the smallest of its vectors. Vectors of different
     length are compared as if the shorter one went on with zeros."""
     vectors = stored(vectors.where("vec_id is not null"), "whole-vectors")
-    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    queries = vectors.where(F.col("vec_id") % query_every == 0).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     candidate_blocks, blocks = _blocks(vectors, vectors.count(), VECTORS_PER_BLOCK, "vector_block")
     query_blocks, _ = _blocks(queries, queries.count(), QUERIES_PER_BLOCK, "query_block")
     # the stated query set meets every block of vectors

@@ -3,7 +3,7 @@
 White space separates words and is dropped before merging, so a text's ids are
 its words' ids one after the other. Texts are split and their words made
 distinct a batch at a time; each distinct word is encoded once and remembered
-by the Python worker.
+until the task ends.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECES_REMEMBERED = 500_000
+# Pieces of words that a worker remembers during a task, some 200 bytes each.
+PIECES_REMEMBERED = 250_000
 LONGEST_REMEMBERED = 48
 TEXT_BYTES_AT_ONCE = 12 << 20
 
@@ -72,9 +73,12 @@ class WordEncoder:
         known = self._known.get
         return b"".join([known(piece) or self._piece(piece) for piece in _PIECES.findall(word.lower())])
 
+    def forget(self) -> None:
+        self._known = {"": b""}
+
     def _vocabulary(self, words: list[str]) -> list[bytes]:
         if len(self._known) > PIECES_REMEMBERED:
-            self._known = {"": b""}
+            self.forget()
         packed = list(map(self._known.get, words))
         return [self._word(words[at]) if ids is None else ids for at, ids in enumerate(packed)]
 
