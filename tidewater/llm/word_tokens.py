@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 # Pieces of words that a worker remembers during a task, some 200 bytes each.
 PIECES_REMEMBERED = 250_000
 LONGEST_REMEMBERED = 48
-TEXT_BYTES_AT_ONCE = 12 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 # ASCII and Latin letters with accents: composed already, lower-cased one by
 # one, and split alike by every regex library. Other words go through the
@@ -74,11 +74,13 @@ class WordEncoder:
         return b"".join([known(piece) or self._piece(piece) for piece in _PIECES.findall(word.lower())])
 
     def forget(self) -> None:
+        """Give back the memory of words and batches: workers outlive their tasks."""
         self._known = {"": b""}
+        pa.default_memory_pool().release_unused()
 
     def _vocabulary(self, words: list[str]) -> list[bytes]:
         if len(self._known) > PIECES_REMEMBERED:
-            self.forget()
+            self._known = {"": b""}
         packed = list(map(self._known.get, words))
         return [self._word(words[at]) if ids is None else ids for at, ids in enumerate(packed)]
 
