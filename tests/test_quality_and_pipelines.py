@@ -57,8 +57,8 @@ def test_upsert_is_idempotent(spark, scratch):
     upsert_parquet(first, path, ["client_id"])
     upsert_parquet(spark.createDataFrame([(2, "c"), (3, "d")], "client_id bigint, v string"), path, ["client_id"])
     twice = spark.createDataFrame([(2, "c"), (3, "d")], "client_id bigint, v string")
-    upsert_parquet(twice, path, ["client_id"])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    table = upsert_parquet(twice, path, ["client_id"])
+    assert sorted(tuple(r) for r in table.collect()) == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_retail_pipeline_gate_blocks_gold(spark, scratch):

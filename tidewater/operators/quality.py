@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import with_neighbour
@@ -227,11 +227,24 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
             .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def quality_gate(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: check_name, failures (violation rows) and status."""
+def count_while_written(df: DataFrame, failures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation that counts, during the next write of it, the
+    rows for which each condition in ``failures`` holds. Row checks that are
+    counted so need no scan of their own. A task that runs again after a loss may
+    count twice, so a failure may weigh more but none is missed or made up."""
+    observation = Observation()
+    return df.observe(observation, *[F.count_if(failed).alias(name) for name, failed in failures.items()]), observation
+
+
+def quality_gate(checks: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per check: check_name, failures (violation rows) and status.
+    ``counted`` holds the failures of checks that were counted already."""
     parts = [df.agg(F.count(F.lit(1)).alias("failures"))
              .select(F.lit(name).alias("check_name"), F.col("failures").cast("bigint"))
              for name, df in checks.items()]
+    if counted:
+        spark = SparkSession.active()
+        parts.append(spark.createDataFrame(list(counted.items()), "check_name string, failures bigint"))
     gate = parts[0]
     for p in parts[1:]:
         gate = gate.unionByName(p)

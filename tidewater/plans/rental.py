@@ -451,6 +451,8 @@ WAREHOUSE_SCHEMAS = {
     "payment": ("payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, amount decimal(5,2), "
                 "payment_date timestamp_ntz"),
 }
+# Tables whose text may hold line breaks; the files of the others are read by many tasks.
+FREE_TEXT = {"film", "actor"}
 # Bad rows that a file may hold and still load.
 ERROR_BUDGETS = {"film": 5, "actor": 0, "inventory": 0, "rental": 100, "payment": 5}
 
@@ -458,7 +460,8 @@ ERROR_BUDGETS = {"film": 5, "actor": 0, "inventory": 0, "rental": 100, "payment"
 def load_rental_warehouse(spark: SparkSession, folder: str, warehouse: str, timeout: float = 0.0) -> DataFrame:
     """Load the store's files ``folder/<table>`` (separated by ``|``; rentals by tabs,
     with US timestamps) into typed tables and report every load."""
-    loads = [FileLoad(table, f"{folder}/{table}", schema, ERROR_BUDGETS[table]) for table, schema in WAREHOUSE_SCHEMAS.items()]
+    loads = [FileLoad(table, f"{folder}/{table}", schema, ERROR_BUDGETS[table], line_breaks=table in FREE_TEXT)
+             for table, schema in WAREHOUSE_SCHEMAS.items()]
     loads = [replace(load, sep="\t", timestamp_format="MM/dd/yyyy HH:mm:ss") if load.table == "rental" else load for load in loads]
     return load_tables(spark, loads, warehouse, timeout)
 

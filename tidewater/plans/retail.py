@@ -13,11 +13,11 @@ becomes one row per day before any shuffle join sees it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import surrogate_key
@@ -32,7 +32,8 @@ from tidewater.sources.bulk_load import append_rows, load_delimited_fill
 from tidewater.sources.catalog import register_lake_table
 from tidewater.sources.files import scan_csv_dialect
 from tidewater.sources.jdbc import sink_jdbc_append
-from tidewater.sources.paged_feed import convertible_records, feed_load_report, landed_records
+from tidewater.sources.paged_feed import (convertible_records, convertible_records_of, feed_load_report,
+                                          land_what_can_be_read, landed_records, page_outcomes, read_pages, write_outcomes)
 from tidewater.sources.sinks import replace_deliveries, replace_rows, sink_parquet, upsert_parquet
 
 BRONZE_SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price", "file_date"]
@@ -541,15 +542,19 @@ def check_page_sequence(pages: DataFrame) -> DataFrame:
                               keep=["page_id", "feed", "sale_date", "page"])
 
 
-def retail_checks(silver: DataFrame, customers: DataFrame, dumps: DataFrame) -> dict[str, DataFrame]:
-    """The checks that must pass before the gold table is written."""
+def retail_checks(silver: DataFrame, customers: DataFrame | None, dumps: DataFrame) -> dict[str, DataFrame]:
+    """The checks that must pass before the gold table is written; without
+    ``customers``, those that don't need them."""
+    on_customers = {} if customers is None else {
+        "check_customers_fewer_rows": check_customers_fewer_rows(customers, dumps),
+        "check_customer_email_not_null": check_customer_email_not_null(customers),
+    }
     return {
         "check_product_accepted_values": check_product_accepted_values(silver),
         "check_sales_recency": check_sales_recency(silver),
-        "check_customers_fewer_rows": check_customers_fewer_rows(customers, dumps),
-        "check_customer_email_not_null": check_customer_email_not_null(customers),
         "check_dump_key_unique": check_dump_key_unique(dumps),
         "check_state_not_null_proportion": check_state_not_null_proportion(dumps),
+        **on_customers,
     }
 
 
@@ -558,6 +563,20 @@ def sales_quality_gate(silver: DataFrame, customers: DataFrame, dumps: DataFrame
     return q.quality_gate(retail_checks(silver, customers, dumps))
 
 
+def counted_customers(customers: DataFrame) -> tuple[DataFrame, Observation]:
+    """Silver customers that count their rows, and those without an email, while
+    they are written."""
+    return q.count_while_written(customers, {"rows": F.lit(True), "check_customer_email_not_null": F.col("email").isNull()})
+
+
+def gate_after_load(silver: DataFrame, counts: Mapping[str, int], dumps: DataFrame) -> DataFrame:
+    """The gate of ``sales_quality_gate``, with what ``counted_customers`` has
+    counted in place of further scans of the customers."""
+    checks = retail_checks(silver, None, dumps)
+    return q.quality_gate(checks, {"check_customer_email_not_null": counts["check_customer_email_not_null"],
+                                   "check_customers_fewer_rows": int(counts["rows"] >= dumps.count())})
+
+
 # ---------------------------------------------------------------- the pipeline
 
 def run_retail_pipeline(spark: SparkSession, tables: str, lake: str) -> DataFrame:
@@ -572,10 +591,10 @@ def run_retail_pipeline(spark: SparkSession, tables: str, lake: str) -> DataFram
     bronze = spark.read.parquet(f"{lake}/bronze/sales")
     dumps = spark.read.parquet(f"{lake}/bronze/customers")
     write_silver_sales(bronze, f"{lake}/silver/sales", f"{lake}/quarantine/sales")
-    silver_customers(dumps).write.mode("overwrite").parquet(f"{lake}/silver/customers")
+    customers, counted = counted_customers(silver_customers(dumps))
+    customers.write.mode("overwrite").parquet(f"{lake}/silver/customers")
     silver_user_profiles(profiles_in).write.mode("overwrite").parquet(f"{lake}/silver/user_profiles")
-    gate = sales_quality_gate(spark.read.parquet(f"{lake}/silver/sales").select(*SILVER_SALES_COLUMNS),
-                              spark.read.parquet(f"{lake}/silver/customers"), dumps)
+    gate = gate_after_load(spark.read.parquet(f"{lake}/silver/sales").select(*SILVER_SALES_COLUMNS), counted.get, dumps)
     gate.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{lake}/quality_gate")
     q.enforce_gate(gate)
     gold = enrich_user_profiles(spark.read.parquet(f"{lake}/silver/customers"),
@@ -595,8 +614,19 @@ def _dumps(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "customer_dumps")
 
 
+_SILVER: dict[tuple, DataFrame] = {}
+
+
 def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return silver_sales(_bronze(spark, root))
+    """Silver sales, one folder per purchase date. The first report that needs
+    them writes them; later ones read them, until bronze changes."""
+    newest = read_table(spark, root, "bronze_sales").agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+    written = (spark.sparkContext.applicationId, root, *newest)
+    if written not in _SILVER:
+        silver, folder = silver_sales(_bronze(spark, root)), shared_folder(spark, "silver-by-day")
+        sink_parquet(silver.hint("rebalance", "purchase_date"), folder, ["purchase_date"])
+        _SILVER[written] = spark.read.schema(silver.schema).parquet(folder).select(*SILVER_SALES_COLUMNS)
+    return _SILVER[written]
 
 
 def _gold(spark: SparkSession, root: str) -> DataFrame:
@@ -737,8 +767,9 @@ def sales_quality_gate_job(spark, root):
     """Run the checks, keep the gate's rows and return them as stored."""
     dumps = _dumps(spark, root)
     silver = cut_lineage(silver_sales(_bronze(spark, root)))
-    customers = cut_lineage(silver_customers(dumps))
-    return stored(sales_quality_gate(silver, customers, dumps), "sales-gate")
+    customers, counted = counted_customers(silver_customers(dumps))
+    stored(customers, "silver-customers")
+    return stored(gate_after_load(silver, counted.get, dumps), "sales-gate")
 
 
 def state_impute_mode_job(spark, root):
@@ -771,11 +802,19 @@ def unified_sales_union(silver: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def sales_api_ingest_job(spark, root):
-    return landed_records(read_table(spark, root, "sales_pages", spread_out=True))
+    """Land the raw pages of every unit that can be read and return their records."""
+    pages = read_table(spark, root, "sales_pages", spread_out=True)
+    read = stored(read_pages(pages), "read-pages")
+    land_what_can_be_read(pages, shared_folder(spark, "raw-sales"), read)
+    return landed_records(pages, read)
 
 
 def sales_json_to_avro_job(spark, root):
-    return feed_records(read_table(spark, root, "sales_pages", spread_out=True))
+    """Write the converting pages as Avro and a report of the rejected ones; return
+    the records that were written."""
+    outcomes = stored(page_outcomes(read_table(spark, root, "sales_pages", spread_out=True)), "page-outcomes")
+    stored(write_outcomes(outcomes, shared_folder(spark, "sales-avro")), "rejected-pages")
+    return convertible_records_of(outcomes)
 
 
 def unified_sales_union_job(spark, root):
@@ -824,8 +863,14 @@ def daily_shard_union(spark: SparkSession, pattern: str = "bronze_sales_2022%")
 
 
 def outlet_feed_load_report_job(spark, root):
-    """What landed, converted and failed of each outlet's days."""
-    return stored(feed_load_report(read_table(spark, root, "outlet_pages", spread_out=True)), "outlet-load-report")
+    """Land and convert the outlets' pages; return what landed, converted and
+    failed of each outlet's days."""
+    pages = read_table(spark, root, "outlet_pages", spread_out=True)
+    read = stored(read_pages(pages), "read-pages")
+    land_what_can_be_read(pages, shared_folder(spark, "raw-outlets"), read)
+    outcomes = stored(page_outcomes(pages, read), "page-outcomes")
+    write_outcomes(outcomes, shared_folder(spark, "outlet-avro"))
+    return stored(feed_load_report(pages, read, outcomes), "outlet-load-report")
 
 
 def high_value_sales_union_job(spark, root):

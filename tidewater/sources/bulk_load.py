@@ -106,6 +106,8 @@ class FileLoad:
     max_errors: int = 0
     sep: str = "|"
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
+    # Whether quoted fields may hold line breaks. Such a file is read by one task.
+    line_breaks: bool = True
 
 
 LOAD_REPORT = "table_name string, data_rows bigint, bad_rows bigint, loaded_rows bigint, status string"
@@ -133,7 +135,7 @@ def load_tables(spark: SparkSession, loads: Sequence[FileLoad], warehouse: str,
     for load in loads:
         schema = StructType.fromDDL(load.schema)
         rows = spark.read.schema(StructType([StructField(name, StringType()) for name in [*schema.names, "__broken"]])).options(
-            header=True, sep=load.sep, escape='"', multiLine=True, columnNameOfCorruptRecord="__broken").csv(load.path)
+            header=True, sep=load.sep, escape='"', multiLine=load.line_breaks, columnNameOfCorruptRecord="__broken").csv(load.path)
         parsed = _typed(rows, [F.col(name) for name in schema.names], schema, F.col("__broken").isNull(),
                         load.timestamp_format, None)
         total, bad = parsed.agg(F.count(F.lit(1)), F.count_if(~F.col("__good"))).first()

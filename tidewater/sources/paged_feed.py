@@ -10,6 +10,7 @@ versus number) without leaving the JVM.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import cut_lineage, shared_folder, stored
+from tidewater.sources.sinks import replace_deliveries
 
 UNIT = ["feed", "sale_date"]
 RECORD_FIELDS = ["client", "purchase_date", "product", "price"]
@@ -88,7 +90,7 @@ def failed_units(pages: DataFrame) -> DataFrame:
     return read_pages(pages).where(~F.col("unit_ok")).select(*UNIT).distinct()
 
 
-def landed_records(pages: DataFrame) -> DataFrame:
+def landed_records(pages: DataFrame, read: DataFrame | None = None) -> DataFrame:
     """One row per record of the landed pages, values as text exactly as the page
     has them (a JSON string without its quotes), NULL when absent or null.
 
@@ -99,25 +101,26 @@ def landed_records(pages: DataFrame) -> DataFrame:
     key = F.to_json(F.struct(*UNIT, "page"))
     line = F.concat(F.rtrim(key, F.lit("}")), F.lit(',"records":'), F.translate("body", "\r\n", "  "), F.lit("}"))
     folder = shared_folder(spark, "landed-pages")
-    landed_pages(pages).select(line.alias("line")).write.text(folder)
+    landed_pages(pages, read).select(line.alias("line")).write.text(folder)
     fields = ", ".join(f"{f}: string" for f in RECORD_FIELDS)
     lines = spark.read.schema(f"feed string, sale_date date, page int, records array<struct<{fields}>>").json(folder)
     return lines.select(*UNIT, "page", F.posexplode("records").alias("pos", "e")).select(
         *UNIT, "page", (F.col("pos") + 1).cast("int").alias("record_no"), *[F.col(f"e.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-def land_sales_pages(pages: DataFrame, raw_dir: str) -> list:
+def land_sales_pages(pages: DataFrame, raw_dir: str, read: DataFrame | None = None) -> list:
     """Write each landed page's raw JSON under ``raw_dir/sale_date=…/feed=…``,
     one line per page in page order across the folder's files. A rerun replaces only the units it lands;
     failed units keep their earlier files. Raises ``FeedUnitsFailed`` after
-    writing when any unit failed, naming them."""
-    landed = landed_pages(pages).select(*UNIT, "page", "body")
+    writing when any unit failed, naming them. ``read`` is what ``read_pages``
+    gave for the pages, if it is at hand."""
+    read = read or read_pages(pages)
     # contiguous page ranges per task: a large day is written by many tasks, in page order
-    out = (landed.repartitionByRange(*UNIT, "page").sortWithinPartitions(*UNIT, "page")
+    out = (landed_pages(pages, read).repartitionByRange(*UNIT, "page").sortWithinPartitions(*UNIT, "page")
            .select("body", *UNIT))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_date", "feed").text(raw_dir))
-    failed = failed_units(pages)
+    failed = read.where(~F.col("unit_ok")).select(*UNIT).distinct()
     n_failed = failed.count()
     if n_failed:
         sample = [tuple(r) for r in failed.orderBy(*UNIT).limit(20).collect()]
@@ -125,6 +128,15 @@ def land_sales_pages(pages: DataFrame, raw_dir: str) -> list:
     return []
 
 
+def land_what_can_be_read(pages: DataFrame, raw_dir: str, read: DataFrame) -> None:
+    """Land the pages for a job that goes on with the units that landed: failed
+    units are named in the log."""
+    try:
+        land_sales_pages(pages, raw_dir, read)
+    except FeedUnitsFailed as failure:
+        logging.getLogger(__name__).warning("%s", failure)
+
+
 def _json_type(e: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(e, f"$.{field}", "variant"))
 
@@ -175,13 +187,14 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     return page_outcomes(pages).where(~F.col("converts")).select(*UNIT, "page", "reason")
 
 
-def feed_load_report(pages: DataFrame) -> DataFrame:
+def feed_load_report(pages: DataFrame, read: DataFrame | None = None, outcomes: DataFrame | None = None) -> DataFrame:
     """Per shop and day the pages and records that landed and converted, and a
     status: ``failed`` (a malformed page, so nothing landed), ``partial`` (some
     pages don't convert) or ``complete``."""
-    read = read_pages(pages)
+    read = read or read_pages(pages)
+    outcomes = outcomes or page_outcomes(pages, read)
     converted = F.coalesce(F.sum(F.when(F.col("converts"), F.col("records"))), F.lit(0))
-    landed = page_outcomes(pages, read).groupBy(*UNIT).agg(
+    landed = outcomes.groupBy(*UNIT).agg(
         F.count(F.lit(1)).alias("pages_landed"), F.sum("records").alias("records_landed"),
         F.count_if(~F.col("converts")).alias("pages_rejected"), converted.alias("records_converted"))
     failed = read.where(~F.col("unit_ok")).select(*UNIT, F.lit(True).alias("failed")).distinct()
@@ -192,24 +205,27 @@ def feed_load_report(pages: DataFrame) -> DataFrame:
 
 
 def write_sales_avro(records: DataFrame, stg_dir: str, sale_dates: Sequence[date]) -> None:
-    """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``. Each
-    of ``sale_dates`` is replaced as a whole, so nothing stays of a page that no
-    longer converts."""
-    for day in sale_dates:
-        (records.where(F.col("sale_date") == F.lit(day))
-         .repartition("feed", "page").sortWithinPartitions("feed", "page", "record_no")
-         .select("client", "purchase_date", "product", "price", "feed", "page")
-         .select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("client", "purchase_date", "product")],
-                 F.coalesce("price", F.lit(0)).alias("price"), "feed", "page")
-         .write.format(AVRO_FORMAT).option("avroSchema", SALES_RECORD_AVRO_SCHEMA)
-         .mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("feed", "page").save(f"{stg_dir.rstrip('/')}/sale_date={day}"))
+    """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``, written
+    by one job. Each of ``sale_dates`` is replaced as a whole, so nothing stays of
+    a page that no longer converts."""
+    page = ["sale_date", "feed", "page"]
+    rows = records.repartition(*page).sortWithinPartitions(*page, "record_no").select(
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("client", "purchase_date", "product")],
+        F.coalesce("price", F.lit(0)).alias("price"), *page)
+    replace_deliveries(rows, stg_dir, page, "sale_date", sale_dates, AVRO_FORMAT, {"avroSchema": SALES_RECORD_AVRO_SCHEMA},
+                       arranged=True)
+
+
+def write_outcomes(outcomes: DataFrame, stg_dir: str) -> DataFrame:
+    """Write every converting page of stored ``page_outcomes`` as Avro under
+    ``stg_dir`` and return the rejected pages with their reasons (feed,
+    sale_date, page, reason)."""
+    days = [r[0] for r in outcomes.select("sale_date").distinct().collect()]
+    write_sales_avro(convertible_records_of(outcomes), stg_dir, days)
+    return outcomes.where(~F.col("converts")).select(*UNIT, "page", "reason")
 
 
 def convert_feed_to_avro(pages: DataFrame, stg_dir: str) -> DataFrame:
-    """Write every convertible page as Avro under ``stg_dir`` and return the
-    rejected pages with their reasons (feed, sale_date, page, reason)."""
-    outcomes = cut_lineage(page_outcomes(pages))
-    days = [r[0] for r in pages.select("sale_date").distinct().orderBy("sale_date").collect()]
-    write_sales_avro(convertible_records_of(outcomes), stg_dir, days)
-    return outcomes.where(~F.col("converts")).select(*UNIT, "page", "reason")
+    """Convert the feed's pages under ``stg_dir`` and return the rejected ones. A
+    day without a page that landed keeps what it had."""
+    return write_outcomes(cut_lineage(page_outcomes(pages)), stg_dir)

@@ -14,7 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import cut_lineage
+from tidewater.session import cut_lineage, stored
+
+# Partition column and number of partitions of tables that are updated by key.
+BUCKET = "key_bucket"
+KEY_BUCKETS = 32
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -24,30 +28,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet dataset; with ``partition_by`` only the partitions
-    present in ``df`` are replaced."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet",
+                 options: Mapping[str, str] | None = None) -> None:
+    """Overwrite a dataset, Parquet by default; with ``partition_by`` only the
+    partitions present in ``df`` are replaced."""
+    writer = df.write.mode("overwrite").options(**(options or {})).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(file_format).save(path)
 
 
-def replace_deliveries(df: DataFrame, path: str, partition_by: Sequence[str], delivery: str, days: Sequence[date]) -> None:
+def replace_deliveries(df: DataFrame, path: str, partition_by: Sequence[str], delivery: str, days: Sequence[date],
+                       file_format: str = "parquet", options: Mapping[str, str] | None = None, arranged: bool = False) -> None:
     """Write ``df`` in place of all that the dataset at ``path`` holds of the
     deliveries ``days`` (values of its partition column ``delivery``). Partitions
-    that those deliveries no longer fill become empty; other deliveries stay."""
+    that those deliveries no longer fill become empty; other deliveries stay.
+    Rows are dealt to files of a good size, unless they are ``arranged`` already."""
     spark = df.sparkSession
     stale = []
     if path_exists(spark, path):
         # with its schema, since a dataset without any row has no file to tell it
-        held = spark.read.schema(df.schema).parquet(path).where(F.col(delivery).isin(list(days))).select(*partition_by)
+        held = spark.read.schema(df.schema).format(file_format).load(path).where(F.col(delivery).isin(list(days))).select(*partition_by)
         stale = held.distinct().join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
-    # rebalanced, so a partition gets one file of a good size, or more if it is large
-    sink_parquet(df.hint("rebalance", *partition_by), path, partition_by)
+    sink_parquet(df if arranged else df.hint("rebalance", *partition_by), path, partition_by, file_format, options)
     nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
     for partition in stale:
-        sink_parquet(nothing, "/".join([path.rstrip("/"), *[f"{c}={partition[c]}" for c in partition_by]]))
+        sink_parquet(nothing, "/".join([path.rstrip("/"), *[f"{c}={partition[c]}" for c in partition_by]]), (), file_format, options)
 
 
 def sink_csv_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
@@ -72,12 +78,25 @@ def replace_rows(df: DataFrame, path: str, key_cols: Sequence[str]) -> DataFrame
     return spark.read.parquet(path)
 
 
-def upsert_parquet(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Insert or update ``df`` rows by ``key`` in the Parquet table at ``path``.
+def upsert_parquet(df: DataFrame, path: str, key: Sequence[str], buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Insert or update ``df`` rows by ``key``, unique in ``df``, in the Parquet
+    table at ``path``, and return the table.
 
-    Unchanged input leaves the stored rows unchanged, so reruns are idempotent.
+    The table is partitioned by a hash bucket of the key. Only buckets with new
+    or changed rows are written again; the files of all others stay as they are,
+    so reruns change nothing and a crash can't harm what wasn't touched. A table
+    keeps the number of ``buckets`` it was created with.
     """
-    return replace_rows(df, path, key)
+    spark = df.sparkSession
+    rows = df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    if path_exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        changed = stored(rows.exceptAll(held), "changed-rows")
+        touched = [row[0] for row in changed.select(BUCKET).distinct().collect()]  # at most ``buckets``
+        kept = held.where(F.col(BUCKET).isin(touched)).join(changed.select(*key), list(key), "left_anti")
+        rows = stored(kept.select(rows.columns).unionByName(changed), "touched-buckets")
+    sink_parquet(rows.hint("rebalance", BUCKET), path, [BUCKET])
+    return spark.read.schema(rows.schema).parquet(path).select(df.columns)
 
 
 def append_with_ids(df: DataFrame, path: str, id_col: str = "id") -> None:
