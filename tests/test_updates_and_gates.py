@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.quality import count_while_written, quality_gate
 from tidewater.operators.ranking import with_group_rank
+from tidewater.operators.training import train_forest
 from tidewater.sources.sinks import upsert_parquet
 
 
@@ -38,3 +39,12 @@ def test_a_group_over_many_partitions_is_ranked_after_one_sort(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
     assert {r.id: r.r for r in ranked.collect()} == {i: 1 if g == "cold" else 400 - 40 * int(v + 1) + 1 for i, g, v in rows}
+
+
+def test_a_forest_of_two_classes_trains_after_counting(spark, scratch):
+    rows = spark.range(60).select(F.col("id").cast("double").alias("x"), (F.col("id") > 30).cast("int").alias("y"),
+                                  F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("split"))
+    watched, counted = count_while_written(rows, {"high": F.col("y") == 1})
+    watched.write.parquet(os.path.join(scratch, "t"))
+    assert counted.get["high"] == 29
+    assert train_forest(rows, ["x"], "y", trees=3).train_accuracy > 0.9
