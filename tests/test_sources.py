@@ -49,7 +49,7 @@ def test_lake_table_merges_new_columns(spark, scratch):
     new = spark.createDataFrame([(2, "web", date(2022, 9, 1))], "client_id bigint, channel string, purchase_date date")
     old.write.partitionBy("purchase_date").parquet(path)
     new.write.mode("append").partitionBy("purchase_date").parquet(path)
-    got = sorted(tuple(r) for r in catalog.register_lake_table(spark, path, "lake_t")
+    got = sorted(tuple(r) for r in catalog.register_lake_table(spark, path, "lake_t", ["purchase_date"])
                  .select("client_id", "channel", "purchase_date").collect())
     assert got == [(1, None, date(2022, 8, 1)), (2, "web", date(2022, 9, 1))]
     assert spark.table("lake_t").count() == 2

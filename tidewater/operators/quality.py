@@ -29,8 +29,11 @@ def check_accepted_range(df: DataFrame, col: str, lo=None, hi=None, inclusive: b
     return out.select(*keep) if keep else out
 
 
-def check_at_least_one(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    """Groups of ``by`` in which no row has a non-NULL ``col``."""
+def check_at_least_one(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Groups of ``by`` in which no row has a non-NULL ``col``. Without groups, one
+    row naming the column if the whole table has no value in it."""
+    if not by:
+        return df.agg(F.count(col).alias("__n")).where(F.col("__n") == 0).select(F.lit(col).alias("column_name"))
     return (df.groupBy(*by).agg(F.count(col).alias("__n"))
             .where(F.col("__n") == 0).select(*by))
 
@@ -87,15 +90,41 @@ def check_fewer_rows(df: DataFrame, than: DataFrame) -> DataFrame:
                     .cast("bigint").alias("row_count_delta")))
 
 
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """Number of the hash bucket, of ``buckets``, that a row belongs to by ``key``."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def differing_buckets(a: DataFrame, b: DataFrame, key: Sequence[str], columns: Sequence[str], buckets: int) -> list[int]:
+    """Key buckets in which the rows of ``a`` and ``b`` differ. Each side is reduced
+    to a row count and an order-independent checksum per bucket. Hashes skip
+    NULLs, so the places of the NULLs are hashed too."""
+    row = F.xxhash64(*columns, *[F.isnull(c) for c in columns]).cast("decimal(20,0)")
+
+    def sums(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(bucket_of(key, buckets).alias("bucket")).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(name))
+
+    both = sums(a, "a").join(sums(b, "b"), "bucket", "full")
+    return [r.bucket for r in both.where(~F.col("a").eqNullSafe(F.col("b"))).select("bucket").collect()]  # at most ``buckets``
+
+
 def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None,
                    labels: tuple[str, str] = ("a_minus_b", "b_minus_a"), exclude: Sequence[str] = (),
-                   precision: Mapping[str, int] | None = None) -> DataFrame:
+                   precision: Mapping[str, int] | None = None, key: Sequence[str] = (), buckets: int = 256) -> DataFrame:
     """Distinct rows of ``a`` not in ``b`` and of ``b`` not in ``a`` (NULL equals
-    NULL). Compares ``columns`` (default: those of ``a``) but those in ``exclude``,
-    numbers in ``precision`` after rounding half away from zero."""
+    NULL). Compares either ``columns`` or all of ``a`` but those in ``exclude``,
+    numbers in ``precision`` after rounding half away from zero. With a ``key``
+    among the compared columns, checksums per key bucket are compared first, and
+    then only the rows of buckets that differ: best for stored tables that are
+    nearly equal."""
+    if columns and exclude:
+        raise ValueError("give columns or exclude, not both")
     columns = [c for c in columns or a.columns if c not in exclude]
     compared = [F.round(c, precision[c]).alias(c) if c in (precision or {}) else F.col(c) for c in columns]
     aa, bb = a.select(*compared), b.select(*compared)
+    if key:
+        differs = bucket_of(key, buckets).isin(differing_buckets(aa, bb, key, columns, buckets))
+        aa, bb = aa.where(differs), bb.where(differs)
     return (aa.subtract(bb).select(F.lit(labels[0]).alias("which_diff"), *columns)
             .unionByName(bb.subtract(aa).select(F.lit(labels[1]).alias("which_diff"), *columns)))
 

@@ -78,11 +78,13 @@ def union_by_pattern(spark: SparkSession, pattern: str, database: str | None = N
 
 def pivot_values(df: DataFrame, keys: Sequence[str], col: str, values: Sequence, agg: str = "sum",
                  cmp: str = "=", then_value=1, else_value=0, prefix: str = "", suffix: str = "",
-                 quote_names: bool = True) -> DataFrame:
+                 quote_names: bool = True, distinct: bool = False) -> DataFrame:
     """One conditional aggregate per listed value: ``agg(CASE WHEN col <cmp>
-    value THEN then_value ELSE else_value END)``. Column names are the values
-    (or their slugs when ``quote_names`` is false) with prefix and suffix."""
-    fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "avg": F.avg}[agg]
+    value THEN then_value ELSE else_value END)``. Either value may be a column.
+    ``distinct`` counts or adds each different value once. Column names are the
+    values (or their slugs when ``quote_names`` is false) with prefix and suffix."""
+    once = {"sum": F.sum_distinct, "count": F.count_distinct, "max": F.max, "min": F.min}
+    fn = (once if distinct else {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "avg": F.avg})[agg]
     tests = {"=": lambda v: F.col(col) == F.lit(v), "!=": lambda v: F.col(col) != F.lit(v),
              ">": lambda v: F.col(col) > F.lit(v), "<": lambda v: F.col(col) < F.lit(v),
              ">=": lambda v: F.col(col) >= F.lit(v), "<=": lambda v: F.col(col) <= F.lit(v)}

@@ -23,6 +23,7 @@ from tidewater.session import read_table
 from tidewater.sources.bulk_load import FileLoad, append_rows, load_delimited_budget, load_tables
 from tidewater.sources.files import scan_csv_schema
 from tidewater.sources.jdbc import scan_jdbc_partitioned
+from tidewater.sources.versioned import refresh_copy
 
 MONEY = "decimal(28,2)"
 
@@ -457,6 +458,12 @@ FREE_TEXT = {"film", "actor"}
 ERROR_BUDGETS = {"film": 5, "actor": 0, "inventory": 0, "rental": 100, "payment": 5}
 
 
+def refresh_rentals(source: DataFrame, copy: str) -> DataFrame:
+    """Apply to the stored copy of the rentals what was added, changed or deleted
+    in ``source`` since, and return it."""
+    return refresh_copy(source, copy, ["rental_id"])
+
+
 def load_rental_warehouse(spark: SparkSession, folder: str, warehouse: str, timeout: float = 0.0) -> DataFrame:
     """Load the store's files ``folder/<table>`` (separated by ``|``; rentals by tabs,
     with US timestamps) into typed tables and report every load."""

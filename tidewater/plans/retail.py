@@ -31,7 +31,7 @@ from tidewater.session import cut_lineage, read_table, shared_folder, stored
 from tidewater.sources.bulk_load import append_rows, load_delimited_fill
 from tidewater.sources.catalog import register_lake_table
 from tidewater.sources.files import scan_csv_dialect
-from tidewater.sources.jdbc import sink_jdbc_append
+from tidewater.sources.jdbc import replace_in_database, scan_jdbc, sink_jdbc_append
 from tidewater.sources.paged_feed import (convertible_records, convertible_records_of, feed_load_report,
                                           land_what_can_be_read, landed_records, page_outcomes, read_pages, write_outcomes)
 from tidewater.sources.sinks import replace_deliveries, replace_rows, sink_parquet, upsert_parquet
@@ -290,7 +290,7 @@ def customer_state_moves(customers: DataFrame, profiles: DataFrame) -> DataFrame
         .select("client_id", "email", "state", "profile_state")
 
 
-def _age(born: Column, on: Column) -> Column:
+def age_on(born: Column, on: Column) -> Column:
     """Whole years completed from ``born`` to ``on``."""
     before_birthday = (F.month(on) < F.month(born)) | \
         ((F.month(on) == F.month(born)) & (F.dayofmonth(on) < F.dayofmonth(born)))
@@ -309,7 +309,7 @@ def top_state_by_product(silver: DataFrame, gold: DataFrame, product: str = "TV"
     people = gold.where(F.col("state").isNotNull() & F.col("birth_date").isNotNull()) \
         .select("client_id", "state", "birth_date")
     joined = per_client_day.join(people, "client_id")
-    aged = joined.where(_age(F.col("birth_date"), F.col("purchase_date")).between(*ages))
+    aged = joined.where(age_on(F.col("birth_date"), F.col("purchase_date")).between(*ages))
     return (aged.groupBy("state").agg(F.sum("items").cast("bigint").alias("tv_count"))
             .orderBy(F.desc("tv_count"), F.asc("state")).limit(1))
 
@@ -336,6 +336,22 @@ def publish_daily_revenue(revenue: DataFrame, url: str, table: str, after: str |
     sink_jdbc_append(revenue, url, table)
 
 
+def republish_daily_revenue(revenue: DataFrame, url: str, table: str) -> None:
+    """Bring a published table up to date with ``revenue``, replacing the days whose
+    rows are no longer the same. Breaking off or repeating it does no harm."""
+    revenue = stored(revenue, "daily-revenue")
+    changed = changed_days(revenue, scan_jdbc(revenue.sparkSession, url, table))
+    if not changed.isEmpty():
+        replace_in_database(revenue.join(changed, "purchase_date", "left_semi"), changed, url, table)
+
+
+def changed_days(revenue: DataFrame, published: DataFrame) -> DataFrame:
+    """Every purchase_date whose rows differ between the two."""
+    published = published.select(revenue.columns)
+    differing = revenue.exceptAll(published).unionAll(published.exceptAll(revenue))
+    return stored(differing.select("purchase_date").distinct(), "changed-days")
+
+
 def sales_by_state_and_age(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Items, revenue and distinct buyers by the buyer's state and age at purchase;
     what isn't known of a buyer is NULL."""
@@ -343,7 +359,7 @@ def sales_by_state_and_age(silver: DataFrame, gold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
     joined = per_client_day.join(gold.select("client_id", "state", "birth_date"), "client_id", "left")
     born, bought = F.col("birth_date"), F.col("purchase_date")
-    per_buyer = joined.groupBy("state", F.when(born <= bought, _age(born, bought)).cast("int").alias("age"), "client_id").agg(
+    per_buyer = joined.groupBy("state", F.when(born <= bought, age_on(born, bought)).cast("int").alias("age"), "client_id").agg(
         F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
     return per_buyer.groupBy("state", "age").agg(
         F.sum("items").cast("bigint").alias("items"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
@@ -617,7 +633,7 @@ def _dumps(spark: SparkSession, root: str) -> DataFrame:
 _SILVER: dict[tuple, DataFrame] = {}
 
 
-def _silver(spark: SparkSession, root: str) -> DataFrame:
+def silver_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales, one folder per purchase date. The first report that needs
     them writes them; later ones read them, until bronze changes."""
     newest = read_table(spark, root, "bronze_sales").agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
@@ -629,7 +645,7 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return _SILVER[written]
 
 
-def _gold(spark: SparkSession, root: str) -> DataFrame:
+def gold_profiles(spark: SparkSession, root: str) -> DataFrame:
     return enrich_user_profiles(silver_customers(_dumps(spark, root)),
                                 silver_user_profiles(read_table(spark, root, "user_profiles")))
 
@@ -666,39 +682,39 @@ def silver_user_profiles_job(spark, root):
 
 def gold_user_profiles_enriched_job(spark, root):
     """Bring the gold table up to date and return it as stored."""
-    return upsert_parquet(_gold(spark, root), shared_folder(spark, "gold-profiles"), ["client_id"])
+    return upsert_parquet(gold_profiles(spark, root), shared_folder(spark, "gold-profiles"), ["client_id"])
 
 
 def top_state_by_product_job(spark, root):
-    return top_state_by_product(_silver(spark, root), _gold(spark, root))
+    return top_state_by_product(silver_by_day(spark, root), gold_profiles(spark, root))
 
 
 def daily_revenue_by_state_job(spark, root):
-    return daily_revenue_by_state(_silver(spark, root), _gold(spark, root))
+    return daily_revenue_by_state(silver_by_day(spark, root), gold_profiles(spark, root))
 
 
 def state_product_leaders_job(spark, root):
-    return state_product_leaders(_silver(spark, root), _gold(spark, root))
+    return state_product_leaders(silver_by_day(spark, root), gold_profiles(spark, root))
 
 
 def daily_product_pivot_job(spark, root):
-    return daily_product_pivot(_silver(spark, root))
+    return daily_product_pivot(silver_by_day(spark, root))
 
 
 def price_width_buckets_job(spark, root):
-    return price_width_buckets(_silver(spark, root))
+    return price_width_buckets(silver_by_day(spark, root))
 
 
 def sales_surrogate_keys_job(spark, root):
-    return sales_surrogate_keys(_silver(spark, root))
+    return sales_surrogate_keys(silver_by_day(spark, root))
 
 
 def silver_sales_profile_job(spark, root):
-    return silver_sales_profile(_silver(spark, root))
+    return silver_sales_profile(silver_by_day(spark, root))
 
 
 def approx_daily_distinct_buyers_job(spark, root):
-    return approx_daily_distinct_buyers(_silver(spark, root))
+    return approx_daily_distinct_buyers(silver_by_day(spark, root))
 
 
 def product_value_counts_job(spark, root):
@@ -718,7 +734,7 @@ def unchanged_customer_rows_job(spark, root):
 
 
 def check_product_accepted_values_job(spark, root):
-    return check_product_accepted_values(_silver(spark, root))
+    return check_product_accepted_values(silver_by_day(spark, root))
 
 
 def check_price_not_accepted_values_job(spark, root):
@@ -726,7 +742,7 @@ def check_price_not_accepted_values_job(spark, root):
 
 
 def check_sales_recency_job(spark, root):
-    return check_sales_recency(_silver(spark, root))
+    return check_sales_recency(silver_by_day(spark, root))
 
 
 def check_bronze_silver_rowcount_job(spark, root):
@@ -756,7 +772,7 @@ def check_first_name_not_empty_job(spark, root):
 
 
 def check_gold_matches_silver_job(spark, root):
-    return check_gold_matches_silver(_gold(spark, root), silver_customers(_dumps(spark, root)))
+    return check_gold_matches_silver(gold_profiles(spark, root), silver_customers(_dumps(spark, root)))
 
 
 def check_page_sequence_job(spark, root):
@@ -818,7 +834,7 @@ def sales_json_to_avro_job(spark, root):
 
 
 def unified_sales_union_job(spark, root):
-    return unified_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages", spread_out=True)))
+    return unified_sales_union(silver_by_day(spark, root), feed_records(read_table(spark, root, "sales_pages", spread_out=True)))
 
 
 # ---------------------------------------------------------------- files and folders
@@ -852,7 +868,7 @@ def scan_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 def register_silver_sales_lake(spark: SparkSession, path: str, name: str = "silver_sales_lake") -> DataFrame:
     """The silver sales folder as a table, partitions discovered and newer
     columns merged."""
-    df = register_lake_table(spark, path, name)
+    df = register_lake_table(spark, path, name, ["purchase_date"])
     return df.select("client_id", "product_name", "price", "channel", "purchase_date")
 
 
@@ -874,19 +890,19 @@ def outlet_feed_load_report_job(spark, root):
 
 
 def high_value_sales_union_job(spark, root):
-    return high_value_sales_union(_silver(spark, root), feed_records(read_table(spark, root, "sales_pages", spread_out=True)))
+    return high_value_sales_union(silver_by_day(spark, root), feed_records(read_table(spark, root, "sales_pages", spread_out=True)))
 
 
 def sales_by_state_and_age_job(spark, root):
-    return sales_by_state_and_age(_silver(spark, root), _gold(spark, root))
+    return sales_by_state_and_age(silver_by_day(spark, root), gold_profiles(spark, root))
 
 
 def state_product_buyers_pivot_job(spark, root):
-    return state_product_buyers_pivot(_silver(spark, root), _gold(spark, root))
+    return state_product_buyers_pivot(silver_by_day(spark, root), gold_profiles(spark, root))
 
 
 def check_sales_buyer_profiled_job(spark, root):
-    return check_sales_buyer_profiled(_silver(spark, root), _gold(spark, root))
+    return check_sales_buyer_profiled(silver_by_day(spark, root), gold_profiles(spark, root))
 
 
 def sales_quarantine_job(spark, root):
