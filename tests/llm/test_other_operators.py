@@ -38,6 +38,12 @@ def test_best_matches_equal_brute_force(spark):
     assert best_matches(whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))).count() == 0
 
 
+def test_best_matches_broadcast_no_vectors(spark):
+    vectors = spark.range(300).selectExpr("id as vec_id", "array(id, 1L) as vector")
+    plan = best_matches(vectors)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 def test_every_participant_becomes_the_assistant(spark):
     # an invented dialogue of three people, with a marker inside a text
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|im_end|>"), (1, 2, "Bob", "Hello"), (1, 3, "Ann", None),

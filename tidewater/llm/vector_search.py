@@ -92,9 +92,9 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
 
 
-def _blocks(vectors: DataFrame, count: int, size: int, name: str) -> tuple[DataFrame, int]:
+def _blocks(vectors: DataFrame, count: int, size: int, name: str) -> DataFrame:
     """``<name>, ids, components``: the vectors in blocks of about ``size``, as
-    binary arrays of longs, and the number of blocks."""
+    binary arrays of longs."""
     blocks = max(1, -(-count // size))
 
     def pack(table: pa.Table) -> pa.Table:
@@ -103,7 +103,7 @@ def _blocks(vectors: DataFrame, count: int, size: int, name: str) -> tuple[DataF
                          "components": pa.array([_matrix(table["vector"].to_pylist()).tobytes()], pa.binary())})
 
     dealt = vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    return stored(dealt.groupBy(name).applyInArrow(pack, f"{name} long, ids binary, components binary"), name), blocks
+    return stored(dealt.groupBy(name).applyInArrow(pack, f"{name} long, ids binary, components binary"), name)
 
 
 def _matrix(rows: list[list[int]]) -> np.ndarray:
@@ -122,11 +122,9 @@ def best_matches(vectors: DataFrame, query_every: int = QUERY_EVERY, top: int =
     length are compared as if the shorter one went on with zeros."""
     vectors = stored(vectors.where("vec_id is not null"), "whole-vectors")
     queries = vectors.where(F.col("vec_id") % query_every == 0).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    candidate_blocks, blocks = _blocks(vectors, vectors.count(), VECTORS_PER_BLOCK, "vector_block")
-    query_blocks, _ = _blocks(queries, queries.count(), QUERIES_PER_BLOCK, "query_block")
-    # the stated query set meets every block of vectors
-    asked = query_blocks.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("vector_block"),
-                                F.col("ids").alias("query_ids"), F.col("components").alias("queries"))
+    candidate_blocks = _blocks(vectors, vectors.count(), VECTORS_PER_BLOCK, "vector_block")
+    query_blocks = _blocks(queries, queries.count(), QUERIES_PER_BLOCK, "query_block").select(
+        F.col("ids").alias("query_ids"), F.col("components").alias("queries"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +138,10 @@ def best_matches(vectors: DataFrame, query_every: int = QUERY_EVERY, top: int =
                 yield pa.record_batch([pa.array(column, pa.int64()) for column in found],
                                       ["query_id", "vec_id", "score"])
 
-    pairs = candidate_blocks.join(asked, "vector_block").select("ids", "components", "query_ids", "queries")
+    # Every query block meets every block of vectors. Tasks read both from their files: a
+    # broadcast would hold all queries in the driver's memory.
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    pairs = candidate_blocks.select("ids", "components").repartition(tasks).hint("shuffle_replicate_nl").crossJoin(query_blocks)
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
