@@ -1,5 +1,6 @@
 """Single cases that once went wrong, on made-up rows."""
 
+import json
 import itertools
 import os
 from datetime import date, datetime
@@ -82,6 +83,24 @@ def test_landed_values_keep_their_text(spark):
         ('s"}', " É ", '{"b":1,"a":2}', "346.50"), ('s"}', None, None, "1e3"), ('s"}', None, None, "7")]
 
 
+def test_first_avro_load_starts_no_process_per_file(spark, scratch, monkeypatch):
+    # made-up sales for the test
+    names = ["x", "é" * 90, "", 'a"b']
+    sales = [{"client": c, "purchase_date": "2022-08-01", "product": "TV", "price": p}
+             for c, p in zip(names, (5, -(1 << 31), (1 << 31) - 1, 64))]
+    feeds = ['s/1="%', "shop é"]
+    rows = [(10 * i + n, feed, date(2022, 8, 1), n, datetime(2022, 8, 1), json.dumps(sales[:n + 1]))
+            for i, feed in enumerate(feeds) for n in (1, 2, 3)]
+    monkeypatch.setattr(paged_feed, "replace_deliveries", None)
+    pages = spark.createDataFrame(rows, FEED)
+    assert paged_feed.convert_feed_to_avro(pages, scratch + "/avro").count() == 0
+    back = spark.read.format(paged_feed.AVRO_FORMAT).load(scratch + "/avro")
+    columns = ["feed", "page", "client", "purchase_date", "product", "price"]
+    assert sorted(map(tuple, back.select(columns).collect())) == sorted(
+        (r[1], r[3], *s.values()) for r in rows for s in sales[:r[3] + 1])
+    assert len(back.inputFiles()) == len(rows)
+
+
 def test_rejected_page_leaves_no_old_avro(spark, scratch):
     good = '[{"client":"x","purchase_date":"2022-08-01","product":"TV","price":5}]'
     for second, files in ((good, 2), (good.replace("5", "null"), 1)):

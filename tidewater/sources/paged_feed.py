@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import cut_lineage, shared_folder, stored
-from tidewater.sources.sinks import replace_deliveries
+from tidewater.sources.avro_files import mounted_folder, partition_folder, write_avro_partitions
+from tidewater.sources.sinks import path_exists, replace_deliveries
 
 UNIT = ["feed", "sale_date"]
 RECORD_FIELDS = ["client", "purchase_date", "product", "price"]
@@ -208,10 +209,14 @@ def write_sales_avro(records: DataFrame, stg_dir: str, sale_dates: Sequence[date
     """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``, written
     by one job. Each of ``sale_dates`` is replaced as a whole, so nothing stays of
     a page that no longer converts."""
+    folder = mounted_folder(stg_dir)
     page = ["sale_date", "feed", "page"]
     rows = records.repartition(*page).sortWithinPartitions(*page, "record_no").select(
         *[F.coalesce(c, F.lit("")).alias(c) for c in ("client", "purchase_date", "product")],
         F.coalesce("price", F.lit(0)).alias("price"), *page)
+    if folder and not any(path_exists(records.sparkSession, f"{folder}/{partition_folder('sale_date', d)}") for d in sale_dates):
+        write_avro_partitions(rows, folder, page, SALES_RECORD_AVRO_SCHEMA)
+        return
     replace_deliveries(rows, stg_dir, page, "sale_date", sale_dates, AVRO_FORMAT, {"avroSchema": SALES_RECORD_AVRO_SCHEMA},
                        arranged=True)
 
