@@ -138,3 +138,16 @@ def test_high_value_sales_keep_their_source(spark):
     feed = spark.createDataFrame([("s", 5000), ("s", None)], "feed string, price int")
     rows = retail.high_value_sales_union(silver, feed).collect()
     assert sorted((r.source_relation, r.price) for r in rows) == [("feed_sales", 5000), ("silver_sales", 1000)]
+
+
+def test_landed_pages_keep_their_order_and_text(spark, scratch):
+    # made-up feed pages for the test
+    bodies = [f'[{{"client":"é{n}"}}]' for n in range(1, 40)]
+    rows = [(n, "s/1", date(2022, 8, 1), n, datetime(2022, 8, 1), b) for n, b in enumerate(bodies, 1)]
+    for _ in range(2):  # a second landing replaces the first
+        paged_feed.land_sales_pages(spark.createDataFrame(rows, FEED), scratch + "/raw")
+        landed = spark.read.text(scratch + "/raw")
+        lines = landed.select("value", "feed", "_metadata.file_name", "_metadata.file_block_start").collect()
+        assert sorted(r.value for r in lines) == sorted(bodies) and {r.feed for r in lines} == {"s/1"}
+        files = sorted({r.file_name for r in lines})
+        assert [r.value for f in files for r in lines if r.file_name == f] == bodies

@@ -13,13 +13,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import cut_lineage, shared_folder, stored
-from tidewater.sources.avro_files import mounted_folder, partition_folder, write_avro_partitions
-from tidewater.sources.sinks import path_exists, replace_deliveries
+from tidewater.sources.sinks import replace_deliveries
+from tidewater.sources.small_files import avro_file, folder_without, text_file, write_partitions
 
 UNIT = ["feed", "sale_date"]
 RECORD_FIELDS = ["client", "purchase_date", "product", "price"]
@@ -118,9 +119,13 @@ def land_sales_pages(pages: DataFrame, raw_dir: str, read: DataFrame | None = No
     read = read or read_pages(pages)
     # contiguous page ranges per task: a large day is written by many tasks, in page order
     out = (landed_pages(pages, read).repartitionByRange(*UNIT, "page").sortWithinPartitions(*UNIT, "page")
-           .select("body", *UNIT))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_date", "feed").text(raw_dir))
+           .select("body", "sale_date", "feed"))
+    days = [r[0] for r in read.where("unit_ok").select("sale_date").distinct().collect()]
+    if folder := folder_without(pages.sparkSession, raw_dir, "sale_date", days):
+        write_partitions(out, folder, ["sale_date", "feed"], text_file, "txt")
+    else:
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("sale_date", "feed").text(raw_dir))
     failed = read.where(~F.col("unit_ok")).select(*UNIT).distinct()
     n_failed = failed.count()
     if n_failed:
@@ -209,13 +214,12 @@ def write_sales_avro(records: DataFrame, stg_dir: str, sale_dates: Sequence[date
     """One Avro file of SalesRecord per page under ``stg_dir/sale_date=…``, written
     by one job. Each of ``sale_dates`` is replaced as a whole, so nothing stays of
     a page that no longer converts."""
-    folder = mounted_folder(stg_dir)
     page = ["sale_date", "feed", "page"]
     rows = records.repartition(*page).sortWithinPartitions(*page, "record_no").select(
         *[F.coalesce(c, F.lit("")).alias(c) for c in ("client", "purchase_date", "product")],
         F.coalesce("price", F.lit(0)).alias("price"), *page)
-    if folder and not any(path_exists(records.sparkSession, f"{folder}/{partition_folder('sale_date', d)}") for d in sale_dates):
-        write_avro_partitions(rows, folder, page, SALES_RECORD_AVRO_SCHEMA)
+    if folder := folder_without(records.sparkSession, stg_dir, "sale_date", sale_dates):
+        write_partitions(rows, folder, page, partial(avro_file, SALES_RECORD_AVRO_SCHEMA), "avro")
         return
     replace_deliveries(rows, stg_dir, page, "sale_date", sale_dates, AVRO_FORMAT, {"avroSchema": SALES_RECORD_AVRO_SCHEMA},
                        arranged=True)

@@ -1,4 +1,4 @@
-"""Many small Avro files on a disk that all tasks mount.
+"""Many small files, Avro or text, on a disk that all tasks mount.
 
 Hadoop's local file system starts a process for each file and folder that it
 makes, to set permissions. Tasks that write thousands of small files there open
@@ -11,14 +11,16 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import ship_package
+from tidewater.sources.sinks import path_exists
 
 
 def mounted_folder(path: str) -> str | None:
@@ -36,6 +38,14 @@ def partition_folder(column: str, value: object) -> str:
     return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def folder_without(spark: SparkSession, path: str, column: str, values: Iterable[object]) -> str | None:
+    """The mounted folder at ``path`` if it holds no partition of ``column`` with one
+    of ``values``, else None."""
+    folder = mounted_folder(path)
+    held = folder and any(path_exists(spark, f"{folder}/{partition_folder(column, v)}") for v in values)
+    return None if held else folder
+
+
 def _long(n: int) -> bytes:
     """Avro's variable-length int and long."""
     n = (n << 1) ^ (n >> 63)
@@ -66,23 +76,30 @@ def avro_file(schema: str, records: Iterable[Sequence[str | int]]) -> bytes:
     return header + _long(len(encoded)) + _long(len(block)) + block + sync
 
 
-def write_avro_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], schema: str) -> int:
-    """Write one Avro file per partition below ``folder``, a mounted folder that
-    holds none of these partitions yet, and return their number. A partition's
-    rows must follow one another in one task. A repeated task writes the same
-    files again."""
+def text_file(rows: Iterable[Sequence[str]]) -> bytes:
+    """One line per row, which has a single field."""
+    return "".join(f"{line}\n" for line, in rows).encode()
+
+
+def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], encode: Callable[[Iterable], bytes],
+                     suffix: str) -> int:
+    """Write the partitions of ``rows`` below ``folder``, a mounted folder that holds
+    none of them yet, and return the number of files. The columns of
+    ``partition_by`` come last. A partition's rows must follow one another within
+    a task; each task writes them to one file, which ``encode`` makes. A repeated
+    task writes the same files again."""
     ship_package(rows.sparkSession)
     fields = len(rows.columns) - len(partition_by)
-    keys = [rows.columns.index(c) for c in partition_by]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         files = 0
-        for partition, group in groupby(records, key=lambda row: [row[k] for k in keys]):
+        for partition, group in groupby(records, key=lambda row: row[fields:]):
             target = os.path.join(folder, *map(partition_folder, partition_by, partition))
             os.makedirs(target, exist_ok=True)
-            with open(f"{target}/part-0.avro", "wb") as file:
-                file.write(avro_file(schema, (row[:fields] for row in group)))
+            with open(f"{target}/part-{task:05d}.{suffix}", "wb") as file:
+                file.write(encode(row[:fields] for row in group))
             files += 1
         yield pa.record_batch([pa.array([files], pa.int64())], ["files"])
 
