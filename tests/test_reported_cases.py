@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tidewater.functions.columns import year_of
 from tidewater.operators.sampling import file_row, sample_fraction, sample_stratified
 from tidewater.operators.udf import flat_map_rows
-from tidewater.plans import retail
+from tidewater.plans import flowers, retail
 from tidewater.session import cut_lineage
 from tidewater.sources import bulk_load, paged_feed
 from tidewater.sources.paged_api import _PagedReader
@@ -151,3 +151,14 @@ def test_landed_pages_keep_their_order_and_text(spark, scratch):
         assert sorted(r.value for r in lines) == sorted(bodies) and {r.feed for r in lines} == {"s/1"}
         files = sorted({r.file_name for r in lines})
         assert [r.value for f in files for r in lines if r.file_name == f] == bodies
+
+
+def test_training_rows_reach_every_task(spark):
+    # measures invented for the test
+    rows = [(n, 5 + n % 7 / 10, 3 + n % 5 / 10, 1.5 + n % 3 + n % 11 / 20, 0.3 + n % 3 + n % 13 / 50, flowers.SPECIES[n % 3])
+            for n in range(400)]
+    samples = spark.createDataFrame(rows, "sample_id bigint, sepal_length double, sepal_width double, petal_length double, "
+                                          "petal_width double, species string")
+    training = flowers.gated_training_rows(cut_lineage(flowers.flower_feature_mart(samples).coalesce(1)))
+    sizes = [r[1] for r in training.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 200
