@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.functions.columns import year_of
 from tidewater.operators.sampling import file_row, sample_fraction, sample_stratified
+from tidewater.operators.training import train_forest
 from tidewater.operators.udf import flat_map_rows
 from tidewater.plans import flowers, retail
 from tidewater.session import cut_lineage
@@ -162,3 +163,8 @@ def test_training_rows_reach_every_task(spark):
     training = flowers.gated_training_rows(cut_lineage(flowers.flower_feature_mart(samples).coalesce(1)))
     sizes = [r[1] for r in training.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 and len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 200
+
+
+def test_forests_remember_where_rows_stand(spark):
+    rows = spark.range(40).selectExpr("id % 2 as label", "id % 2 + id / 100 as x", "if(id % 4 < 3, 'train', 'test') as split")
+    assert train_forest(rows, ["x"], "label", trees=2).model.getCacheNodeIds()
