@@ -6,12 +6,13 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.columns import year_of
 from tidewater.operators.sampling import file_row, sample_fraction, sample_stratified
-from tidewater.operators.training import train_forest
+from tidewater.operators.training import Forest, forests_side_by_side, train_forest
 from tidewater.operators.udf import flat_map_rows
 from tidewater.plans import flowers, retail
 from tidewater.session import cut_lineage
@@ -168,3 +169,17 @@ def test_training_rows_reach_every_task(spark):
 def test_forests_remember_where_rows_stand(spark):
     rows = spark.range(40).selectExpr("id % 2 as label", "id % 2 + id / 100 as x", "if(id % 4 < 3, 'train', 'test') as split")
     assert train_forest(rows, ["x"], "label", trees=2).model.getCacheNodeIds()
+
+
+def test_large_forests_grow_side_by_side(spark, scratch):
+    assert [forests_side_by_side(n, 12, 100) for n in (10_000, 100_000, 1_000_000, 3_000_000, 10**8)] == [1, 6, 6, 2, 1]
+    rows = spark.range(30_000).selectExpr("id % 3 as label", "id % 3 + id % 7 / 10 as x", "id % 5 as y",
+                                          "if(id % 4 < 3, 'train', 'test') as split")
+    result = train_forest(rows, ["x", "y"], "label", trees=5)
+    assert sorted(part.getNumTrees for part in result.model.parts) == [2, 3]
+    assert result.train_accuracy == result.test_accuracy == 1.0
+    assert sum(share for _, share in result.importances()) == pytest.approx(1) and result.top_features(1) == ["x"]
+    result.model.save(scratch + "/forest")
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
+    named = Forest.load(scratch + "/forest").predict(vectors)
+    assert named.where("prediction = label").count() == 30_000
