@@ -5,6 +5,7 @@ import json
 import os
 import uuid
 from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,30 @@ def test_export_writes_one_file_and_replaces(spark, scratch):
     assert len(glob.glob(os.path.join(out, "*.parquet"))) == 1
 
 
+def test_task_that_writes_one_file_reads_few_bytes(spark):
+    second = F.timestamp_seconds(F.lit(1_650_000_000) + F.floor(F.rand(1) * 20_000_000)).cast("timestamp_ntz")
+    rows = spark.range(0, 200_000, 1, 4).select("id", second.alias("begun"), (second + F.expr("interval 1 hour")).alias("ended"))
+    one = catalog.in_one_partition(rows)
+    assert one.rdd.getNumPartitions() == 1 and one.count() == 200_000
+    # in a shuffle a row has 32 bytes before compression: 8 for each value and 8 for the null flags
+    assert sum(os.path.getsize(urlparse(f).path) for f in one.inputFiles()) < 14 * 200_000
+
+
+def test_single_file_keeps_values_of_all_types(spark, scratch):
+    rows = spark.sql("""
+        SELECT id, IF(id % 3 = 0, NULL, CAST(id * 1.25 AS DECIMAL(38, 4))) AS exact, CAST(id AS DECIMAL(7, 2)) AS price, id % 2 = 0 AS even,
+               ENCODE(STRING(id), 'UTF-8') AS raw, id / 7 AS share, DATE_ADD(DATE'0001-01-01', CAST(id AS INT)) AS day, CAST(id AS TIMESTAMP) AS moment,
+               IF(id % 5 = 0, NULL, CONCAT('ü', id)) AS name, IF(id = 1, NULL, ARRAY(id, NULL)) AS list,
+               NAMED_STRUCT('a', CAST(id AS SMALLINT), 'b', ARRAY(NAMED_STRUCT('c', STRING(id)))) AS nested, MAKE_DT_INTERVAL(0, 0, 0, id) AS gap
+        FROM RANGE(0, 50, 1, 3)""")
+    for name, df in (("full", rows), ("empty", rows.where("id < 0"))):
+        df.createOrReplaceTempView("export_types")
+        back = catalog.export_catalog_table(spark, "export_types", os.path.join(scratch, name), files=1)
+        assert back.dtypes == rows.dtypes
+        assert back.orderBy("id").collect() == df.orderBy("id").collect()
+        assert len(glob.glob(os.path.join(scratch, name, "*.parquet"))) == 1
+
+
 def test_union_by_pattern_reads_matching_shards(spark):
     a = spark.createDataFrame([("1",)], "CustomerId string")
     a.createOrReplaceTempView("shard_sales_20220801")

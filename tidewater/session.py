@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,12 +84,12 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{_required_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it from there,
     so that losing executors later costs no recomputation and Spark knows its
-    real size."""
+    real size. ``options`` are those of the Parquet writer."""
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,6 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import checkpoint_dir, stored
+
+# Delta encoding and zstd. A rental takes 21 bytes like this, and 36 in a shuffle.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def register_lake_table(spark: SparkSession, path: str, name: str, partition_by: Sequence[str]) -> DataFrame:
     """Keep the Parquet folder at ``path``, partitioned by ``partition_by``, as the
@@ -46,12 +51,23 @@ def save_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int =
     return df.sparkSession.table(name)
 
 
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """``df`` for the one task that has to read it whole. Many tasks first store the
+    rows in compact files, so that this task fetches fewer bytes than from a shuffle;
+    a session without a checkpoint folder has no place for them and shuffles."""
+    if checkpoint_dir(df.sparkSession) is None:
+        return df.repartition(1)
+    return stored(df, "compact-rows", COMPACT).coalesce(1)
+
+
 def export_catalog_table(spark: SparkSession, table: str, path: str, files: int | None = None) -> DataFrame:
     """Write a catalog table to a Parquet folder, replacing its contents; with
     ``files`` the output has that many data files. Returns the folder as read
     back."""
     df = spark.table(table)
-    if files:
+    if files == 1:
+        df = in_one_partition(df)
+    elif files:
         df = df.repartition(files)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
